@@ -130,6 +130,26 @@ def quarterly_sums(wide: DataFrame) -> DataFrame:
     )
 
 
+def line_quarters(wide: DataFrame) -> DataFrame:
+    """One row per kept wide line and quarter present: maker, vehicle_type, year, quarter,
+    registrations (the line's parsed cells of that quarter), before any aggregation.
+
+    Streaming jobs aggregate these rows in their state store; works on batch and
+    streaming frames alike.
+    """
+    lines, months = clean_wide_lines(wide)
+    by_quarter: dict[int, list[str]] = {}
+    for m, _ in months:
+        by_quarter.setdefault((m - 1) // 3 + 1, []).append(S.MONTHS[m - 1])
+    cells = F.array(
+        *[
+            F.struct(F.lit(q).alias(S.QUARTER), reduce(operator.add, [F.col(m) for m in cols]).alias(S.REGISTRATIONS))
+            for q, cols in sorted(by_quarter.items())
+        ]
+    )
+    return lines.select(S.MAKER, S.VEHICLE_TYPE, S.YEAR, F.inline(cells))
+
+
 def wide_to_quarterly(wide: DataFrame) -> DataFrame:
     """The quarterly panel from the wide monthly export, with quarter-over-quarter growth.
 

@@ -26,3 +26,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job writing ``name``."""
     return f"{checkpoint_root(spark)}/regpanel/{name}-{uuid.uuid4().hex}"
+
+
+def stable_location(spark: SparkSession, name: str, key: str) -> str:
+    """The same folder path for every run of job ``name`` on input ``key``.
+
+    Jobs that continue from their previous run (such as incremental merges) keep their
+    state here.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/regpanel/{name}/{digest}"
