@@ -38,6 +38,17 @@ def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> Str
     return writer.start()
 
 
+def _apply_once(batch: DataFrame, batch_id: int, merge) -> None:
+    """Materialises the micro-batch once (every partition, so the state store commits)
+    and hands it to ``merge``, which skips batches already committed downstream."""
+    batch.persist()
+    try:
+        batch.count()
+        merge(batch)
+    finally:
+        batch.unpersist()
+
+
 def merge_panel_totals(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
     """Upserts changed quarter totals into the stored panel and recomputes the growth of
     every series they touch; other series are carried over unchanged."""
@@ -82,11 +93,7 @@ def start_panel_stream(
     table = VersionedTable(spark, panel_location)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_panel_totals(table, batch, batch_id)
-        finally:
-            batch.unpersist()
+        _apply_once(batch, batch_id, lambda b: merge_panel_totals(table, b, batch_id))
 
     return _start(totals, sink, checkpoint, available_now)
 
@@ -130,10 +137,6 @@ def start_category_trend_stream(
     table = VersionedTable(spark, trend_location)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_category_totals(table, batch, batch_id)
-        finally:
-            batch.unpersist()
+        _apply_once(batch, batch_id, lambda b: merge_category_totals(table, b, batch_id))
 
     return _start(totals, sink, checkpoint, available_now)
