@@ -33,10 +33,17 @@ def lenient_double(col: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+# Integral decimal text: optional sign and digits, optionally followed by a point and zeros.
+INTEGRAL_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
+
+
 def lenient_integral(col: Column | str) -> Column:
-    """An integral plain number as an int (``'2023.0'`` gives 2023), else null."""
-    d = lenient_double(col)
-    return F.when((d == F.floor(d)) & d.between(_INT_MIN, _INT_MAX), d.try_cast("int"))
+    """An integral number written as text, as an int (``'2023.0'`` gives 2023), else null.
+
+    One extraction and one cast: this runs on every exported line, and a compact
+    expression keeps the generated code small enough for the JIT.
+    """
+    return F.regexp_extract(_col(col).cast("string"), INTEGRAL_PATTERN, 1).try_cast("int")
 
 
 def month_count(col: Column | str) -> Column:

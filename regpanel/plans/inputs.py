@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regpanel.functions import DECIMAL_PATTERN, WHITE_SPACE
+from regpanel.functions import DECIMAL_PATTERN, INTEGRAL_PATTERN, WHITE_SPACE
 from regpanel.operators.filters import Selection, apply_selection
-from regpanel.operators.ingest import wide_to_quarterly
-from regpanel.sources.tables import read_table
+from regpanel.sources.panel_store import stored_panel
+from regpanel.sources.tables import table_path
 
 WIDE = "registrations_wide"
 QUARTERLY = "growth_quarterly"
@@ -16,8 +16,8 @@ VIEWS = "filter_views"
 
 
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """P: the quarterly panel built from the wide export."""
-    return wide_to_quarterly(read_table(spark, tables_dir, WIDE))
+    """P: the quarterly panel of the wide export, stored once per version of the export."""
+    return stored_panel(spark, table_path(tables_dir, WIDE))
 
 
 def filtered(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
@@ -44,9 +44,8 @@ def sql_number(expr: str) -> str:
 
 
 def sql_integral(expr: str) -> str:
-    """DuckDB: an integral plain number as INTEGER, else NULL."""
-    n = sql_number(expr)
-    return f"CASE WHEN {n} = floor({n}) THEN CAST({n} AS INTEGER) END"
+    """DuckDB: integral decimal text ('2023', '2023.0') as INTEGER, else NULL."""
+    return f"TRY_CAST(regexp_extract({expr}, '{INTEGRAL_PATTERN}', 1) AS INTEGER)"
 
 
 def _sql_cell(col: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regpanel import schema as S
 from regpanel.operators.filters import Selection, apply_selection
-from regpanel.operators.ingest import clean_quarterly, monthly_long
+from regpanel.operators.ingest import clean_quarterly, monthly_long, wide_to_quarterly
 from regpanel.plans.inputs import (
     FILTERED_CTE,
     MONTHLY,
@@ -34,7 +34,7 @@ def wide_to_quarterly_panel(spark: SparkSession, tables_dir: str, table_location
     checkpoint directory.
     """
     location = table_location or fresh_location(spark, "panel")
-    return write_panel_table(panel(spark, tables_dir), location)
+    return write_panel_table(wide_to_quarterly(read_table(spark, tables_dir, WIDE)), location)
 
 
 WIDE_TO_QUARTERLY_PANEL_SQL = "WITH " + PANEL_CTE + " SELECT * FROM p"

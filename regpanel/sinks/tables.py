@@ -26,10 +26,12 @@ def write_panel_table(panel: DataFrame, location: str) -> DataFrame:
 
 def read_panel_table(spark, location: str) -> DataFrame:
     """Reads a stored panel back with the panel's column order and types."""
-    stored = spark.read.parquet(location)
-    return stored.select(
-        *[F.col(c).cast(t).alias(c) for c, t in _PANEL_TYPES]
-    )
+    return cast_panel(spark.read.parquet(location))
+
+
+def cast_panel(stored: DataFrame) -> DataFrame:
+    """The panel columns of ``stored`` in panel order and types."""
+    return stored.select(*[F.col(c).cast(t).alias(c) for c, t in _PANEL_TYPES])
 
 
 _PANEL_TYPES = [

@@ -40,8 +40,8 @@ def test_lenient_double_rejects_special_values(spark):
 
 
 def test_lenient_integral_years(spark):
-    got = _eval(spark, ["2023", "2023.0", "2023.5", "unknown", "2.023e3", "", None], lenient_integral)
-    assert got == [2023, 2023, None, None, 2023, None, None]
+    got = _eval(spark, ["2023", "2023.0", "2023.", "+2023", "2023.5", "2023.50", "unknown", "", None, "99999999999"], lenient_integral)
+    assert got == [2023, 2023, 2023, 2023, None, None, None, None, None, None]
 
 
 def test_trim_unicode_strips_tabs_and_no_break_spaces(spark):
