@@ -17,6 +17,16 @@ def category_volumes(df: DataFrame) -> DataFrame:
     return df.groupBy(S.VEHICLE_TYPE).agg(F.sum(S.REGISTRATIONS).alias("volume"))
 
 
+def share_of_total(df: DataFrame, key: str) -> DataFrame:
+    """Volume per value of ``key`` and its unrounded percentage of the total volume.
+
+    The total is a scalar subquery evaluated once, so no row is paired with every other.
+    """
+    total = total_volume(df)
+    volumes = df.groupBy(key).agg(F.sum(S.REGISTRATIONS).alias("volume"))
+    return volumes.withColumn("share_pct", safe_pct("volume", total))
+
+
 def category_share(df: DataFrame) -> DataFrame:
     """Volume and share per category, share rounded to one decimal (half even), largest first."""
     total = total_volume(df)
@@ -26,8 +36,7 @@ def category_share(df: DataFrame) -> DataFrame:
 
 def maker_share(df: DataFrame) -> DataFrame:
     """Volume per maker and its unrounded percentage of the total."""
-    total = total_volume(df)
-    return maker_volumes(df).withColumn("share_pct", safe_pct("volume", total))
+    return share_of_total(df, S.MAKER)
 
 
 def market_hierarchy(df: DataFrame) -> DataFrame:

@@ -43,10 +43,12 @@ def load_panel(
     if quarterly is not None:
         try:
             cleaned = clean_quarterly(quarterly)
-            cols = ["line_no", *S.PANEL_COLUMNS, "region"]
             return cleaned.select(
-                *[F.col(c) if c in cleaned.columns else F.lit(None) for c in cols]
-            ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _loaded_fields()])
+                *[
+                    (F.col(f.name) if f.name in cleaned.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in _loaded_fields()
+                ]
+            )
         except (AnalysisException, ValueError) as err:
             q_err = err
     wide, w_err = _try_read(spark, wide_path, fmt)

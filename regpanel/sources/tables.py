@@ -44,18 +44,20 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     """Reads one export in ``parquet`` or ``csv`` form.
 
     CSV files are read with a header line and every column as text: the cleanup
-    operators parse numbers themselves, so nothing is inferred.
+    operators parse numbers themselves, so nothing is inferred. As spreadsheet tools
+    do, a CSV cell holding exactly a missing-value token becomes null.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return (
+        raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
             .option("multiLine", False)
             .csv(path)
         )
+        return null_missing_tokens(raw, list(raw.columns))
     raise ValueError(f"unsupported export format {fmt!r}; use 'parquet' or 'csv'")
 
 
