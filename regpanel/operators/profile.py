@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regpanel import schema as S
 from regpanel.operators.common import grouped
+from regpanel.storage import materialize
 
 
 def dataset_profile(panel: DataFrame) -> DataFrame:
@@ -45,9 +46,11 @@ def ordinal_positions(values: DataFrame, col: str, name: str = "position") -> Da
     seeing every value.
 
     Values are range-partitioned, numbered within each range, and shifted by the count
-    of all lower ranges (a table with one row per range).
+    of all lower ranges (a table with one row per range). Runs eagerly up to the stored
+    range tags.
     """
-    ranged = values.repartitionByRange(col).withColumn("_range", F.spark_partition_id())
+    # The range a value landed in is fixed by storing the tagged values once.
+    ranged = materialize(values.repartitionByRange(col).withColumn("_range", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(col)))
     sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

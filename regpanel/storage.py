@@ -38,3 +38,16 @@ def stable_location(spark: SparkSession, name: str, key: str) -> str:
 
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/regpanel/{name}/{digest}"
+
+
+def materialize(df, name: str):
+    """Writes ``df`` to a new folder under the checkpoint directory and returns it read back.
+
+    Used where later steps must see exactly the same rows twice (for example values
+    tagged with the partition they landed in): the stored copy is fixed, and the lineage
+    ends there.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, name)
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)

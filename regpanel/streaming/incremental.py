@@ -34,10 +34,11 @@ def merge_new_exports(wide: DataFrame, store_location: str, file_column: str = F
     else:
         current = table.read(latest, "panel")
         merged = table.read(latest, "files")
-    new_lines = wide.join(merged, file_column, "left_anti")
-    new_files = new_lines.select(file_column).distinct()
+    # Decide on file names first (one small distinct list), then read only the new lines.
+    new_files = wide.select(file_column).distinct().join(merged, file_column, "left_anti")
     if new_files.isEmpty():
         return current if latest is None else table.read(latest, "panel")
+    new_lines = wide if latest is None else wide.join(new_files, file_column, "left_semi")
     delta = quarterly_sums(new_lines)
     series = delta.select(*SERIES).distinct()
     touched = (
