@@ -1,10 +1,11 @@
 """A result table kept as numbered, immutable versions under one folder.
 
 Each version is a folder ``v=<number>-<token>`` holding one Parquet sub-folder per
-part. A version counts once every part carries the ``_SUCCESS`` marker that Spark's
-job commit writes last, so a run stopped part-way leaves an uncommitted folder that
-readers ignore and the next run simply writes a new one. Nothing is ever overwritten
-or deleted, which keeps every step safe to repeat after a failure.
+part. A version counts once its ``_COMMITTED`` marker exists; the marker is created
+only after every part's write job has committed, so a run stopped part-way leaves an
+uncommitted folder that readers ignore and the next run simply writes a new one.
+Nothing is ever overwritten or deleted, which keeps every step safe to repeat after a
+failure.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)-([0-9a-f]+)$")
+COMMIT_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class VersionedTable:
             if not m or not status.isDirectory():
                 continue
             folder = f"{self.location}/{name}"
-            if all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{p}/_SUCCESS")) for p in self.parts):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMIT_MARKER}")):
                 found.append(Version(int(m.group(1)), folder))
         return sorted(found, key=lambda v: v.number)
 
@@ -70,4 +72,6 @@ class VersionedTable:
         folder = f"{self.location}/v={number:012d}-{uuid.uuid4().hex}"
         for part in self.parts:
             frames[part].write.mode("errorifexists").parquet(f"{folder}/{part}")
+        jvm, fs = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMIT_MARKER}"), False).close()
         return Version(number, folder)
