@@ -37,7 +37,7 @@ def growth_momentum(df: DataFrame) -> DataFrame:
     return out.withColumn("band", momentum_band("positive_pct"))
 
 
-def _growth_stats(df: DataFrame, key: str) -> DataFrame:
+def growth_stats(df: DataFrame, key: str) -> DataFrame:
     return growth_rows(df).groupBy(key).agg(
         F.avg(_g()).alias("avg_growth"),
         F.stddev_samp(_g()).alias("volatility"),
@@ -47,14 +47,14 @@ def _growth_stats(df: DataFrame, key: str) -> DataFrame:
 
 def category_volatility(df: DataFrame) -> DataFrame:
     """Sample deviation of growth per category with its colour, most stable first."""
-    stats = _growth_stats(df, S.VEHICLE_TYPE)
+    stats = growth_stats(df, S.VEHICLE_TYPE)
     out = stats.select(S.VEHICLE_TYPE, "volatility", volatility_colour("volatility").alias("band"))
     return with_position(out, F.asc_nulls_last("volatility"), F.asc(S.VEHICLE_TYPE))
 
 
 def category_growth_vs_volatility(df: DataFrame) -> DataFrame:
     """Mean and sample deviation of growth per category, rounded to 2 decimals (half even)."""
-    stats = _growth_stats(df, S.VEHICLE_TYPE)
+    stats = growth_stats(df, S.VEHICLE_TYPE)
     return stats.select(
         S.VEHICLE_TYPE,
         round_half_even("avg_growth", 2).alias("avg_growth"),

@@ -27,7 +27,7 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*stripped)
 
 
-def _column(df: DataFrame, name: str, required: bool = True) -> str | None:
+def find_column(df: DataFrame, name: str, required: bool = True) -> str | None:
     """The actual name of column ``name`` in ``df``, matched case-insensitively."""
     for c in df.columns:
         if c.lower() == name.lower():
@@ -62,11 +62,11 @@ def clean_wide_lines(wide: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataF
     months = month_columns(wide)
     if not months:
         raise ValueError("the wide table has no month column; expected some of " + ", ".join(S.MONTHS))
-    maker = _column(wide, "maker")
-    vtype = _column(wide, "vehicle_type")
-    year = _column(wide, "year")
+    maker = find_column(wide, "maker")
+    vtype = find_column(wide, "vehicle_type")
+    year = find_column(wide, "year")
     lines = wide.select(
-        *[_ref(_column(wide, k)).alias(k) for k in keep],
+        *[_ref(find_column(wide, k)).alias(k) for k in keep],
         trim_unicode(_ref(maker)).alias(S.MAKER),
         trim_unicode(_ref(vtype)).alias(S.VEHICLE_TYPE),
         lenient_integral(trim_unicode(_ref(year))).alias(S.YEAR),
@@ -168,7 +168,7 @@ def monthly_long(wide: DataFrame) -> DataFrame:
     case), quarter, registrations. Summing by maker, category, year and quarter gives
     the panel's registrations.
     """
-    has_id = _column(trim_headers(wide), "record_id", required=False) is not None
+    has_id = find_column(trim_headers(wide), "record_id", required=False) is not None
     keep = ("record_id",) if has_id else ()
     lines, months = clean_wide_lines(wide, keep=keep)
     cells = F.array(
@@ -209,7 +209,7 @@ def clean_quarterly(raw: DataFrame) -> DataFrame:
     for col in (S.MAKER, S.VEHICLE_TYPE, S.YEAR, S.QUARTER, S.YEAR_QUARTER, S.REGISTRATIONS, S.LAST_QUARTER, S.GROWTH):
         found = None
         for alias in _QUARTERLY_ALIASES.get(col, (col,)):
-            found = found or _column(raw, alias, required=False)
+            found = found or find_column(raw, alias, required=False)
         names[col] = found
     for col in (S.MAKER, S.VEHICLE_TYPE, S.YEAR, S.REGISTRATIONS):
         if names[col] is None:
@@ -227,7 +227,7 @@ def clean_quarterly(raw: DataFrame) -> DataFrame:
         return lenient_integral(value) if _QUARTERLY_NUMBERS[col] else lenient_double(value)
 
     used = {v for v in names.values() if v}
-    line_no = _column(raw, "line_no", required=False)
+    line_no = find_column(raw, "line_no", required=False)
     extras = [c for c in raw.columns if c not in used and c != line_no]
     out = raw.select(
         *([_ref(line_no).alias("line_no")] if line_no else []),

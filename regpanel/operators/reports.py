@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from regpanel import schema as S
 from regpanel.functions import growth_direction, volatility_colour
 from regpanel.operators.common import first_in_group, grouped, total_volume, with_position
-from regpanel.operators.growth import _growth_stats, growth_momentum, latest_yoy, yoy_growth_by_category
+from regpanel.operators.growth import growth_stats, growth_momentum, latest_yoy, yoy_growth_by_category
 from regpanel.operators.market import avg_segment_size, category_volumes, hhi, latest_year_total, new_entrants, top_n_concentration
 from regpanel.operators.rankings import fastest_growing_category, leading_category, leading_maker
 from regpanel.functions import safe_pct
@@ -150,7 +150,7 @@ def category_dashboard(df: DataFrame) -> DataFrame:
     yoy = yoy_growth_by_category(df).where(F.col(S.YEAR) == latest).select(
         S.VEHICLE_TYPE, F.col("yoy_growth_pct").alias("latest_yoy_pct")
     )
-    stats = _growth_stats(df, S.VEHICLE_TYPE)
+    stats = growth_stats(df, S.VEHICLE_TYPE)
     vols = category_volumes(df)
     out = vols.join(yoy, S.VEHICLE_TYPE, "left").join(stats, S.VEHICLE_TYPE, "left")
     return out.select(

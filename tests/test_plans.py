@@ -11,7 +11,7 @@ from regpanel.operators.filters import Selection, apply_selection
 from regpanel.operators.ingest import wide_to_quarterly
 from regpanel.sources.panel_store import stored_panel
 
-LAZY_MODULES = ["panel", "growth", "market", "rankings", "compare", "reports", "views", "profiles"]
+LAZY_MODULES = ["panel", "growth", "market", "rankings", "compare", "reports", "views", "profiles", "domain"]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 # Writes a table as part of the job, so its plan is the read-back only.
 WRITING = {"wide_to_quarterly_panel"}
