@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from regpanel import schema as S
@@ -24,9 +24,9 @@ def with_position(df: DataFrame, *order: Column, name: str = "position") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def grouped(df: DataFrame, by: Sequence[str]) -> "object":
-    """``df.groupBy(*by)``, which is a global aggregate (always one row) when ``by`` is empty."""
-    return df.groupBy(*by) if by else df.groupBy()
+def grouped(df: DataFrame, by: Sequence[str]) -> GroupedData:
+    """``df.groupBy(*by)``: a global aggregate (always exactly one row) when ``by`` is empty."""
+    return df.groupBy(*by)
 
 
 def first_in_group(df: DataFrame, by: Sequence[str], value_cols: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from regpanel import schema as S
 from regpanel.operators.filters import Selection, apply_selection
 from regpanel.operators.ingest import clean_quarterly, monthly_long, wide_to_quarterly
 from regpanel.plans.inputs import (

@@ -10,7 +10,19 @@ from regpanel import schema as S
 from regpanel.operators.ingest import clean_quarterly, wide_to_quarterly
 from regpanel.sources.tables import read_export
 
-LOADED_PANEL_DDL = "line_no bigint, " + S.PANEL_DDL + ", region string"
+# Columns of the loaded panel: the panel plus the precomputed export's line id and region.
+LOADED_PANEL_TYPES = (
+    ("line_no", "bigint"),
+    (S.MAKER, "string"),
+    (S.VEHICLE_TYPE, "string"),
+    (S.YEAR, "int"),
+    (S.QUARTER, "int"),
+    (S.YEAR_QUARTER, "string"),
+    (S.REGISTRATIONS, "double"),
+    (S.LAST_QUARTER, "double"),
+    (S.GROWTH, "double"),
+    ("region", "string"),
+)
 
 
 class PanelUnavailableError(RuntimeError):
@@ -45,8 +57,8 @@ def load_panel(
             cleaned = clean_quarterly(quarterly)
             return cleaned.select(
                 *[
-                    (F.col(f.name) if f.name in cleaned.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                    for f in _loaded_fields()
+                    (F.col(name) if name in cleaned.columns else F.lit(None)).cast(kind).alias(name)
+                    for name, kind in LOADED_PANEL_TYPES
                 ]
             )
         except (AnalysisException, ValueError) as err:
@@ -64,8 +76,3 @@ def load_panel(
         F.lit(None).cast("string").alias("region"),
     )
 
-
-def _loaded_fields():
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(LOADED_PANEL_DDL).fields
