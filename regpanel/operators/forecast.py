@@ -1,4 +1,4 @@
-"""Quarterly registration forecasts per series from the panel history.
+"""Quarterly registration forecasts per series from the panel history, and their backtest.
 
 Each series (maker, category) gets a least-squares linear trend over its quarter index
 plus an additive quarter-of-year effect (the mean residual of that quarter), both
@@ -10,7 +10,7 @@ zero) are not history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regpanel import schema as S
@@ -19,38 +19,33 @@ from regpanel.operators.ingest import period_label
 SERIES = [S.MAKER, S.VEHICLE_TYPE]
 
 
-def _quarter_index(year, quarter):
-    return year * F.lit(4) + quarter - F.lit(1)
+def _indexed(panel: DataFrame) -> DataFrame:
+    t = (F.col(S.YEAR) * F.lit(4) + F.col(S.QUARTER) - F.lit(1)).cast("double")
+    return panel.select(*SERIES, S.QUARTER, t.alias("_t"), F.col(S.REGISTRATIONS).alias("_y"))
 
 
-def registration_forecast(panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8) -> DataFrame:
-    """Forecast registrations for the ``horizon`` quarters after the panel's last reported quarter.
+def last_reported_quarter(panel: DataFrame) -> Column:
+    """Quarter index (year * 4 + quarter - 1) of the last quarter with positive total
+    volume, as a scalar subquery."""
+    totals = _indexed(panel).groupBy("_t").agg(F.sum("_y").alias("_v"))
+    return totals.where(F.col("_v") > 0).agg(F.max("_t")).scalar()
 
-    Columns: maker, vehicle_type, year, quarter, year_quarter, forecast_registrations
-    (never below 0), trend_per_quarter, history_quarters. Series with one quarter of
-    history get a flat forecast; the quarter effect is used once a series has at least
-    ``seasonal_min_quarters`` quarters.
-    """
-    if horizon < 1:
-        raise ValueError("horizon must be at least 1")
-    t = _quarter_index(F.col(S.YEAR), F.col(S.QUARTER)).cast("double")
-    indexed = panel.select(*SERIES, S.QUARTER, t.alias("_t"), F.col(S.REGISTRATIONS).alias("_y"))
-    totals = indexed.groupBy("_t").agg(F.sum("_y").alias("_v"))
-    origin = totals.where(F.col("_v") > 0).agg(F.max("_t")).scalar()
-    history = indexed.where(F.col("_t") <= origin)
 
+def _fit(history: DataFrame, seasonal_min_quarters: int) -> tuple[DataFrame, DataFrame]:
+    """Per-series trend (``_a + _b * t``, ``_n`` points, last value ``_last``) and quarter effects."""
     sums = history.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_t").alias("_st"),
         F.sum("_y").alias("_sy"),
         F.sum(F.col("_t") * F.col("_t")).alias("_stt"),
         F.sum(F.col("_t") * F.col("_y")).alias("_sty"),
+        F.max_by("_y", "_t").alias("_last"),
     )
     n, st, sy, stt, sty = (F.col(c) for c in ("_n", "_st", "_sy", "_stt", "_sty"))
     denom = n * stt - st * st
     slope = F.when(denom != 0, (n * sty - st * sy) / denom).otherwise(F.lit(0.0))
-    fit = sums.select(*SERIES, "_n", slope.alias("_b"), sy, st).select(
-        *SERIES, "_n", "_b", ((F.col("_sy") - F.col("_b") * F.col("_st")) / F.col("_n")).alias("_a")
+    fit = sums.select(*SERIES, "_n", "_last", slope.alias("_b"), "_sy", "_st").select(
+        *SERIES, "_n", "_last", "_b", ((F.col("_sy") - F.col("_b") * F.col("_st")) / F.col("_n")).alias("_a")
     )
     resid = history.join(fit, SERIES).select(
         *SERIES, S.QUARTER, (F.col("_y") - (F.col("_a") + F.col("_b") * F.col("_t"))).alias("_r"), "_n"
@@ -60,19 +55,69 @@ def registration_forecast(panel: DataFrame, horizon: int = 4, seasonal_min_quart
         .groupBy(*SERIES, S.QUARTER)
         .agg(F.avg("_r").alias("_s"))
     )
+    return fit, season
+
+
+def _project(fit: DataFrame, season: DataFrame, origin: Column, horizon: int) -> DataFrame:
     steps = F.sequence(F.lit(1), F.lit(horizon))
-    future = fit.select(*SERIES, "_n", "_a", "_b", F.explode(steps).alias("_h")).withColumn("_t", origin + F.col("_h"))
+    future = fit.select(*SERIES, "_n", "_a", "_b", "_last", F.explode(steps).alias("_h")).withColumn(
+        "_t", origin + F.col("_h")
+    )
     future = future.withColumn(S.YEAR, F.floor(F.col("_t") / 4).cast("int")).withColumn(
         S.QUARTER, (F.col("_t") - F.col(S.YEAR) * 4 + 1).cast("int")
     )
     out = future.join(season, [*SERIES, S.QUARTER], "left")
     value = F.col("_a") + F.col("_b") * F.col("_t") + F.coalesce(F.col("_s"), F.lit(0.0))
+    return out.withColumn("_f", F.greatest(value, F.lit(0.0)))
+
+
+def registration_forecast(panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8) -> DataFrame:
+    """Forecast registrations for the ``horizon`` quarters after the panel's last reported quarter.
+
+    Columns: maker, vehicle_type, year, quarter, year_quarter, forecast_registrations
+    (never below 0), trend_per_quarter, history_quarters. Series with one quarter of
+    history get a flat forecast; the quarter effect is used once a series has at least
+    ``seasonal_min_quarters`` quarters.
+    """
+    if horizon < 1:
+        raise ValueError("horizon must be at least 1")
+    origin = last_reported_quarter(panel)
+    history = _indexed(panel).where(F.col("_t") <= origin)
+    fit, season = _fit(history, seasonal_min_quarters)
+    out = _project(fit, season, origin, horizon)
     return out.select(
         *SERIES,
         S.YEAR,
         S.QUARTER,
         period_label(S.YEAR, S.QUARTER).alias(S.YEAR_QUARTER),
-        F.greatest(value, F.lit(0.0)).alias("forecast_registrations"),
+        F.col("_f").alias("forecast_registrations"),
         F.col("_b").alias("trend_per_quarter"),
         F.col("_n").cast("bigint").alias("history_quarters"),
     )
+
+
+def forecast_backtest(panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8) -> DataFrame:
+    """Held-out accuracy of the forecast per category.
+
+    The model is fitted on history up to ``horizon`` quarters before the last reported
+    quarter and scored on those held-out quarters, next to a naive forecast that repeats
+    each series' last value. Columns: vehicle_type, points, mae, naive_mae, mape (over
+    actuals above 0), bias (mean forecast minus actual).
+    """
+    if horizon < 1:
+        raise ValueError("horizon must be at least 1")
+    indexed = _indexed(panel)
+    end = last_reported_quarter(panel)
+    origin = end - F.lit(float(horizon))
+    fit, season = _fit(indexed.where(F.col("_t") <= origin), seasonal_min_quarters)
+    forecast = _project(fit, season, origin, horizon)
+    actual = indexed.where((F.col("_t") > origin) & (F.col("_t") <= end)).select(*SERIES, "_t", F.col("_y").alias("_a_y"))
+    scored = forecast.join(actual, [*SERIES, "_t"])
+    err = F.col("_f") - F.col("_a_y")
+    return scored.groupBy(S.VEHICLE_TYPE).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.abs(F.col("_last") - F.col("_a_y"))).alias("naive_mae"),
+        F.avg(F.when(F.col("_a_y") > 0, F.abs(err) / F.col("_a_y") * F.lit(100.0))).alias("mape"),
+        F.avg(err).alias("bias"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators.approx import approx_distinct_makers_by_category as approx_makers
 from regpanel.operators.approx import approx_growth_quantiles_by_category as approx_quantiles
+from regpanel.operators.forecast import forecast_backtest as backtest
 from regpanel.operators.forecast import registration_forecast as forecast
 from regpanel.plans.inputs import panel
 
@@ -23,3 +24,8 @@ def approx_growth_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def registration_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-quarter registration forecast per maker and category."""
     return forecast(panel(spark, tables_dir), horizon=4)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the four-quarter forecast per category, against a naive forecast."""
+    return backtest(panel(spark, tables_dir), horizon=4)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regpanel import schema as S
 from regpanel.operators.approx import approx_distinct_makers_by_category, approx_growth_quantiles_by_category
-from regpanel.operators.forecast import registration_forecast
+from regpanel.operators.forecast import forecast_backtest, registration_forecast
 from regpanel.operators.ingest import wide_to_quarterly
 from tests.fixtures import panel_frame
 
@@ -59,3 +59,21 @@ def test_forecast_matches_direct_least_squares(spark):
         tt = 2023 * 4 + h - 1
         assert abs(got[("A", 2023, q)] - (a + b * tt + season[q])) < 1e-6
     assert abs(got[("B", 2023, 1)] - (50 - 12)) < 1e-6
+
+
+def test_backtest_beats_naive_on_trending_seasonal_series(spark):
+    # Made-up series with trend and a strong first-quarter peak; the last quarters are held out.
+    rows = []
+    for t in range(20):
+        year, q = 2019 + t // 4, t % 4 + 1
+        rows.append(("A", "2W", year, q, 200 + 8 * t + (60 if q == 1 else 0), None))
+        rows.append(("B", "2W", year, q, 90 + 3 * t + (20 if q == 3 else 0), None))
+    r = forecast_backtest(panel_frame(spark, rows), horizon=4).collect()[0]
+    assert r.points == 8
+    assert r.mae < r.naive_mae / 2
+
+
+def test_backtest_on_real_panel_is_scored(spark, odd_dir):
+    panel = wide_to_quarterly(spark.read.parquet(f"{odd_dir}/registrations_wide.parquet"))
+    rows = forecast_backtest(panel).collect()
+    assert rows and all(r.points > 0 and r.mae >= 0 for r in rows)
