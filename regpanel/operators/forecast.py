@@ -31,6 +31,12 @@ def last_reported_quarter(panel: DataFrame) -> Column:
     return totals.where(F.col("_v") > 0).agg(F.max("_t")).scalar()
 
 
+def _history(indexed: DataFrame, origin: Column, window: int | None) -> DataFrame:
+    """Rows up to ``origin``; only the last ``window`` quarters when a window is given."""
+    rows = indexed.where(F.col("_t") <= origin)
+    return rows if window is None else rows.where(F.col("_t") > origin - F.lit(float(window)))
+
+
 def _fit(history: DataFrame, seasonal_min_quarters: int) -> tuple[DataFrame, DataFrame]:
     """Per-series trend (``_a + _b * t``, ``_n`` points, last value ``_last``) and quarter effects."""
     sums = history.groupBy(*SERIES).agg(
@@ -71,7 +77,9 @@ def _project(fit: DataFrame, season: DataFrame, origin: Column, horizon: int) ->
     return out.withColumn("_f", F.greatest(value, F.lit(0.0)))
 
 
-def registration_forecast(panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8) -> DataFrame:
+def registration_forecast(
+    panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8, history_window: int | None = None
+) -> DataFrame:
     """Forecast registrations for the ``horizon`` quarters after the panel's last reported quarter.
 
     Columns: maker, vehicle_type, year, quarter, year_quarter, forecast_registrations
@@ -82,7 +90,7 @@ def registration_forecast(panel: DataFrame, horizon: int = 4, seasonal_min_quart
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
     origin = last_reported_quarter(panel)
-    history = _indexed(panel).where(F.col("_t") <= origin)
+    history = _history(_indexed(panel), origin, history_window)
     fit, season = _fit(history, seasonal_min_quarters)
     out = _project(fit, season, origin, horizon)
     return out.select(
@@ -96,7 +104,9 @@ def registration_forecast(panel: DataFrame, horizon: int = 4, seasonal_min_quart
     )
 
 
-def forecast_backtest(panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8) -> DataFrame:
+def forecast_backtest(
+    panel: DataFrame, horizon: int = 4, seasonal_min_quarters: int = 8, history_window: int | None = None
+) -> DataFrame:
     """Held-out accuracy of the forecast per category.
 
     The model is fitted on history up to ``horizon`` quarters before the last reported
@@ -109,7 +119,7 @@ def forecast_backtest(panel: DataFrame, horizon: int = 4, seasonal_min_quarters:
     indexed = _indexed(panel)
     end = last_reported_quarter(panel)
     origin = end - F.lit(float(horizon))
-    fit, season = _fit(indexed.where(F.col("_t") <= origin), seasonal_min_quarters)
+    fit, season = _fit(_history(indexed, origin, history_window), seasonal_min_quarters)
     forecast = _project(fit, season, origin, horizon)
     actual = indexed.where((F.col("_t") > origin) & (F.col("_t") <= end)).select(*SERIES, "_t", F.col("_y").alias("_a_y"))
     scored = forecast.join(actual, [*SERIES, "_t"])
