@@ -37,8 +37,8 @@ def _export_frame(df: DataFrame) -> DataFrame:
 
 
 def _as_panel(df: DataFrame) -> DataFrame:
-    back = {v: k for k, v in S.EXPORT_NAMES.items()}
-    return df.select(*[F.col(f"`{S.EXPORT_NAMES[c]}`").alias(back[S.EXPORT_NAMES[c]]) for c in S.PANEL_COLUMNS])
+    """Renames exported columns back to the panel's names, in panel order."""
+    return df.select(*[F.col(f"`{S.EXPORT_NAMES[c]}`").alias(c) for c in S.PANEL_COLUMNS])
 
 
 def export_csv(df: DataFrame, path: str) -> None:
