@@ -113,9 +113,8 @@ def growth_histogram(df: DataFrame, bins: int = 30) -> DataFrame:
     if bins < 1:
         raise ValueError("bins must be at least 1")
     rows = growth_rows(df)
-    bounds = rows.agg(F.min(_g()).alias("lo"), F.max(_g()).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = rows.select(F.struct(F.min(_g()).alias("lo"), F.max(_g()).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))
     b = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((_g() - lo) / width).cast("int") + F.lit(1), F.lit(bins))
