@@ -101,6 +101,17 @@ def with_qoq_growth(panel: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_series(totals: DataFrame) -> DataFrame:
+    """The panel (labels and growth) from quarter totals keyed by maker, vehicle_type,
+    year and quarter.
+
+    When ``totals`` is already partitioned by series (as after
+    ``repartition("maker", "vehicle_type")``), the growth window adds no shuffle.
+    """
+    labelled = totals.withColumn(S.YEAR_QUARTER, period_label(S.YEAR, S.QUARTER))
+    return with_qoq_growth(labelled).select(*S.PANEL_COLUMNS)
+
+
 def quarterly_sums(wide: DataFrame) -> DataFrame:
     """Registrations per maker, vehicle_type, year and quarter, summed over all lines.
 

@@ -2,8 +2,8 @@
 
 Each run reads the stored panel and the list of export files already merged (both
 parts of one committed version), takes the lines of files not merged yet, folds them
-into quarter totals, adds those to the stored totals of the series they touch, and
-recomputes those series' growth. Untouched series are carried over as they are. The
+into quarter totals, adds those to the stored totals, and recomputes growth in one
+shuffle by series; series without new lines come out unchanged. The
 new panel and the extended file list are committed together as the next version, so a
 run stopped part-way leaves no trace and the rerun neither skips nor repeats a file.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regpanel import schema as S
-from regpanel.operators.ingest import period_label, quarterly_sums, with_qoq_growth
+from regpanel.operators.ingest import quarterly_sums, rebuild_series
 from regpanel.streaming.versioned import VersionedTable
 
 SERIES = list(S.SERIES_KEYS)
@@ -40,17 +40,10 @@ def merge_new_exports(wide: DataFrame, store_location: str, file_column: str = F
         return current if latest is None else table.read(latest, "panel")
     new_lines = wide if latest is None else wide.join(new_files, file_column, "left_semi")
     delta = quarterly_sums(new_lines)
-    series = delta.select(*SERIES).distinct()
-    touched = (
-        current.join(series, SERIES, "left_semi")
-        .select(*KEYS, S.REGISTRATIONS)
-        .unionByName(delta)
-        .groupBy(*KEYS)
-        .agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
-        .withColumn(S.YEAR_QUARTER, period_label(S.YEAR, S.QUARTER))
-    )
-    recomputed = with_qoq_growth(touched).select(*S.PANEL_COLUMNS)
-    panel = current.join(series, SERIES, "left_anti").select(*S.PANEL_COLUMNS).unionByName(recomputed)
+    combined = current.select(*KEYS, S.REGISTRATIONS).unionByName(delta)
+    # One shuffle by series: per-key sums and the growth window share the partitioning.
+    totals = combined.repartition(*SERIES).groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
+    panel = rebuild_series(totals)
     number = (latest.number if latest else 0) + 1
     version = table.write(number, {"panel": panel, "files": merged.unionByName(new_files)})
     return table.read(version, "panel")

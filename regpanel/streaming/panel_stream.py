@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from regpanel import schema as S
-from regpanel.operators.ingest import line_quarters, period_label, with_qoq_growth
+from regpanel.operators.ingest import line_quarters, period_label, rebuild_series
 from regpanel.streaming.versioned import VersionedTable
 
 SERIES = list(S.SERIES_KEYS)
@@ -50,27 +50,24 @@ def _apply_once(batch: DataFrame, batch_id: int, merge) -> None:
 
 
 def merge_panel_totals(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
-    """Upserts changed quarter totals into the stored panel and recomputes the growth of
-    every series they touch; other series are carried over unchanged."""
+    """Upserts changed quarter totals into the stored panel and recomputes growth.
+
+    Stored and changed totals are unioned, partitioned by series once, and reduced per
+    key preferring the changed total; the growth window runs on that same partitioning.
+    Series without changes come out identical to before.
+    """
     latest = table.latest()
     if latest is not None and latest.number >= batch_id:
         return
-    changed = changed.select(*KEYS, F.col(S.REGISTRATIONS).cast("double").alias(S.REGISTRATIONS))
-    series = changed.select(*SERIES).distinct()
+    fresh = changed.select(*KEYS, F.col(S.REGISTRATIONS).cast("double").alias(S.REGISTRATIONS), F.lit(1).alias("_src"))
     if latest is None:
-        current = changed.sparkSession.createDataFrame([], S.PANEL_DDL)
+        combined = fresh
     else:
-        current = table.read(latest)
-    kept = current.join(series, SERIES, "left_anti")
-    touched = (
-        current.join(series, SERIES, "left_semi")
-        .select(*KEYS, S.REGISTRATIONS)
-        .join(changed.select(*KEYS), KEYS, "left_anti")
-        .unionByName(changed)
-        .withColumn(S.YEAR_QUARTER, period_label(S.YEAR, S.QUARTER))
-    )
-    recomputed = with_qoq_growth(touched).select(*S.PANEL_COLUMNS)
-    table.write(batch_id, {"data": kept.select(*S.PANEL_COLUMNS).unionByName(recomputed)})
+        stored = table.read(latest).select(*KEYS, S.REGISTRATIONS, F.lit(0).alias("_src"))
+        combined = stored.unionByName(fresh)
+    by_series = combined.repartition(*SERIES)
+    totals = by_series.groupBy(*KEYS).agg(F.max_by(S.REGISTRATIONS, "_src").alias(S.REGISTRATIONS))
+    table.write(batch_id, {"data": rebuild_series(totals)})
 
 
 def start_panel_stream(
