@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regpanel.operators.regions import region_category_volume as regions
 from regpanel.operators.seasonality import category_seasonality as seasonality
 from regpanel.plans.inputs import FILTERED_CTE, PANEL_CTE, WIDE, filtered, sql_trim
-from regpanel.sources.tables import read_table
+from regpanel.sources.tables import read_table, spread_small_scan
 
 
 def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ FROM sh GROUP BY vehicle_type, quarter
 
 def region_category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed volume and line count per region and category of the wide export."""
-    return regions(read_table(spark, tables_dir, WIDE))
+    return regions(spread_small_scan(read_table(spark, tables_dir, WIDE)))
 
 
 REGION_CATEGORY_VOLUME_SQL = "WITH " + PANEL_CTE.replace(

@@ -21,7 +21,7 @@ from regpanel.plans.inputs import (
 from regpanel.sinks.tables import write_panel_table
 from regpanel.sources.monthly import load_monthly_metrics as parse_monthly
 from regpanel.sources.panel import load_panel as load_preferred_panel
-from regpanel.sources.tables import read_table, table_path
+from regpanel.sources.tables import read_table, spread_small_scan, table_path
 from regpanel.storage import fresh_location
 
 
@@ -32,7 +32,7 @@ def wide_to_quarterly_panel(spark: SparkSession, tables_dir: str, table_location
     checkpoint directory.
     """
     location = table_location or fresh_location(spark, "panel")
-    return write_panel_table(wide_to_quarterly(read_table(spark, tables_dir, WIDE)), location)
+    return write_panel_table(wide_to_quarterly(spread_small_scan(read_table(spark, tables_dir, WIDE))), location)
 
 
 WIDE_TO_QUARTERLY_PANEL_SQL = "WITH " + PANEL_CTE + " SELECT * FROM p"
@@ -96,7 +96,7 @@ FROM {MONTHLY}
 
 def monthly_long_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One parsed monthly count per kept wide line and month, with its quarter."""
-    return monthly_long(read_table(spark, tables_dir, WIDE))
+    return monthly_long(spread_small_scan(read_table(spark, tables_dir, WIDE)))
 
 
 _MONTH_LIST = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"

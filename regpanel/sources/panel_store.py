@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regpanel import schema as S
 from regpanel.operators.ingest import wide_to_quarterly
 from regpanel.sinks.tables import cast_panel
-from regpanel.sources.tables import read_export
+from regpanel.sources.tables import read_export, spread_small_scan
 from regpanel.storage import checkpoint_root
 from regpanel.streaming.versioned import VersionedTable
 
@@ -54,6 +54,6 @@ def stored_panel(spark: SparkSession, wide_path: str, fmt: str = "parquet", stor
     table = VersionedTable(spark, f"{root}/{input_fingerprint(spark, wide_path)}")
     version = table.latest()
     if version is None:
-        panel = wide_to_quarterly(read_export(spark, wide_path, fmt))
+        panel = wide_to_quarterly(spread_small_scan(read_export(spark, wide_path, fmt)))
         version = table.write(1, {"data": panel})
     return cast_panel(table.read(version)).select(*S.PANEL_COLUMNS)

@@ -72,3 +72,16 @@ def null_missing_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
             for c in df.columns
         ]
     )
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it has fewer partitions than the cluster has.
+
+    A table stored as a few large row groups scans as a few tasks, and parsing its text
+    is CPU-bound; a round-robin repartition lets every core parse. Large tables scan as
+    many splits already and are returned unchanged, so no big shuffle is ever added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
