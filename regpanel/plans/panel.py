@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators.filters import Selection, apply_selection
-from regpanel.operators.ingest import clean_quarterly, monthly_long, wide_to_quarterly
+from regpanel.operators.ingest import clean_quarterly, monthly_long
 from regpanel.plans.inputs import (
     FILTERED_CTE,
     MONTHLY,
@@ -26,13 +26,15 @@ from regpanel.storage import fresh_location
 
 
 def wide_to_quarterly_panel(spark: SparkSession, tables_dir: str, table_location: str | None = None) -> DataFrame:
-    """Builds the panel from the wide export, stores it as a table and returns the stored rows.
+    """Builds the panel from the wide export, stores it as a table partitioned by year
+    and returns the stored rows.
 
-    The table goes to ``table_location``, by default a new folder under the session's
-    checkpoint directory.
+    The panel is built once per version of the export (the same stored panel every
+    analysis reads); the year-partitioned table goes to ``table_location``, by default a
+    new folder under the session's checkpoint directory.
     """
     location = table_location or fresh_location(spark, "panel")
-    return write_panel_table(wide_to_quarterly(spread_small_scan(read_table(spark, tables_dir, WIDE))), location)
+    return write_panel_table(panel(spark, tables_dir), location)
 
 
 WIDE_TO_QUARTERLY_PANEL_SQL = "WITH " + PANEL_CTE + " SELECT * FROM p"
