@@ -112,3 +112,16 @@ def test_odd_tables_ingest_clean_keys(spark, odd_dir):
     assert bad.count() == 0
     keys = panel.groupBy(*S.PANEL_KEYS).count().where("count > 1")
     assert keys.count() == 0
+
+
+def test_ingest_job_stores_a_year_partitioned_table(spark, small_dir, tmp_path):
+    import os
+
+    from regpanel.plans.panel import wide_to_quarterly_panel
+
+    location = str(tmp_path / "panel")
+    stored = wide_to_quarterly_panel(spark, small_dir, table_location=location)
+    assert stored.columns == list(S.PANEL_COLUMNS)
+    assert any(name.startswith("year=") for name in os.listdir(location))
+    built = wide_to_quarterly(spark.read.parquet(f"{small_dir}/registrations_wide.parquet"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, built.collect()))
