@@ -8,7 +8,7 @@ from regpanel.operators import reports as R
 from regpanel.operators.filters import apply_selection
 from regpanel.plans.inputs import FILTERED_CTE, QUARTERLY, WIDE, filtered
 from regpanel.plans.panel import CLEAN_QUARTERLY_PANEL_SQL
-from regpanel.sources.panel import load_panel as load_preferred_panel
+from regpanel.sources.panel_store import stored_loaded_panel
 from regpanel.sources.tables import table_path
 
 _W = "WITH " + FILTERED_CTE
@@ -69,7 +69,7 @@ KPI_SUMMARY_SQL = _W + "," + kpi_select_sql("f", [])
 
 def loaded_panel_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline row over the loaded panel (precomputed when readable) under the default selection."""
-    loaded = load_preferred_panel(spark, table_path(tables_dir, QUARTERLY), table_path(tables_dir, WIDE))
+    loaded = stored_loaded_panel(spark, table_path(tables_dir, QUARTERLY), table_path(tables_dir, WIDE))
     return R.kpi_summary(apply_selection(loaded, None))
 
 

@@ -28,26 +28,42 @@ PANEL_DEFINITION = "quarterly-panel-1"
 STORE_SETTING = "regpanel.panel.store"
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the data files under ``path``: their names, sizes and modification times."""
+def input_fingerprint(spark: SparkSession, path: str, definition: str = PANEL_DEFINITION) -> str:
+    """A digest of the data files under ``path`` (names, sizes and modification times)
+    and of ``definition``; a missing path digests as missing."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     entries = []
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().getName()
+            if name.startswith("_") or name.startswith("."):
+                continue
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    else:
+        entries.append(f"missing|{path}")
     digest = hashlib.sha256()
-    digest.update(PANEL_DEFINITION.encode("utf-8"))
+    digest.update(definition.encode("utf-8"))
     for line in sorted(entries):
         digest.update(line.encode("utf-8"))
     return digest.hexdigest()[:32]
 
 
+def stored_result(spark: SparkSession, name: str, inputs: list[str], build, definition: str) -> DataFrame:
+    """The result of ``build()`` over ``inputs``, built on first use and stored under the
+    panel store, keyed by the inputs' fingerprints and ``definition``."""
+    root = spark.conf.get(STORE_SETTING, None) or f"{checkpoint_root(spark)}/regpanel/panel-store"
+    key = hashlib.sha256("|".join(input_fingerprint(spark, p, definition) for p in inputs).encode("utf-8")).hexdigest()[:32]
+    table = VersionedTable(spark, f"{root}/{name}-{key}")
+    version = table.latest()
+    if version is None:
+        version = table.write(1, {"data": build()})
+    return table.read(version)
+
+
 def stored_panel(spark: SparkSession, wide_path: str, fmt: str = "parquet", store_root: str | None = None) -> DataFrame:
     """The panel of the wide export at ``wide_path``, built and stored on first use."""
     root = store_root or spark.conf.get(STORE_SETTING, None) or f"{checkpoint_root(spark)}/regpanel/panel-store"
@@ -57,3 +73,22 @@ def stored_panel(spark: SparkSession, wide_path: str, fmt: str = "parquet", stor
         panel = wide_to_quarterly(spread_small_scan(read_export(spark, wide_path, fmt)))
         version = table.write(1, {"data": panel})
     return cast_panel(table.read(version)).select(*S.PANEL_COLUMNS)
+
+
+# Part of the fingerprint of stored loaded panels.
+LOADED_DEFINITION = "loaded-panel-1"
+
+
+def stored_loaded_panel(spark: SparkSession, quarterly_path: str, wide_path: str, fmt: str = "parquet") -> DataFrame:
+    """The loaded panel (precomputed when readable, else built from the wide export),
+    stored once per version of both inputs."""
+    from regpanel.sources.panel import LOADED_PANEL_TYPES, load_panel
+
+    stored = stored_result(
+        spark,
+        "loaded",
+        [quarterly_path, wide_path],
+        lambda: load_panel(spark, quarterly_path, wide_path, fmt),
+        LOADED_DEFINITION,
+    )
+    return stored.select(*[stored[name].cast(kind).alias(name) for name, kind in LOADED_PANEL_TYPES])

@@ -43,3 +43,23 @@ def test_monthly_csv(spark, tmp_path):
     _write_csv(path, ["date", "maker", "registrations"], [["2023-01-01", "A", "5"], ["junk", "B", "NA"], ["", "C", "1"]])
     rows = load_monthly_metrics(read_export(spark, path, "csv")).collect()
     assert len(rows) == 3 and sum(r.date is not None for r in rows) == 1
+
+
+def test_stored_loaded_panel_follows_its_inputs(spark, small_dir, tmp_path):
+    import os
+    import shutil
+
+    from regpanel.sources.panel_store import stored_loaded_panel
+
+    wide = f"{small_dir}/registrations_wide.parquet"
+    quarterly = str(tmp_path / "quarterly.parquet")
+    fallback = stored_loaded_panel(spark, quarterly, wide)
+    assert fallback.where("line_no IS NOT NULL").count() == 0
+    source = f"{small_dir}/growth_quarterly.parquet"
+    if os.path.isdir(source):
+        shutil.copytree(source, quarterly)
+    else:
+        shutil.copy(source, quarterly)
+    preferred = stored_loaded_panel(spark, quarterly, wide)
+    assert preferred.where("line_no IS NULL").count() == 0
+    assert preferred.count() == clean_quarterly(spark.read.parquet(quarterly)).count()
