@@ -24,9 +24,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def run(spark: SparkSession, job: str, tables_dir: str) -> DataFrame:
-    """Runs one job by name."""
+def run(spark: SparkSession, job: str, tables_dir: str, selection=None) -> DataFrame:
+    """Runs one job by name; ``selection`` applies to jobs over the filtered panel."""
     table = jobs()
     if job not in table:
         raise KeyError(f"unknown job {job!r}; known jobs: {', '.join(table)}")
-    return table[job](spark, tables_dir)
+    fn = table[job]
+    if selection is None:
+        return fn(spark, tables_dir)
+    if "selection" not in inspect.signature(fn).parameters:
+        raise ValueError(f"job {job!r} does not take a selection")
+    return fn(spark, tables_dir, selection=selection)

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators import compare as C
 from regpanel.operators import scorecard as SC
+from regpanel.operators.filters import Selection
 from regpanel.plans.inputs import FILTERED_CTE, filtered
 from regpanel.plans.panel import MAKER_SCORECARD_SQL
 
 _W = "WITH " + FILTERED_CTE
 
 
-def maker_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def maker_scorecard(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Per-maker scorecard of F."""
-    return SC.maker_scorecard(filtered(spark, tables_dir))
+    return SC.maker_scorecard(filtered(spark, tables_dir, selection))
 
 
 MAKER_SCORECARD_SQL = MAKER_SCORECARD_SQL
 
 
-def growth_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_heatmap(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Maker-by-year mean growth of the largest makers with growth, empty cells 0."""
-    return SC.growth_heatmap(filtered(spark, tables_dir), n=15)
+    return SC.growth_heatmap(filtered(spark, tables_dir, selection), n=15)
 
 
 GROWTH_HEATMAP_SQL = _W + """,
@@ -38,9 +39,9 @@ FROM mk CROSS JOIN yr LEFT JOIN cell ON cell.maker = mk.maker AND cell.year = yr
 _LEADER = "(SELECT maker FROM f GROUP BY maker ORDER BY sum(registrations) DESC, maker LIMIT 1)"
 
 
-def maker_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+def maker_portfolio(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The largest maker's volume and share per category."""
-    return SC.maker_portfolio(filtered(spark, tables_dir))
+    return SC.maker_portfolio(filtered(spark, tables_dir, selection))
 
 
 MAKER_PORTFOLIO_SQL = _W + f""",
@@ -49,9 +50,9 @@ SELECT {_LEADER} AS maker, vehicle_type, volume, volume / NULLIF(sum(volume) OVE
 """
 
 
-def maker_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def maker_trend(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The largest maker's volume per quarter."""
-    return SC.maker_trend(filtered(spark, tables_dir))
+    return SC.maker_trend(filtered(spark, tables_dir, selection))
 
 
 MAKER_TREND_SQL = _W + f"""
@@ -61,9 +62,9 @@ SELECT maker, year_quarter, sum(registrations) AS volume FROM f WHERE maker = {_
 _TOP3 = "(SELECT maker FROM f GROUP BY maker ORDER BY sum(registrations) DESC, maker LIMIT 3)"
 
 
-def compare_makers_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_makers_trend(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Quarterly volume of the three largest makers side by side."""
-    return C.compare_makers_trend(filtered(spark, tables_dir))
+    return C.compare_makers_trend(filtered(spark, tables_dir, selection))
 
 
 COMPARE_MAKERS_TREND_SQL = _W + f"""
@@ -71,9 +72,9 @@ SELECT maker, year_quarter, sum(registrations) AS volume FROM f WHERE maker IN {
 """
 
 
-def compare_makers_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_makers_totals(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Total volume of the three largest makers."""
-    return C.compare_makers_totals(filtered(spark, tables_dir))
+    return C.compare_makers_totals(filtered(spark, tables_dir, selection))
 
 
 COMPARE_MAKERS_TOTALS_SQL = _W + f"""
@@ -81,9 +82,9 @@ SELECT maker, sum(registrations) AS volume FROM f WHERE maker IN {_TOP3} GROUP B
 """
 
 
-def compare_makers_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_makers_metrics(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Side-by-side metrics of the three largest makers."""
-    return C.compare_makers_metrics(filtered(spark, tables_dir))
+    return C.compare_makers_metrics(filtered(spark, tables_dir, selection))
 
 
 COMPARE_MAKERS_METRICS_SQL = _W + f"""
@@ -94,9 +95,9 @@ FROM f WHERE maker IN {_TOP3} GROUP BY maker
 """
 
 
-def compare_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_years(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The last two years side by side."""
-    return C.compare_years(filtered(spark, tables_dir))
+    return C.compare_years(filtered(spark, tables_dir, selection))
 
 
 _LAST2 = "(SELECT DISTINCT year FROM f ORDER BY year DESC LIMIT 2)"
@@ -107,9 +108,9 @@ FROM f WHERE year IN {_LAST2} GROUP BY year
 """
 
 
-def year_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def year_changes(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Change of volume between the last two years."""
-    return C.year_changes(filtered(spark, tables_dir))
+    return C.year_changes(filtered(spark, tables_dir, selection))
 
 
 YEAR_CHANGES_SQL = _W + f""",

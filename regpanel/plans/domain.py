@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regpanel.operators.filters import Selection
 from regpanel.operators.regions import region_category_volume as regions
 from regpanel.operators.seasonality import category_seasonality as seasonality
 from regpanel.plans.inputs import FILTERED_CTE, PANEL_CTE, WIDE, filtered, sql_trim
 from regpanel.sources.tables import read_table, spread_small_scan
 
 
-def category_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_seasonality(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Mean quarter share of each category's yearly volume over complete years of F."""
-    return seasonality(filtered(spark, tables_dir))
+    return seasonality(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_SEASONALITY_SQL = "WITH " + FILTERED_CTE + """,

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators import growth as G
+from regpanel.operators.filters import Selection
 from regpanel.plans.inputs import FILTERED_CTE, filtered
 
 _W = "WITH " + FILTERED_CTE
 
 
-def latest_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_yoy(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Growth of the latest year's volume over the calendar year before it."""
-    return G.latest_yoy(filtered(spark, tables_dir))
+    return G.latest_yoy(filtered(spark, tables_dir, selection))
 
 
 LATEST_YOY_SQL = _W + """,
@@ -26,9 +27,9 @@ FROM y LEFT JOIN yearly cur ON cur.year = y.latest_year
 """
 
 
-def avg_qoq_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_qoq_growth(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Mean quarter-over-quarter growth over all growth rows and its direction."""
-    return G.avg_qoq_growth(filtered(spark, tables_dir))
+    return G.avg_qoq_growth(filtered(spark, tables_dir, selection))
 
 
 AVG_QOQ_GROWTH_SQL = _W + """
@@ -39,9 +40,9 @@ FROM f
 """
 
 
-def growth_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_momentum(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Share of positive growth observations with a momentum band."""
-    return G.growth_momentum(filtered(spark, tables_dir))
+    return G.growth_momentum(filtered(spark, tables_dir, selection))
 
 
 GROWTH_MOMENTUM_SQL = _W + """,
@@ -57,9 +58,9 @@ FROM m
 """
 
 
-def category_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_volatility(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Growth volatility per category with a stability colour, most stable first."""
-    return G.category_volatility(filtered(spark, tables_dir))
+    return G.category_volatility(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_VOLATILITY_SQL = _W + """,
@@ -72,9 +73,9 @@ FROM s
 """
 
 
-def category_growth_vs_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_growth_vs_volatility(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Mean and volatility of growth per category, rounded to two decimals."""
-    return G.category_growth_vs_volatility(filtered(spark, tables_dir))
+    return G.category_growth_vs_volatility(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_GROWTH_VS_VOLATILITY_SQL = _W + """
@@ -85,9 +86,9 @@ FROM f WHERE qoq_growth_pct IS NOT NULL GROUP BY vehicle_type
 """
 
 
-def yoy_growth_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_growth_by_category(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Yearly volume per category with growth over the category's previous year present."""
-    return G.yoy_growth_by_category(filtered(spark, tables_dir))
+    return G.yoy_growth_by_category(filtered(spark, tables_dir, selection))
 
 
 YOY_GROWTH_BY_CATEGORY_SQL = _W + """,
@@ -99,9 +100,9 @@ FROM l
 """
 
 
-def grouped_qoq_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grouped_qoq_growth(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Quarterly volume per category with growth over its previous quarter present."""
-    return G.grouped_qoq_growth(filtered(spark, tables_dir))
+    return G.grouped_qoq_growth(filtered(spark, tables_dir, selection))
 
 
 GROUPED_QOQ_GROWTH_SQL = _W + """,
@@ -113,9 +114,9 @@ FROM l
 """
 
 
-def growth_series_qoq(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_series_qoq(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Every quarter-over-quarter growth observation, for the growth chart."""
-    return G.growth_series_qoq(filtered(spark, tables_dir))
+    return G.growth_series_qoq(filtered(spark, tables_dir, selection))
 
 
 GROWTH_SERIES_QOQ_SQL = _W + """
@@ -123,9 +124,9 @@ SELECT maker, vehicle_type, year_quarter, qoq_growth_pct FROM f WHERE qoq_growth
 """
 
 
-def growth_series_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_series_yoy(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Category year-over-year growth where defined, for the growth chart."""
-    return G.growth_series_yoy(filtered(spark, tables_dir))
+    return G.growth_series_yoy(filtered(spark, tables_dir, selection))
 
 
 GROWTH_SERIES_YOY_SQL = _W + """,
@@ -136,9 +137,9 @@ SELECT * FROM g WHERE yoy_growth_pct IS NOT NULL
 """
 
 
-def growth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_histogram(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Growth distribution per category on thirty shared equal-width bins."""
-    return G.growth_histogram(filtered(spark, tables_dir), bins=30)
+    return G.growth_histogram(filtered(spark, tables_dir, selection), bins=30)
 
 
 GROWTH_HISTOGRAM_SQL = _W + """,

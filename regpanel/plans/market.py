@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from regpanel.operators import market as M
 from regpanel.operators import profile as P
 from regpanel.operators import reports as R
+from regpanel.operators.filters import Selection
 from regpanel.plans.inputs import FILTERED_CTE, PANEL_CTE, filtered, panel
 
 _W = "WITH " + FILTERED_CTE
 
 
-def category_trend_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_trend_quarterly(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Volume per quarter label and category."""
-    return M.category_trend_quarterly(filtered(spark, tables_dir))
+    return M.category_trend_quarterly(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_TREND_QUARTERLY_SQL = _W + """
@@ -22,9 +23,9 @@ SELECT year_quarter, vehicle_type, sum(registrations) AS volume FROM f GROUP BY
 """
 
 
-def category_trend_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_trend_yearly(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Volume per year and category."""
-    return M.category_trend_yearly(filtered(spark, tables_dir))
+    return M.category_trend_yearly(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_TREND_YEARLY_SQL = _W + """
@@ -32,9 +33,9 @@ SELECT year, vehicle_type, sum(registrations) AS volume FROM f GROUP BY ALL
 """
 
 
-def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Volume and share (one decimal) per category, largest first."""
-    return M.category_share(filtered(spark, tables_dir))
+    return M.category_share(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_SHARE_SQL = _W + """,
@@ -47,9 +48,9 @@ FROM c, t
 """
 
 
-def maker_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def maker_share(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Volume of each maker and its percentage of the total."""
-    return M.maker_share(filtered(spark, tables_dir))
+    return M.maker_share(filtered(spark, tables_dir, selection))
 
 
 MAKER_SHARE_SQL = _W + """,
@@ -59,9 +60,9 @@ SELECT maker, volume, volume / NULLIF(t.total, 0) * 100 AS share_pct FROM m, t
 """
 
 
-def market_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_hierarchy(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Category totals with market share, and maker totals with share of their category."""
-    return M.market_hierarchy(filtered(spark, tables_dir))
+    return M.market_hierarchy(filtered(spark, tables_dir, selection))
 
 
 MARKET_HIERARCHY_SQL = _W + """,
@@ -77,9 +78,9 @@ FROM m JOIN c USING (vehicle_type)
 """
 
 
-def top_n_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_n_concentration(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Share held by the five largest makers with a concentration band."""
-    return M.top_n_concentration(filtered(spark, tables_dir), n=5)
+    return M.top_n_concentration(filtered(spark, tables_dir, selection), n=5)
 
 
 _TOP5_CTE = """,
@@ -98,9 +99,9 @@ FROM conc
 """
 
 
-def hhi(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hhi(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Herfindahl-Hirschman index of maker shares with its band."""
-    return M.hhi(filtered(spark, tables_dir))
+    return M.hhi(filtered(spark, tables_dir, selection))
 
 
 _HHI_CTE = """,
@@ -120,9 +121,9 @@ FROM h1
 """
 
 
-def avg_segment_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_segment_size(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Mean over maker-category series of each series' mean registrations."""
-    return M.avg_segment_size(filtered(spark, tables_dir))
+    return M.avg_segment_size(filtered(spark, tables_dir, selection))
 
 
 _SEG_CTE = """,
@@ -131,9 +132,9 @@ seg AS (SELECT avg(m) AS avg_segment_size FROM (SELECT avg(registrations) AS m F
 AVG_SEGMENT_SIZE_SQL = _W + _SEG_CTE + " SELECT avg_segment_size FROM seg"
 
 
-def new_entrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_entrants(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Makers present in the two most recent years and in no earlier year."""
-    return M.new_entrants(filtered(spark, tables_dir))
+    return M.new_entrants(filtered(spark, tables_dir, selection))
 
 
 _ENTRANTS_CTE = """,
@@ -148,9 +149,9 @@ ent AS (
 NEW_ENTRANTS_SQL = _W + _ENTRANTS_CTE + " SELECT CAST(entrants AS BIGINT) AS entrants FROM ent"
 
 
-def latest_year_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_year_total(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The latest year present and its total volume."""
-    return M.latest_year_total(filtered(spark, tables_dir))
+    return M.latest_year_total(filtered(spark, tables_dir, selection))
 
 
 LATEST_YEAR_TOTAL_SQL = _W + """
@@ -159,9 +160,9 @@ FROM f WHERE year = (SELECT max(year) FROM f) GROUP BY year
 """
 
 
-def market_structure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_structure_report(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """One row combining HHI, top-five share, entrants, segment size and momentum."""
-    return R.market_structure_report(filtered(spark, tables_dir))
+    return R.market_structure_report(filtered(spark, tables_dir, selection))
 
 
 MARKET_STRUCTURE_REPORT_SQL = (
@@ -206,9 +207,9 @@ FROM p
 """
 
 
-def filtered_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_summary(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Headline counts and volume of F."""
-    return P.filtered_summary(filtered(spark, tables_dir))
+    return P.filtered_summary(filtered(spark, tables_dir, selection))
 
 
 FILTERED_SUMMARY_SQL = _W + """

@@ -117,9 +117,9 @@ FROM month_cells
 )
 
 
-def filtered_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_panel(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """F: the panel of the 15 largest makers (ranked on the whole panel) without negative rows."""
-    return filtered(spark, tables_dir)
+    return filtered(spark, tables_dir, selection)
 
 
 FILTERED_PANEL_SQL = "WITH " + FILTERED_CTE + " SELECT * FROM f"

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators import rankings as K
+from regpanel.operators.filters import Selection
 from regpanel.plans.inputs import FILTERED_CTE, filtered
 
 _W = "WITH " + FILTERED_CTE
 
 
-def top_makers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_makers(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The fifteen makers of largest volume, ranked."""
-    return K.top_makers(filtered(spark, tables_dir), n=15)
+    return K.top_makers(filtered(spark, tables_dir, selection), n=15)
 
 
 TOP_MAKERS_SQL = _W + """
@@ -21,9 +22,9 @@ FROM (SELECT maker, sum(registrations) AS volume FROM f GROUP BY maker ORDER BY
 """
 
 
-def leading_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leading_category(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The category of largest volume with its volume and share."""
-    return K.leading_category(filtered(spark, tables_dir))
+    return K.leading_category(filtered(spark, tables_dir, selection))
 
 
 LEADING_CATEGORY_SQL = _W + """
@@ -32,9 +33,9 @@ FROM (SELECT vehicle_type, sum(registrations) AS volume FROM f GROUP BY ALL ORDE
 """
 
 
-def leading_maker(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leading_maker(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The maker of largest volume with its volume and share."""
-    return K.leading_maker(filtered(spark, tables_dir))
+    return K.leading_maker(filtered(spark, tables_dir, selection))
 
 
 LEADING_MAKER_SQL = _W + """
@@ -43,9 +44,9 @@ FROM (SELECT maker, sum(registrations) AS volume FROM f GROUP BY ALL ORDER BY vo
 """
 
 
-def fastest_growing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fastest_growing_category(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The category with the highest mean quarter-over-quarter growth."""
-    return K.fastest_growing_category(filtered(spark, tables_dir))
+    return K.fastest_growing_category(filtered(spark, tables_dir, selection))
 
 
 FASTEST_GROWING_CATEGORY_SQL = _W + """
@@ -55,9 +56,9 @@ ORDER BY avg_growth DESC, vehicle_type LIMIT 1
 """
 
 
-def peak_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_quarter(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The quarter with the highest total volume."""
-    return K.peak_quarter(filtered(spark, tables_dir))
+    return K.peak_quarter(filtered(spark, tables_dir, selection))
 
 
 PEAK_QUARTER_SQL = _W + """
@@ -65,9 +66,9 @@ SELECT year_quarter, sum(registrations) AS volume FROM f GROUP BY ALL ORDER BY v
 """
 
 
-def peak_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_year(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The year with the highest total volume."""
-    return K.peak_year(filtered(spark, tables_dir))
+    return K.peak_year(filtered(spark, tables_dir, selection))
 
 
 PEAK_YEAR_SQL = _W + """
@@ -75,9 +76,9 @@ SELECT year, sum(registrations) AS volume FROM f GROUP BY ALL ORDER BY volume DE
 """
 
 
-def top_growth_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_growth_rows(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The five highest single growth observations."""
-    return K.top_growth_rows(filtered(spark, tables_dir), n=5)
+    return K.top_growth_rows(filtered(spark, tables_dir, selection), n=5)
 
 
 TOP_GROWTH_ROWS_SQL = _W + """
@@ -88,9 +89,9 @@ FROM (SELECT * FROM f WHERE qoq_growth_pct IS NOT NULL
 """
 
 
-def consistent_growers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consistent_growers(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The five makers with the best growth relative to its volatility."""
-    return K.consistent_growers(filtered(spark, tables_dir), n=5)
+    return K.consistent_growers(filtered(spark, tables_dir, selection), n=5)
 
 
 CONSISTENT_GROWERS_SQL = _W + """,
@@ -103,9 +104,9 @@ FROM (SELECT * FROM sc ORDER BY score DESC NULLS LAST, maker LIMIT 5)
 """
 
 
-def growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_leaders(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The ten makers of highest mean growth among those with two or more growth rows."""
-    return K.growth_leaders(filtered(spark, tables_dir), n=10, min_obs=2)
+    return K.growth_leaders(filtered(spark, tables_dir, selection), n=10, min_obs=2)
 
 
 GROWTH_LEADERS_SQL = _W + """
@@ -116,9 +117,9 @@ FROM (SELECT maker, avg(qoq_growth_pct) AS avg_growth, count(qoq_growth_pct) AS
 """
 
 
-def top_makers_with_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_makers_with_growth(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The fifteen largest makers that have at least one growth observation."""
-    return K.top_makers_with_growth(filtered(spark, tables_dir), n=15)
+    return K.top_makers_with_growth(filtered(spark, tables_dir, selection), n=15)
 
 
 TOP_MAKERS_WITH_GROWTH_SQL = _W + """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators import reports as R
+from regpanel.operators.filters import Selection
 from regpanel.operators.filters import apply_selection
 from regpanel.plans.inputs import FILTERED_CTE, QUARTERLY, WIDE, filtered
 from regpanel.plans.panel import CLEAN_QUARTERLY_PANEL_SQL
@@ -59,9 +60,9 @@ LEFT JOIN km ON {on('km', 'k')}
 """
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The dashboard's headline row over F."""
-    return R.kpi_summary(filtered(spark, tables_dir))
+    return R.kpi_summary(filtered(spark, tables_dir, selection))
 
 
 KPI_SUMMARY_SQL = _W + "," + kpi_select_sql("f", [])
@@ -83,9 +84,9 @@ lf AS (SELECT * FROM l WHERE maker IN (SELECT maker FROM ltop) AND registrations
 )
 
 
-def market_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_insights(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Up to five templated market facts over F."""
-    return R.market_insights(filtered(spark, tables_dir))
+    return R.market_insights(filtered(spark, tables_dir, selection))
 
 
 MARKET_INSIGHTS_SQL = _W + """,
@@ -107,9 +108,9 @@ FROM facts
 """
 
 
-def category_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_dashboard(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """One row per category: volume, share, latest-year growth, mean growth, volatility, colour."""
-    return R.category_dashboard(filtered(spark, tables_dir))
+    return R.category_dashboard(filtered(spark, tables_dir, selection))
 
 
 CATEGORY_DASHBOARD_SQL = _W + """,
