@@ -88,3 +88,11 @@ def test_incremental_merge_over_runs(spark, tmp_path):
     again = merge_new_exports(everything, store)
     assert _rows(again, S.PANEL_COLUMNS) == _rows(wide_to_quarterly(everything), S.PANEL_COLUMNS)
     assert len(VersionedTable(spark, store, ("panel", "files")).committed()) == 3
+
+
+def test_stream_without_month_columns_is_an_error(spark, tmp_path):
+    import pytest
+
+    schema = spark.createDataFrame([], "maker string, vehicle_type string, year string").schema
+    with pytest.raises(ValueError, match="month"):
+        start_panel_stream(spark, str(tmp_path / "in"), schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
