@@ -47,6 +47,12 @@ def month_columns(df: DataFrame) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+def require_month_columns(columns: list[str]) -> None:
+    """Raises ``ValueError`` unless some column is a month jan..dec (any case, padding ignored)."""
+    if not any(c.strip().lower() in S.MONTHS for c in columns):
+        raise ValueError("the wide table has no month column; expected some of " + ", ".join(S.MONTHS))
+
+
 def _ref(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -59,9 +65,8 @@ def clean_wide_lines(wide: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataF
     maker or category, or whose year is not an integral number, are dropped.
     """
     wide = trim_headers(wide)
+    require_month_columns(wide.columns)
     months = month_columns(wide)
-    if not months:
-        raise ValueError("the wide table has no month column; expected some of " + ", ".join(S.MONTHS))
     maker = find_column(wide, "maker")
     vtype = find_column(wide, "vehicle_type")
     year = find_column(wide, "year")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from regpanel import schema as S
-from regpanel.operators.ingest import line_quarters, period_label, rebuild_series
+from regpanel.operators.ingest import line_quarters, period_label, rebuild_series, require_month_columns
 from regpanel.streaming.versioned import VersionedTable
 
 SERIES = list(S.SERIES_KEYS)
@@ -26,6 +26,7 @@ KEYS = list(S.PANEL_KEYS)
 def _file_stream(
     spark: SparkSession, source: str, schema: StructType, fmt: str, max_files_per_trigger: int
 ) -> DataFrame:
+    require_month_columns(schema.fieldNames())
     reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
