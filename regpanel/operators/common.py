@@ -29,7 +29,9 @@ def grouped(df: DataFrame, by: Sequence[str]) -> GroupedData:
     return df.groupBy(*by)
 
 
-def first_in_group(df: DataFrame, by: Sequence[str], value_cols: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def first_in_group(
+    df: DataFrame, by: Sequence[str], value_cols: Sequence[str], order: Sequence[Column], name: str
+) -> DataFrame:
     """Per group of ``by``, the struct of ``value_cols`` of the row that sorts first by ``order``.
 
     Implemented as ``min(struct(order..., values...))``: a partial aggregate with no

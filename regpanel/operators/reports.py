@@ -11,7 +11,14 @@ from regpanel import schema as S
 from regpanel.functions import growth_direction, volatility_colour
 from regpanel.operators.common import first_in_group, grouped, total_volume, with_position
 from regpanel.operators.growth import growth_stats, growth_momentum, latest_yoy, yoy_growth_by_category
-from regpanel.operators.market import avg_segment_size, category_volumes, hhi, latest_year_total, new_entrants, top_n_concentration
+from regpanel.operators.market import (
+    avg_segment_size,
+    category_volumes,
+    hhi,
+    latest_year_total,
+    new_entrants,
+    top_n_concentration,
+)
 from regpanel.operators.rankings import fastest_growing_category, leading_category, leading_maker
 from regpanel.functions import safe_pct
 
@@ -133,7 +140,13 @@ def market_insights(df: DataFrame) -> DataFrame:
         fact(fastest_growing_category(df), 1, "fastest_growing_category", F.col(S.VEHICLE_TYPE), F.col("avg_growth")),
         fact(leading_category(df), 2, "leading_category", F.col(S.VEHICLE_TYPE), F.col("share_pct")),
         fact(leading_maker(df), 3, "leading_maker", F.col(S.MAKER), F.col("volume")),
-        fact(coverage, 4, "coverage", F.concat_ws(" to ", F.col("_first").cast("string"), F.col("_last").cast("string")), F.col("_makers")),
+        fact(
+            coverage,
+            4,
+            "coverage",
+            F.concat_ws(" to ", F.col("_first").cast("string"), F.col("_last").cast("string")),
+            F.col("_makers"),
+        ),
         fact(latest_year_total(df), 5, "latest_year", F.col("latest_year"), F.col("volume")),
     ]
     allfacts = facts[0]

@@ -8,7 +8,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MODULES = ("panel", "growth", "market", "rankings", "compare", "reports", "views", "exports", "profiles", "incremental", "domain")
+_MODULES = (
+    "panel",
+    "growth",
+    "market",
+    "rankings",
+    "compare",
+    "reports",
+    "views",
+    "exports",
+    "profiles",
+    "incremental",
+    "domain",
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -46,4 +46,6 @@ def view_kpi_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.view_kpi_summaries(panel(spark, tables_dir), read_table(spark, tables_dir, VIEWS))
 
 
-VIEW_KPI_SUMMARIES_SQL = "WITH " + _SELECTED_CTE + "," + kpi_select_sql("sel", ["view_id"], keys_from=f"(SELECT view_id FROM {VIEWS})")
+VIEW_KPI_SUMMARIES_SQL = (
+    "WITH " + _SELECTED_CTE + "," + kpi_select_sql("sel", ["view_id"], keys_from=f"(SELECT view_id FROM {VIEWS})")
+)

@@ -170,7 +170,9 @@ def manifest(df: DataFrame, panel: DataFrame, selection: Selection, as_of: datet
     )
 
 
-def export_json_with_manifest(df: DataFrame, panel: DataFrame, path: str, selection: Selection, as_of: datetime) -> DataFrame:
+def export_json_with_manifest(
+    df: DataFrame, panel: DataFrame, path: str, selection: Selection, as_of: datetime
+) -> DataFrame:
     """JSON Lines export plus a one-object manifest file; returns the manifest read back."""
     export_json(df, path)
     side = f"{path.rstrip('/')}/{MANIFEST_FOLDER}"
