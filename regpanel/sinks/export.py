@@ -31,9 +31,17 @@ MANIFEST_FOLDER = "_manifest"
 EXPORT_TITLE = "# Vehicle Registration Analytics Export"
 
 
+def export_order(df: DataFrame) -> DataFrame:
+    """Panel rows sorted by quarter label, category and maker (code point order).
+
+    A range-partitioned sort: partition i holds keys below partition i + 1, so files
+    written from it continue the order in file-name order.
+    """
+    return df.orderBy(S.YEAR_QUARTER, S.VEHICLE_TYPE, S.MAKER)
+
+
 def _export_frame(df: DataFrame) -> DataFrame:
-    ordered = df.orderBy(S.YEAR_QUARTER, S.VEHICLE_TYPE, S.MAKER)
-    return ordered.select(*[F.col(c).alias(S.EXPORT_NAMES[c]) for c in EXPORT_COLUMNS])
+    return export_order(df).select(*[F.col(c).alias(S.EXPORT_NAMES[c]) for c in EXPORT_COLUMNS])
 
 
 def _as_panel(df: DataFrame) -> DataFrame:
