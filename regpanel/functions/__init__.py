@@ -9,7 +9,6 @@ from regpanel.functions.bands import (
 )
 from regpanel.functions.numbers import (
     DECIMAL_PATTERN,
-    INTEGRAL_PATTERN,
     lenient_double,
     lenient_integral,
     month_count,
@@ -21,7 +20,6 @@ from regpanel.functions.dates import lenient_timestamp_ntz
 
 __all__ = [
     "DECIMAL_PATTERN",
-    "INTEGRAL_PATTERN",
     "WHITE_SPACE",
     "concentration_band",
     "growth_direction",

@@ -33,17 +33,16 @@ def lenient_double(col: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-# Integral decimal text: optional sign and digits, optionally followed by a point and zeros.
-INTEGRAL_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
-
-
 def lenient_integral(col: Column | str) -> Column:
-    """An integral number written as text, as an int (``'2023.0'`` gives 2023), else null.
+    """An integral plain decimal number as an int (``'2023.0'`` and ``'2.023e3'`` give
+    2023), else null.
 
-    One extraction and one cast: this runs on every exported line, and a compact
-    expression keeps the generated code small enough for the JIT.
+    The decimal cast accepts exactly plain decimal notation (sign, digits, fraction,
+    exponent) and rejects ``inf``, ``nan`` and type suffixes. Referencing the text once
+    keeps the generated code small enough for the JIT on this per-line hot path.
     """
-    return F.regexp_extract(_col(col).cast("string"), INTEGRAL_PATTERN, 1).try_cast("int")
+    d = _col(col).cast("string").try_cast("decimal(38,9)")
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def month_count(col: Column | str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regpanel.functions import DECIMAL_PATTERN, INTEGRAL_PATTERN, WHITE_SPACE
+from regpanel.functions import DECIMAL_PATTERN, WHITE_SPACE
 from regpanel.operators.filters import Selection, apply_selection
 from regpanel.sources.panel_store import stored_panel
 from regpanel.sources.tables import table_path
@@ -44,8 +44,9 @@ def sql_number(expr: str) -> str:
 
 
 def sql_integral(expr: str) -> str:
-    """DuckDB: integral decimal text ('2023', '2023.0') as INTEGER, else NULL."""
-    return f"TRY_CAST(regexp_extract({expr}, '{INTEGRAL_PATTERN}', 1) AS INTEGER)"
+    """DuckDB: an integral plain decimal number ('2023', '2023.0', '2.023e3') as INTEGER, else NULL."""
+    d = f"TRY_CAST({expr} AS DECIMAL(38,9))"
+    return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END"
 
 
 def _sql_cell(col: str) -> str:

@@ -23,7 +23,7 @@ from regpanel.storage import checkpoint_root
 from regpanel.streaming.versioned import VersionedTable
 
 # Part of the fingerprint: a new value invalidates panels built by earlier definitions.
-PANEL_DEFINITION = "quarterly-panel-1"
+PANEL_DEFINITION = "quarterly-panel-2"
 # Session setting naming the folder of stored panels (default: under the checkpoint directory).
 STORE_SETTING = "regpanel.panel.store"
 
@@ -76,7 +76,7 @@ def stored_panel(spark: SparkSession, wide_path: str, fmt: str = "parquet", stor
 
 
 # Part of the fingerprint of stored loaded panels.
-LOADED_DEFINITION = "loaded-panel-1"
+LOADED_DEFINITION = "loaded-panel-2"
 
 
 def stored_loaded_panel(spark: SparkSession, quarterly_path: str, wide_path: str, fmt: str = "parquet") -> DataFrame:

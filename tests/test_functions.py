@@ -40,8 +40,9 @@ def test_lenient_double_rejects_special_values(spark):
 
 
 def test_lenient_integral_years(spark):
-    got = _eval(spark, ["2023", "2023.0", "2023.", "+2023", "2023.5", "2023.50", "unknown", "", None, "99999999999"], lenient_integral)
-    assert got == [2023, 2023, 2023, 2023, None, None, None, None, None, None]
+    values = ["2023", "2023.0", "2023.", "+2023", "2.023e3", "2023.5", "2023.50", "unknown", "", None, "99999999999", "1d", "inf"]
+    got = _eval(spark, values, lenient_integral)
+    assert got == [2023, 2023, 2023, 2023, 2023, None, None, None, None, None, None, None, None]
 
 
 def test_trim_unicode_strips_tabs_and_no_break_spaces(spark):

@@ -23,7 +23,7 @@ cells = st.one_of(
 )
 makers = st.sampled_from(["ALPHA", " ALPHA", "BETA\t", "Beta", "GAMMA", "", None])
 types = st.sampled_from(["2W", "4W", " 2W", "LMV", None])
-years = st.sampled_from(["2021", "2022", "2022.0", " 2023 ", "unknown", "", None])
+years = st.sampled_from(["2021", "2022", "2022.0", " 2023 ", "2.021e3", "2021.5", "unknown", "", None])
 lines = st.lists(st.tuples(makers, types, years, st.lists(cells, min_size=12, max_size=12)), min_size=1, max_size=25)
 
 WS = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
@@ -39,8 +39,11 @@ def _cell(v):
 def _year(v):
     if v is None:
         return None
-    m = re.match(r"^([+-]?[0-9]+)(\.0*)?$", v.strip(WS))
-    return int(m.group(1)) if m else None
+    t = v.strip(WS)
+    if not PLAIN.match(t):
+        return None
+    x = float(t)
+    return int(x) if x == int(x) and abs(x) < 2**31 else None
 
 
 def direct_panel(rows):
