@@ -56,6 +56,8 @@ def _chosen_years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
     years = [int(y) for y in years]
     if len(years) < 2:
         raise ValueError("compare at least two years")
+    if len(set(years)) != len(years):
+        raise ValueError("each year can be chosen once")
     spark = df.sparkSession
     chosen = F.array(*[F.struct(F.lit(y).alias(S.YEAR), F.lit(i).alias("_order")) for i, y in enumerate(years)])
     return spark.range(1).select(F.inline(chosen))

@@ -113,6 +113,8 @@ def test_compare_needs_two(panel):
         C.compare_makers_totals(panel, ["ALPHA"])
     with pytest.raises(ValueError):
         C.compare_years(panel, [2023])
+    with pytest.raises(ValueError):
+        C.year_changes(panel, [2022, 2023, 2022])
 
 
 def test_peaks_and_top_growth_rows(panel):
