@@ -1,4 +1,4 @@
-"""Maker drill-down and comparison jobs over the default-filtered panel F."""
+"""Maker drill-down and comparison jobs over the filtered panel F (default selection unless one is given)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Growth jobs over the default-filtered panel F."""
+"""Growth jobs over the filtered panel F (default selection unless one is given)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Market-structure jobs over the default-filtered panel F."""
+"""Market-structure jobs over the filtered panel F (default selection unless one is given)."""
 
 from __future__ import annotations
 

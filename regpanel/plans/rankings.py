@@ -1,4 +1,4 @@
-"""Ranking and leader jobs over the default-filtered panel F."""
+"""Ranking and leader jobs over the filtered panel F (default selection unless one is given)."""
 
 from __future__ import annotations
 
