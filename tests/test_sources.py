@@ -63,3 +63,13 @@ def test_stored_loaded_panel_follows_its_inputs(spark, small_dir, tmp_path):
     preferred = stored_loaded_panel(spark, quarterly, wide)
     assert preferred.where("line_no IS NULL").count() == 0
     assert preferred.count() == clean_quarterly(spark.read.parquet(quarterly)).count()
+
+
+def test_spread_small_scan_only_widens_narrow_scans(spark):
+    from regpanel.sources.tables import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_small_scan(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_small_scan(wide) is wide
