@@ -64,12 +64,14 @@ def format_conversations(events: DataFrame) -> DataFrame:
     trained. Roles are URL-encoded, which leaves the usual ones as they are.
     """
     head = F.concat(F.lit("### "), F.url_encode("role"), F.lit(": "))
-    turns = final_messages(events).select("conv_id", "message", "role", head.alias("head"), escape(F.col("text")).alias("body"))
+    body = escape(F.col("text"))
+    turns = final_messages(events).select("conv_id", "message", "role", head.alias("head"), body.alias("body"))
     length = F.length("head") + F.length("body") + len(TURN_END)
     before = Window.partitionBy("conv_id").orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
     start = (F.coalesce(F.sum(length).over(before), F.lit(0)) + F.length("head")).alias("start")
-    turns = turns.select("conv_id", start, "role", F.concat("head", "body", F.lit(TURN_END)).alias("turn"), F.length("body").alias("size"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("start", "role", "turn", "size"))).alias("turns"))
+    turn = F.concat("head", "body", F.lit(TURN_END)).alias("turn")
+    turns = turns.select("conv_id", F.struct(start, "role", turn, F.length("body").alias("size")).alias("turn"))
+    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     spans = "transform(filter(turns, t -> t.role = 'assistant'), t -> struct(t.start AS start, t.start + t.size AS end))"
     return ordered.select(
         "conv_id",
@@ -85,11 +87,18 @@ def read_back(formatted: DataFrame) -> DataFrame:
     of ``role`` and ``text``), ``loss_text`` (the unescaped texts under the loss spans, joined)
     and ``formatted``.
     """
-    parts = F.slice(F.split("formatted", TURN_END), F.lit(1), F.size(F.split("formatted", TURN_END)) - 1)
-    role = lambda turn: F.substring_index(turn, ": ", 1)
-    text = lambda turn: F.substr(turn, F.length(role(turn)) + 3)
-    turn = lambda part: F.struct(F.url_decode(F.substr(role(part), F.lit(5))).alias("role"), unescape(text(part)).alias("text"))
-    trained = lambda span: unescape(F.substr("formatted", (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")))
+    parts = F.split("formatted", TURN_END)
+    parts = F.slice(parts, F.lit(1), F.size(parts) - 1)
+
+    def turn(part: Column) -> Column:
+        head = F.substring_index(part, ": ", 1)
+        role, text = F.url_decode(F.substr(head, F.lit(5))), unescape(F.substr(part, F.length(head) + 3))
+        return F.struct(role.alias("role"), text.alias("text"))
+
+    def trained(span: Column) -> Column:
+        start, length = span["start"] + 1, span["end"] - span["start"]
+        return unescape(F.substr("formatted", start.cast("int"), length.cast("int")))
+
     return formatted.select(
         "conv_id",
         F.transform(parts, turn).alias("turns"),

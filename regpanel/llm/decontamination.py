@@ -105,7 +105,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     own items only, so a large benchmark adds passes over the documents, not memory.
     """
     context = documents.sparkSession.sparkContext
-    items = benchmark.select(F.col("item_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"))
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = characters // PASS_CHARACTERS + 1
     schema = "doc_id long, text string, n_words long, spans array<struct<start: long, end: long>>, item_ids array<long>"

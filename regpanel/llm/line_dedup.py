@@ -103,7 +103,9 @@ def drop_repeated_lines(
 
     texts = documents.select(key.alias("doc_id"), F.col("text").cast("string"))
     held = materialize(map_rows(texts, hashed, "doc_id long, hashes binary"), "line-hashes")
-    each = f"explode(transform(sequence(0, length(hashes) div {HASH_BYTES} - 1), i -> substring(hashes, {HASH_BYTES} * i + 1, {HASH_BYTES})))"
+    each = (
+        f"explode(transform(sequence(1, length(hashes), {HASH_BYTES}), i -> substring(hashes, i, {HASH_BYTES})))"
+    )
     lines = held.select("doc_id", F.expr(each).alias("hash")).groupBy("hash")
     counts = lines.agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
     repeated = materialize(counts.filter("documents > 1"), "line-index")
@@ -169,7 +171,12 @@ def drop_repeated_lines(
                 texts.append(b"\n".join(kept))
                 n_lines.append(len(lines))
                 n_dropped.append(len(lines) - len(kept))
-            new = {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(n_lines), "n_dropped": pa.array(n_dropped)}
-            yield pa.RecordBatch.from_arrays([new.get(f.name, None) if f.name in new else batch.column(f.name) for f in schema], schema=schema)
+            new = {
+                "text": pa.array(texts, pa.binary()).cast(pa.string()),
+                "n_lines": pa.array(n_lines, pa.int64()),
+                "n_dropped": pa.array(n_dropped, pa.int64()),
+            }
+            columns = [new[name] if name in new else batch.column(name) for name in schema.names]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return joined.mapInArrow(keep, kept_schema)

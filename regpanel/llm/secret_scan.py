@@ -15,7 +15,9 @@ from regpanel.llm.arrow import map_rows
 from regpanel.storage import materialize
 
 #: An assignment of a credential; its value must have 12 characters or more.
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 HEX_STRING = re.compile("[0-9a-f]{16,}")
 #: Strings worth a randomness test: runs of characters that encodings use.
@@ -181,8 +183,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for match in CANDIDATE.finditer(text):
                 string = match[0].rstrip("=")
                 encoding, pairs, fit = randomness(string)
-                candidates.append(
-                    {"start": match.start(), "end": match.end(), "encoding": encoding, "length": len(string), "pairs": pairs, "fit": fit}
-                )
+                place = {"start": match.start(), "end": match.end(), "length": len(string)}
+                candidates.append(place | {"encoding": encoding, "pairs": pairs, "fit": fit})
             yield doc_id, known, candidates, counts
             counts = None

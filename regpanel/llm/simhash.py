@@ -70,7 +70,8 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
         F.struct(F.lit(n).alias("pair"), (blocks[i] * 65_536 + blocks[j]).alias("key"))
         for n, (i, j) in enumerate(combinations(range(4), 2))
     ]
-    listed = prints.select("node", "fingerprint", F.explode(F.array(*keys)).alias("k")).select("node", "fingerprint", "k.*")
+    listed = prints.select("node", "fingerprint", F.explode(F.array(*keys)).alias("k"))
+    listed = listed.select("node", "fingerprint", "k.*")
     sizes = listed.groupBy("pair", "key").agg(F.count("*").alias("size")).filter("size > 1")
     shared = materialize(listed.join(sizes, ["pair", "key"]), "simhash-buckets")
 
@@ -83,7 +84,8 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
 
     crowd = shared.filter(F.col("size") > CROWDED).select("node", "fingerprint").distinct()
     near = "explode(concat(array(fingerprint), transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i))))"
-    groups = crowd.select("node", F.expr(near).alias("value")).groupBy("value").agg(F.collect_list("node").alias("nodes"))
+    groups = crowd.select("node", F.expr(near).alias("value")).groupBy("value")
+    groups = groups.agg(F.collect_list("node").alias("nodes"))
     stars = groups.filter("size(nodes) > 1").select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
     return pairs.union(stars.filter("a <> b")).distinct()
 
@@ -102,7 +104,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
         prints.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-nodes"
     )
     components = connected_components(close_fingerprints(nodes))
-    named = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    component = F.coalesce("component", "node").alias("component_id")
+    named = nodes.join(components, "node", "left").select("fingerprint", component)
     return prints.join(named, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

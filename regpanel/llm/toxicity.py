@@ -38,7 +38,9 @@ def features(text: str) -> np.ndarray:
 class LinearModel:
     """Logistic regression on the features that tell the classes apart best."""
 
-    def __init__(self, rows: list[np.ndarray], earlier: np.ndarray, target: np.ndarray, kept: int = 2_000, steps: int = 200):
+    def __init__(
+        self, rows: list[np.ndarray], earlier: np.ndarray, target: np.ndarray, kept: int = 2_000, steps: int = 200
+    ):
         flat = np.concatenate([np.array([], "<i4"), *rows])
         owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
         size, positives = BUCKETS * LEVELS, target.sum()
@@ -58,11 +60,14 @@ class LinearModel:
         at, owner = column[flat[inside]], owner[inside]
         # gradient steps scaled per weight by the gradients seen so far
         n = len(self.kept)
-        weights, squares = np.concatenate([self.weights, self.earlier, [self.bias]]), np.full(n + len(self.earlier) + 1, 1e-6)
+        weights = np.concatenate([self.weights, self.earlier, [self.bias]])
+        squares = np.full(len(weights), 1e-6)
         for _ in range(steps):
-            score = np.bincount(owner, weights=weights[at], minlength=len(rows)) + earlier @ weights[n:-1] + weights[-1]
+            score = np.bincount(owner, weights=weights[at], minlength=len(rows))
+            score += earlier @ weights[n:-1] + weights[-1]
             error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) / len(rows)
-            slope = np.concatenate([np.bincount(at, weights=error[owner], minlength=n), earlier.T @ error, [error.sum()]])
+            by_feature = np.bincount(at, weights=error[owner], minlength=n)
+            slope = np.concatenate([by_feature, earlier.T @ error, [error.sum()]])
             slope[:-1] += 1e-5 * weights[:-1]
             squares += slope**2
             weights = weights - 0.3 * slope / np.sqrt(squares)
@@ -117,7 +122,8 @@ def classify_toxicity(
     known = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna().dropDuplicates(["doc_id"])
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     names = [f"c{i}" for i in range(len(categories))]
-    labelled = texts.join(F.broadcast(sample.toDF("doc_id", *names)), "doc_id").select("text", F.array(*names).alias("targets"))
+    labelled = texts.join(F.broadcast(sample.toDF("doc_id", *names)), "doc_id")
+    labelled = labelled.select("text", F.array(*names).alias("targets"))
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:

@@ -110,10 +110,11 @@ def nearest_vectors(
         for batch in batches:
             yield (float((_matrix(batch.column(0).to_pylist(), width) ** 2).sum(axis=1).max(initial=0)),)
 
-    longest, rows = map_rows(data.select("vector"), lengths, "square double").agg(F.max("square")).first()[0], data.count()
+    rows = data.count()
+    longest = map_rows(data.select("vector"), lengths, "square double").agg(F.max("square")).first()[0]
     sample = data.orderBy(F.xxhash64("vector"), "vec_id").limit(pivots).select("vector").distinct().collect()
     if not sample:
-        return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score")).limit(0)
+        return asked.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score").limit(0)
     space = context.broadcast(Pivots([bytes(row.vector) for row in sample], width, longest))
     cells = len(sample)
 
@@ -166,8 +167,9 @@ def nearest_vectors(
 
     grouped_schema = "group int, vec_id long, vector binary, low array<double>, high array<double>"
     members = materialize(map_rows(asked, grouped, grouped_schema), "vector-query-groups")
-    ranges = members.select(F.col("group").alias("reached"), F.posexplode(F.arrays_zip("low", "high")).alias("cell", "r"))
-    ranges = ranges.groupBy("reached", "cell").agg(F.min("r.low").alias("low"), F.max("r.high").alias("high")).filter("low <= high")
+    by_cell = F.posexplode(F.arrays_zip("low", "high")).alias("cell", "r")
+    ranges = members.select(F.col("group").alias("reached"), by_cell).groupBy("reached", "cell")
+    ranges = ranges.agg(F.min("r.low").alias("low"), F.max("r.high").alias("high")).filter("low <= high")
     chunks = rows // CHUNK_ROWS + 1
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -180,8 +182,10 @@ def nearest_vectors(
     placed = map_rows(data, homes, "cell int, distance double, vec_id long, vector binary")
     within = F.col("distance").between(F.col("low"), F.col("high"))
     reached = placed.join(ranges, "cell").filter(within)
-    reached = reached.select(F.col("reached").alias("group"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).alias("chunk"), "vec_id", "vector")
-    spread = members.select("group", F.explode(F.expr(f"sequence(0L, {chunks - 1}L)")).alias("chunk"), "vec_id", "vector")
+    chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).alias("chunk")
+    reached = reached.select(F.col("reached").alias("group"), chunk, "vec_id", "vector")
+    every_chunk = F.expr(f"explode(sequence(0L, {chunks - 1}L))").alias("chunk")
+    spread = members.select("group", every_chunk, "vec_id", "vector")
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = list(best_matches(queries, rows, width, k)) if queries.num_rows and rows.num_rows else []
@@ -189,7 +193,8 @@ def nearest_vectors(
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 
     keys = ["group", "chunk"]
-    matches = spread.groupBy(*keys).cogroup(reached.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score long")
+    matches = spread.groupBy(*keys).cogroup(reached.groupBy(*keys))
+    matches = matches.applyInArrow(compare, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
