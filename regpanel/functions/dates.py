@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regpanel.functions.text import trim_unicode
 
 # ISO calendar date with an optional wall-clock time: YYYY-MM-DD[ HH:MM:SS].
-ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z"
 
 
 def lenient_timestamp_ntz(col: Column | str) -> Column:

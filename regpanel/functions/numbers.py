@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters deleted from a monthly count before parsing: comma, space and both quotes.
 COUNT_NOISE = ",' \""
@@ -38,10 +38,13 @@ def lenient_integral(col: Column | str) -> Column:
     2023), else null.
 
     The decimal cast accepts exactly plain decimal notation (sign, digits, fraction,
-    exponent) and rejects ``inf``, ``nan`` and type suffixes. Referencing the text once
-    keeps the generated code small enough for the JIT on this per-line hot path.
+    exponent) and rejects ``inf``, ``nan`` and type suffixes; digits of other scripts are
+    replaced first, as it would accept them. With 28 decimals no written fraction is rounded
+    away. Referencing the text once keeps the generated code small enough for the JIT on
+    this per-line hot path.
     """
-    d = _col(col).cast("string").try_cast("decimal(38,9)")
+    ascii_only = F.regexp_replace(_col(col).cast("string"), "[^ -~]", "?")
+    d = ascii_only.try_cast("decimal(38,28)")
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 

@@ -44,7 +44,7 @@ def market_hierarchy(df: DataFrame) -> DataFrame:
     within each category with their share of the category.
 
     The maker level joins the category totals on ``vehicle_type``; that side has one row
-    per category, so adaptive execution broadcasts it after measuring it.
+    per category, a small fixed set, and is broadcast.
     """
     total = total_volume(df)
     cats = category_volumes(df)
@@ -57,7 +57,7 @@ def market_hierarchy(df: DataFrame) -> DataFrame:
         safe_pct("volume", total).alias("pct_of_parent"),
     )
     parent = cats.select(S.VEHICLE_TYPE, F.col("volume").alias("_parent"))
-    maker_level = makers.join(parent, S.VEHICLE_TYPE).select(
+    maker_level = makers.join(F.broadcast(parent), S.VEHICLE_TYPE).select(
         F.lit("maker").alias("level"),
         S.VEHICLE_TYPE,
         S.MAKER,

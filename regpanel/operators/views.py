@@ -65,7 +65,7 @@ def view_selected_rows(panel: DataFrame, views: DataFrame) -> DataFrame:
         & (F.col(S.REGISTRATIONS) >= F.col("min_registrations"))
         & (lo.isNull() | hi.isNull() | g.between(lo, hi) | g.isNull())
     )
-    paired = panel.join(view_cats, S.VEHICLE_TYPE).join(attrs, VIEW_ID).where(keep)
+    paired = panel.join(F.broadcast(view_cats), S.VEHICLE_TYPE).join(F.broadcast(attrs), VIEW_ID).where(keep)
     named = paired.join(view_makers, [VIEW_ID, S.MAKER], "left").where((mode == "all") | F.col("_named"))
     return named.select(VIEW_ID, *[c for c in panel.columns])
 

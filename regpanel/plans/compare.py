@@ -8,7 +8,6 @@ from regpanel.operators import compare as C
 from regpanel.operators import scorecard as SC
 from regpanel.operators.filters import Selection
 from regpanel.plans.inputs import FILTERED_CTE, filtered
-from regpanel.plans.panel import MAKER_SCORECARD_SQL
 
 _W = "WITH " + FILTERED_CTE
 
@@ -18,9 +17,6 @@ def maker_scorecard(spark: SparkSession, tables_dir: str, selection: Selection |
     return SC.maker_scorecard(filtered(spark, tables_dir, selection))
 
 
-MAKER_SCORECARD_SQL = MAKER_SCORECARD_SQL
-
-
 def growth_heatmap(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Maker-by-year mean growth of the largest makers with growth, empty cells 0."""
     return SC.growth_heatmap(filtered(spark, tables_dir, selection), n=15)
@@ -39,9 +35,11 @@ FROM mk CROSS JOIN yr LEFT JOIN cell ON cell.maker = mk.maker AND cell.year = yr
 _LEADER = "(SELECT maker FROM f GROUP BY maker ORDER BY sum(registrations) DESC, maker LIMIT 1)"
 
 
-def maker_portfolio(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """The largest maker's volume and share per category."""
-    return SC.maker_portfolio(filtered(spark, tables_dir, selection))
+def maker_portfolio(
+    spark: SparkSession, tables_dir: str, selection: Selection | None = None, maker: str | None = None
+) -> DataFrame:
+    """One maker's volume and share per category; the largest maker's by default."""
+    return SC.maker_portfolio(filtered(spark, tables_dir, selection), maker)
 
 
 MAKER_PORTFOLIO_SQL = _W + f""",
@@ -50,9 +48,11 @@ SELECT {_LEADER} AS maker, vehicle_type, volume, volume / NULLIF(sum(volume) OVE
 """
 
 
-def maker_trend(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """The largest maker's volume per quarter."""
-    return SC.maker_trend(filtered(spark, tables_dir, selection))
+def maker_trend(
+    spark: SparkSession, tables_dir: str, selection: Selection | None = None, maker: str | None = None
+) -> DataFrame:
+    """One maker's volume per quarter; the largest maker's by default."""
+    return SC.maker_trend(filtered(spark, tables_dir, selection), maker)
 
 
 MAKER_TREND_SQL = _W + f"""
@@ -62,9 +62,11 @@ SELECT maker, year_quarter, sum(registrations) AS volume FROM f WHERE maker = {_
 _TOP3 = "(SELECT maker FROM f GROUP BY maker ORDER BY sum(registrations) DESC, maker LIMIT 3)"
 
 
-def compare_makers_trend(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """Quarterly volume of the three largest makers side by side."""
-    return C.compare_makers_trend(filtered(spark, tables_dir, selection))
+def compare_makers_trend(
+    spark: SparkSession, tables_dir: str, selection: Selection | None = None, makers: list[str] | None = None
+) -> DataFrame:
+    """Quarterly volume of the given makers (at least two) side by side; by default the three largest."""
+    return C.compare_makers_trend(filtered(spark, tables_dir, selection), makers)
 
 
 COMPARE_MAKERS_TREND_SQL = _W + f"""
@@ -72,9 +74,11 @@ SELECT maker, year_quarter, sum(registrations) AS volume FROM f WHERE maker IN {
 """
 
 
-def compare_makers_totals(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """Total volume of the three largest makers."""
-    return C.compare_makers_totals(filtered(spark, tables_dir, selection))
+def compare_makers_totals(
+    spark: SparkSession, tables_dir: str, selection: Selection | None = None, makers: list[str] | None = None
+) -> DataFrame:
+    """Total volume of the given makers (at least two); by default the three largest."""
+    return C.compare_makers_totals(filtered(spark, tables_dir, selection), makers)
 
 
 COMPARE_MAKERS_TOTALS_SQL = _W + f"""
@@ -82,9 +86,11 @@ SELECT maker, sum(registrations) AS volume FROM f WHERE maker IN {_TOP3} GROUP B
 """
 
 
-def compare_makers_metrics(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """Side-by-side metrics of the three largest makers."""
-    return C.compare_makers_metrics(filtered(spark, tables_dir, selection))
+def compare_makers_metrics(
+    spark: SparkSession, tables_dir: str, selection: Selection | None = None, makers: list[str] | None = None
+) -> DataFrame:
+    """Side-by-side metrics of the given makers (at least two); by default the three largest."""
+    return C.compare_makers_metrics(filtered(spark, tables_dir, selection), makers)
 
 
 COMPARE_MAKERS_METRICS_SQL = _W + f"""
@@ -95,9 +101,11 @@ FROM f WHERE maker IN {_TOP3} GROUP BY maker
 """
 
 
-def compare_years(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """The last two years side by side."""
-    return C.compare_years(filtered(spark, tables_dir, selection))
+def compare_years(
+    spark: SparkSession, tables_dir: str, selection: Selection | None = None, years: list[int] | None = None
+) -> DataFrame:
+    """The given years (at least two) side by side; by default the last two."""
+    return C.compare_years(filtered(spark, tables_dir, selection), years)
 
 
 _LAST2 = "(SELECT DISTINCT year FROM f ORDER BY year DESC LIMIT 2)"
@@ -108,9 +116,15 @@ FROM f WHERE year IN {_LAST2} GROUP BY year
 """
 
 
-def year_changes(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
-    """Change of volume between the last two years."""
-    return C.year_changes(filtered(spark, tables_dir, selection))
+def year_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    selection: Selection | None = None,
+    years: list[int] | None = None,
+    metric: str = "total",
+) -> DataFrame:
+    """Change of a metric (``total``, ``mean`` or ``makers``) between neighbours in ``years``; by default the last two."""
+    return C.year_changes(filtered(spark, tables_dir, selection), years, metric)
 
 
 YEAR_CHANGES_SQL = _W + f""",

@@ -1,14 +1,15 @@
-"""Further analyses of the registration data: seasonality and regional volume."""
+"""Further analyses of the registration data: seasonality, regional volume and monthly growth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators.filters import Selection
+from regpanel.operators.monthly import monthly_growth_profile as monthly_profile
 from regpanel.operators.regions import region_category_volume as regions
 from regpanel.operators.seasonality import category_seasonality as seasonality
-from regpanel.plans.inputs import FILTERED_CTE, PANEL_CTE, WIDE, filtered, sql_trim
-from regpanel.sources.tables import read_table, spread_small_scan
+from regpanel.plans.inputs import FILTERED_CTE, MONTHLY, PANEL_CTE, WIDE, filtered, sql_trim
+from regpanel.sources.tables import read_table
 
 
 def category_seasonality(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ FROM sh GROUP BY vehicle_type, quarter
 
 def region_category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed volume and line count per region and category of the wide export."""
-    return regions(spread_small_scan(read_table(spark, tables_dir, WIDE)))
+    return regions(read_table(spark, tables_dir, WIDE))
 
 
 REGION_CATEGORY_VOLUME_SQL = "WITH " + PANEL_CTE.replace(
@@ -42,3 +43,19 @@ SELECT CASE WHEN region <> '' THEN region END AS region, vehicle_type,
        sum(jan + feb + mar + apr + may + jun + jul + aug + sep + oct + nov + dec) AS volume, count(*) AS lines
 FROM wide_kept GROUP BY ALL
 """
+
+
+def monthly_growth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month growth statistics per category of the monthly metrics, most stable first."""
+    return monthly_profile(read_table(spark, tables_dir, MONTHLY))
+
+
+MONTHLY_GROWTH_PROFILE_SQL = f"""
+WITH g AS (SELECT {sql_trim('vehicle_type')} AS vehicle_type, mom_growth_pct AS x FROM {MONTHLY}
+           WHERE isfinite(mom_growth_pct) AND {sql_trim('vehicle_type')} <> ''),
+s AS (SELECT vehicle_type, count(*) AS growth_rows, avg(x) AS avg_growth, stddev_samp(x) AS volatility,
+             100.0 * count(*) FILTER (WHERE x > 0) / count(*) AS positive_pct FROM g GROUP BY vehicle_type)
+SELECT CAST(row_number() OVER (ORDER BY volatility NULLS LAST, vehicle_type) AS INTEGER) AS position, *,
+       CASE WHEN volatility < 10 THEN 'green' WHEN volatility < 25 THEN 'yellow' ELSE 'red' END AS band
+FROM s
+"""

@@ -1,4 +1,7 @@
-"""Export jobs: write F to a new folder and return what was written, read back."""
+"""Export jobs: write the panel under a selection to a new folder and return what was written, read back.
+
+F is the panel under the given selection, by default the 15 largest makers without negative rows.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +15,16 @@ from regpanel.plans.panel import FILTERED_PANEL_SQL
 from regpanel.sinks import export as X
 from regpanel.storage import fresh_location
 
-DEFAULT_SELECTION = Selection()
-
-
-def _inputs(spark: SparkSession, tables_dir: str):
+def _inputs(spark: SparkSession, tables_dir: str, selection: Selection):
     p = panel(spark, tables_dir)
-    return p, apply_selection(p, DEFAULT_SELECTION)
+    return p, apply_selection(p, selection)
 
 
-def export_panel_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def export_panel_csv(
+    spark: SparkSession, tables_dir: str, path: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Writes F as sorted CSV part files with a header and returns the files read back."""
-    _, f = _inputs(spark, tables_dir)
+    _, f = _inputs(spark, tables_dir, selection)
     path = path or fresh_location(spark, "export-csv")
     X.export_csv(f, path)
     return X.read_csv_export(spark, path)
@@ -31,9 +33,11 @@ def export_panel_csv(spark: SparkSession, tables_dir: str, path: str | None = No
 EXPORT_PANEL_CSV_SQL = FILTERED_PANEL_SQL
 
 
-def export_panel_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def export_panel_json(
+    spark: SparkSession, tables_dir: str, path: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Writes F as sorted JSON Lines with explicit nulls and returns the files read back."""
-    _, f = _inputs(spark, tables_dir)
+    _, f = _inputs(spark, tables_dir, selection)
     path = path or fresh_location(spark, "export-json")
     X.export_json(f, path)
     return X.read_json_export(spark, path)
@@ -43,24 +47,34 @@ EXPORT_PANEL_JSON_SQL = FILTERED_PANEL_SQL
 
 
 def export_panel_csv_with_metadata(
-    spark: SparkSession, tables_dir: str, path: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    path: str | None = None,
+    as_of: datetime | None = None,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """CSV export of F plus its ``#`` metadata sidecar; returns the sidecar lines."""
-    p, f = _inputs(spark, tables_dir)
+    p, f = _inputs(spark, tables_dir, selection)
     path = path or fresh_location(spark, "export-csv-meta")
-    return X.export_csv_with_metadata(f, p, path, DEFAULT_SELECTION, as_of or datetime.now())
+    return X.export_csv_with_metadata(f, p, path, selection, as_of or datetime.now())
 
 
 def export_panel_json_with_manifest(
-    spark: SparkSession, tables_dir: str, path: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    path: str | None = None,
+    as_of: datetime | None = None,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """JSON export of F plus its manifest; returns the manifest row."""
-    p, f = _inputs(spark, tables_dir)
+    p, f = _inputs(spark, tables_dir, selection)
     path = path or fresh_location(spark, "export-json-manifest")
-    return X.export_json_with_manifest(f, p, path, DEFAULT_SELECTION, as_of or datetime.now())
+    return X.export_json_with_manifest(f, p, path, selection, as_of or datetime.now())
 
 
-def export_summary(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+def export_summary(
+    spark: SparkSession, tables_dir: str, as_of: datetime | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Metric/value summary of an export of F."""
-    p, f = _inputs(spark, tables_dir)
-    return X.export_summary(f, p, DEFAULT_SELECTION, as_of or datetime.now())
+    p, f = _inputs(spark, tables_dir, selection)
+    return X.export_summary(f, p, selection, as_of or datetime.now())

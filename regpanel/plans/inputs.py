@@ -45,7 +45,7 @@ def sql_number(expr: str) -> str:
 
 def sql_integral(expr: str) -> str:
     """DuckDB: an integral plain decimal number ('2023', '2023.0', '2.023e3') as INTEGER, else NULL."""
-    d = f"TRY_CAST({expr} AS DECIMAL(38,9))"
+    d = f"TRY_CAST({expr} AS DECIMAL(38,28))"
     return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END"
 
 

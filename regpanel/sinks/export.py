@@ -26,6 +26,7 @@ MANIFEST_DDL = (
     "export_date string, total_records bigint, total_registrations bigint, "
     "filters struct<vehicle_types: array<string>, years: array<int>, manufacturers_count: int>"
 )
+ROWS_PER_FILE = 1_000_000
 METADATA_FOLDER = "_export_metadata"
 MANIFEST_FOLDER = "_manifest"
 EXPORT_TITLE = "# Vehicle Registration Analytics Export"
@@ -49,24 +50,37 @@ def _as_panel(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{S.EXPORT_NAMES[c]}`").alias(c) for c in S.PANEL_COLUMNS])
 
 
+def plain_number(value: Column) -> Column:
+    """A double as text without an exponent, such as ``12345678.0``, wherever that is exact."""
+    text = value.cast("string")
+    plain = value.try_cast("decimal(38,18)")
+    spelled = F.regexp_replace(plain.cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E") & (plain.cast("double") == value), spelled).otherwise(text)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Writes the panel rows to a new folder as UTF-8 CSV with one header line per file.
 
-    Nulls are empty fields; text with commas or quotes is quoted.
+    Nulls are empty fields; text with commas, quotes or line breaks is quoted; numbers have
+    no exponent. A file holds at most ``ROWS_PER_FILE`` rows, since line breaks inside cells
+    keep readers from splitting files.
     """
+    rows = _export_frame(df)
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
     (
-        _export_frame(df)
+        rows.withColumns({name: plain_number(F.col(f"`{name}`")) for name in numbers})
         .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV export back under the panel's column names."""
-    raw = spark.read.schema(EXPORT_DDL).option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.schema(EXPORT_DDL).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return _as_panel(raw)
 
 
@@ -90,7 +104,10 @@ def grouped_number(value: Column) -> Column:
 
 
 def _selection_facts(panel: DataFrame, selection: Selection) -> DataFrame:
-    """One row: the panel's sorted categories and years, and the selected maker count."""
+    """One row: the selected categories, years and number of makers.
+
+    Where the selection leaves categories or year bounds open, those of the panel count.
+    """
     makers = F.count_distinct(S.MAKER)
     if selection.maker_mode == "custom" and selection.makers:
         count = F.lit(len(selection.makers))
@@ -98,11 +115,19 @@ def _selection_facts(panel: DataFrame, selection: Selection) -> DataFrame:
         count = makers
     else:
         count = F.least(F.lit(selection.maker_count()), makers)
+    year, categories = F.col(S.YEAR), F.collect_set(S.VEHICLE_TYPE)
+    if selection.vehicle_types is not None:
+        categories = F.array(*map(F.lit, selection.vehicle_types)).cast("array<string>")
+    chosen = F.lit(True)
+    if selection.year_from is not None:
+        chosen = chosen & (year >= selection.year_from)
+    if selection.year_to is not None:
+        chosen = chosen & (year <= selection.year_to)
     return panel.agg(
-        F.array_sort(F.collect_set(S.VEHICLE_TYPE)).alias("vehicle_types"),
-        F.array_sort(F.collect_set(S.YEAR)).alias("years"),
-        F.min(S.YEAR).alias("first_year"),
-        F.max(S.YEAR).alias("last_year"),
+        F.array_sort(categories).alias("vehicle_types"),
+        F.array_sort(F.collect_set(F.when(chosen, year))).alias("years"),
+        F.coalesce(F.lit(selection.year_from).cast("int"), F.min(year)).alias("first_year"),
+        F.coalesce(F.lit(selection.year_to).cast("int"), F.max(year)).alias("last_year"),
         count.cast("int").alias("manufacturers_count"),
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ LOADED_PANEL_TYPES = (
 )
 
 
+# What an unreadable or unusable input raises: Spark's own errors, and Java's for corrupt files.
+READ_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
+
+
 class PanelUnavailableError(RuntimeError):
     """Raised when neither the precomputed panel nor the wide export can be read."""
 
@@ -34,7 +39,7 @@ def _try_read(spark: SparkSession, path: str, fmt: str) -> tuple[DataFrame | Non
         df = read_export(spark, path, fmt)
         df.schema  # resolves the files and their footers now rather than at the first action
         return df, None
-    except (AnalysisException, OSError, ValueError) as err:
+    except READ_ERRORS as err:
         return None, err
 
 
@@ -61,7 +66,7 @@ def load_panel(
                     for name, kind in LOADED_PANEL_TYPES
                 ]
             )
-        except (AnalysisException, ValueError) as err:
+        except READ_ERRORS as err:
             q_err = err
     wide, w_err = _try_read(spark, wide_path, fmt)
     if wide is None:

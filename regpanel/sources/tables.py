@@ -40,12 +40,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_export(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
     """Reads one export in ``parquet`` or ``csv`` form.
 
     CSV files are read with a header line and every column as text: the cleanup
     operators parse numbers themselves, so nothing is inferred. As spreadsheet tools
-    do, a CSV cell holding exactly a missing-value token becomes null.
+    do, a CSV cell holding exactly a missing-value token becomes null. Quoted cells may
+    hold line breaks, so one task reads a whole CSV file; ``multi_line=False`` splits large
+    files whose cells are known to hold none.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
@@ -54,7 +56,7 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("multiLine", False)
+            .option("multiLine", multi_line)
             .csv(path)
         )
         return null_missing_tokens(raw, list(raw.columns))
@@ -73,15 +75,3 @@ def null_missing_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
         ]
     )
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores when it has fewer partitions than the cluster has.
-
-    A table stored as a few large row groups scans as a few tasks, and parsing its text
-    is CPU-bound; a round-robin repartition lets every core parse. Large tables scan as
-    many splits already and are returned unchanged, so no big shuffle is ever added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -8,8 +8,10 @@ import json
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from regpanel import schema as S
-from regpanel.operators.filters import Selection
+from regpanel.operators.filters import Selection, apply_selection
 from regpanel.sinks import export as X
 from tests.fixtures import panel_frame
 
@@ -91,7 +93,28 @@ def test_export_summary(spark):
 
 
 def test_grouped_number(spark):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame([(1234567.0,), (12.25,), (0.0,)], "v double")
     assert [r[0] for r in df.select(X.grouped_number(F.col("v"))).collect()] == ["1,234,567.0", "12.25", "0.0"]
+
+
+def test_exports_follow_the_selection(spark, tmp_path):
+    # made-up rows: a name with a line break, a large number and categories left out
+    rows = [("ACME\nWORKS", "2W", 2021, 1, 27_345_678.0, 12.5), ("BETA", "4W", 2022, 1, 5, None), ("BETA", "3W", 2020, 1, 5, None)]
+    panel = panel_frame(spark, rows)
+    selection = Selection(vehicle_types=("2W",), year_from=2021, year_to=2021, maker_mode="all")
+    chosen = apply_selection(panel, selection)
+    lines = X.export_csv_with_metadata(chosen, panel, str(tmp_path / "m"), selection, datetime(2026, 1, 1)).collect()
+    texts = [r.text for r in lines]
+    assert "# - Vehicle Types: 2W" in texts and "# - Years: 2021 to 2021" in texts
+    assert _sorted_panel(X.read_csv_export(spark, str(tmp_path / "m"))) == _sorted_panel(chosen)
+    written = "".join(open(f, encoding="utf-8").read() for f in glob.glob(str(tmp_path / "m" / "part-*.csv")))
+    assert "27345678.0," in written and "E7" not in written
+    filters = X.manifest(chosen, panel, selection, datetime(2026, 1, 1)).collect()[0].filters
+    assert (filters.vehicle_types, filters.years) == (["2W"], [2021])
+
+
+def test_plain_number(spark):
+    values = [12345678.5, 1e7, -2.5e9, 0.00012, 12.25, None, 1e300]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in table.select(X.plain_number(F.col("v"))).collect()]
+    assert texts == ["12345678.5", "10000000.0", "-2500000000.0", "0.00012", "12.25", None, "1.0E300"]

@@ -76,3 +76,11 @@ def test_round_half_even_after_scaling(spark):
 )
 def test_band_boundaries(spark, fn, values, expected):
     assert _eval(spark, values, fn, "v double") == expected
+
+
+def test_parsing_takes_the_whole_text(spark):
+    assert _eval(spark, ["45\n", "45"], month_count) == [0, 45]
+    years = ["2023", "2023.0", "2.023e3", "2023.0000000001", "２０２３", "-5", "99999999999", "", None]
+    assert _eval(spark, years, lenient_integral) == [2023, 2023, 2023, None, None, -5, None, None, None]
+    times = ["2023-01-02 10:20:59", "2023-01-02 10:20:60", "2023-01-02"]
+    assert _eval(spark, times, lenient_timestamp_ntz) == [dt.datetime(2023, 1, 2, 10, 20, 59), None, dt.datetime(2023, 1, 2)]

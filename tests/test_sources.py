@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from regpanel.operators.ingest import clean_quarterly, wide_to_quarterly
 from regpanel.sources.monthly import load_monthly_metrics
-from regpanel.sources.panel import load_panel
+from regpanel.sources.panel import PanelUnavailableError, load_panel
 from regpanel.sources.tables import read_export
 from tests.fixtures import QUARTERLY_DIRTY_HEADER, QUARTERLY_DIRTY_ROWS, WIDE_DIRTY_HEADER, WIDE_DIRTY_ROWS
 
@@ -65,11 +67,19 @@ def test_stored_loaded_panel_follows_its_inputs(spark, small_dir, tmp_path):
     assert preferred.count() == clean_quarterly(spark.read.parquet(quarterly)).count()
 
 
-def test_spread_small_scan_only_widens_narrow_scans(spark):
-    from regpanel.sources.tables import spread_small_scan
+def test_csv_cells_may_hold_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "lines.csv")
+    _write_csv(path, ["maker", "year"], [["ACME\nWORKS", "2023"], ["B", "2022"]])
+    assert {tuple(r) for r in read_export(spark, path, "csv").collect()} == {("ACME\nWORKS", "2023"), ("B", "2022")}
+
 
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_small_scan(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_small_scan(wide) is wide
+def test_corrupt_inputs_fall_back_or_are_named(spark, small_dir, tmp_path):
+    broken, other = tmp_path / "broken.parquet", tmp_path / "other.parquet"
+    # deliberately corrupt files
+    broken.write_bytes(b"PAR1 not a table PAR1")
+    other.write_bytes(b"no footer")
+    panel = load_panel(spark, str(broken), f"{small_dir}/registrations_wide.parquet")
+    assert panel.count() > 0 and panel.where("line_no IS NOT NULL").count() == 0
+    with pytest.raises(PanelUnavailableError) as failure:
+        load_panel(spark, str(broken), str(other))
+    assert "broken.parquet" in str(failure.value) and "other.parquet" in str(failure.value)
