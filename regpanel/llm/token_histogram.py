@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from regpanel.llm.arrow import map_rows
 from regpanel.llm.tokens import byte_level_encoder
+from regpanel.storage import materialize
 
 #: Lengths per band of the two-level running sums.
-BAND = 4096
+BAND = 256
 
 
 def length_histogram(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """Documents per encoded length: ``tokens`` and ``documents``.
 
     A null or empty text has 0 tokens. Repeated rows count as often as they occur; other
-    columns are ignored. Only counts per distinct length are shuffled.
+    columns are ignored. Only counts per distinct length are shuffled; they are stored under
+    spark.checkpoint.dir, so reading them again does not encode the texts again.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file)
 
@@ -30,7 +32,7 @@ def length_histogram(documents: DataFrame, rank_file: bytes) -> DataFrame:
                 yield (len(encoder.encode_ordinary(text.as_py() or "")),)
 
     lengths = map_rows(documents.select(F.col("text").cast("string")), counts, "tokens long")
-    return lengths.groupBy("tokens").agg(F.count("*").alias("documents"))
+    return materialize(lengths.groupBy("tokens").agg(F.count("*").alias("documents")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
