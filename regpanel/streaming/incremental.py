@@ -1,7 +1,8 @@
 """Batch merges of newly arrived export files into a stored quarterly panel.
 
 Each run reads the stored panel and the list of export files already merged (both
-parts of one committed version), takes the lines of files not merged yet, folds them
+parts of one committed version), finds the files not merged yet from two narrow columns,
+reads only the lines exported in their period, folds those of the new files
 into quarter totals, adds those to the stored totals, and recomputes growth in one
 shuffle by series; series without new lines come out unchanged. The
 new panel and the extended file list are committed together as the next version, so a
@@ -15,11 +16,32 @@ from pyspark.sql import functions as F
 
 from regpanel import schema as S
 from regpanel.operators.ingest import quarterly_sums, rebuild_series
+from regpanel.storage import materialize
 from regpanel.streaming.versioned import VersionedTable
 
 SERIES = list(S.SERIES_KEYS)
 KEYS = list(S.PANEL_KEYS)
 FILE_COLUMN = "source_file"
+TIME_COLUMN = "exported_at"
+
+
+def unmerged_files(wide: DataFrame, merged: DataFrame, file_column: str = FILE_COLUMN) -> DataFrame:
+    """The export files of ``wide`` that ``merged`` does not list, each with the times (in
+    microseconds) of its first and last line; the times are null without an export time."""
+    time = F.unix_micros(TIME_COLUMN) if TIME_COLUMN in wide.columns else F.lit(None).cast("bigint")
+    files = wide.groupBy(file_column).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    return files.join(merged, file_column, "left_anti")
+
+
+def lines_of_files(wide: DataFrame, files: DataFrame, file_column: str = FILE_COLUMN) -> DataFrame:
+    """The lines of ``files`` (see :func:`unmerged_files`). The scan is limited to their
+    export period, so row groups of other periods are skipped; lines without a time are read."""
+    first, last = files.agg(F.min("first"), F.max("last")).first()
+    if first is not None:
+        time = F.col(TIME_COLUMN)
+        period = time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        wide = wide.where(period | time.isNull())
+    return wide.join(files, file_column, "left_semi")
 
 
 def merge_new_exports(wide: DataFrame, store_location: str, file_column: str = FILE_COLUMN) -> DataFrame:
@@ -34,16 +56,15 @@ def merge_new_exports(wide: DataFrame, store_location: str, file_column: str = F
     else:
         current = table.read(latest, "panel")
         merged = table.read(latest, "files")
-    # Decide on file names first (one small distinct list), then read only the new lines.
-    new_files = wide.select(file_column).distinct().join(merged, file_column, "left_anti")
+    new_files = materialize(unmerged_files(wide, merged, file_column), "unmerged-files")
     if new_files.isEmpty():
         return current if latest is None else table.read(latest, "panel")
-    new_lines = wide if latest is None else wide.join(new_files, file_column, "left_semi")
+    new_lines = wide if latest is None else lines_of_files(wide, new_files, file_column)
     delta = quarterly_sums(new_lines)
     combined = current.select(*KEYS, S.REGISTRATIONS).unionByName(delta)
     # One shuffle by series: per-key sums and the growth window share the partitioning.
     totals = combined.repartition(*SERIES).groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
     panel = rebuild_series(totals)
     number = (latest.number if latest else 0) + 1
-    version = table.write(number, {"panel": panel, "files": merged.unionByName(new_files)})
+    version = table.write(number, {"panel": panel, "files": merged.unionByName(new_files.select(file_column))})
     return table.read(version, "panel")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regpanel import schema as S
 from regpanel.operators.ingest import wide_to_quarterly
-from regpanel.streaming.incremental import merge_new_exports
+from regpanel.streaming.incremental import lines_of_files, merge_new_exports, unmerged_files
 from regpanel.streaming.panel_stream import read_stream_result, start_category_trend_stream, start_panel_stream
 from regpanel.streaming.versioned import VersionedTable
 
@@ -96,3 +96,22 @@ def test_stream_without_month_columns_is_an_error(spark, tmp_path):
     schema = spark.createDataFrame([], "maker string, vehicle_type string, year string").schema
     with pytest.raises(ValueError, match="month"):
         start_panel_stream(spark, str(tmp_path / "in"), schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+
+
+def test_merging_a_late_file_reads_only_its_export_period(spark, tmp_path):
+    # made-up export times: f2 arrives last but was exported before the merged f3
+    days = {"f1": "2022-05-01", "f2": "2023-05-01", "f3": "2024-05-01"}
+    stamp = F.create_map(*[F.lit(x) for pair in days.items() for x in pair])[F.col("source_file")].cast("timestamp")
+    path = str(tmp_path / "wide")
+    _frame(spark, FILES[:3]).withColumn("exported_at", stamp).write.parquet(path)
+    wide = spark.read.parquet(path)
+    store = str(tmp_path / "store")
+    merge_new_exports(wide.where("source_file <> 'f2'"), store)
+    files = unmerged_files(wide, spark.createDataFrame([("f1",), ("f3",)], "source_file string"))
+    lines = lines_of_files(wide, files)
+    assert {r.source_file for r in lines.collect()} == {"f2"}
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    pushed = lines._jdf.queryExecution().executedPlan().toString().partition("PushedFilters: ")[2].partition("]")[0]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(exported_at," in pushed and "LessThanOrEqual(exported_at," in pushed
+    assert _rows(merge_new_exports(wide, store), S.PANEL_COLUMNS) == _rows(wide_to_quarterly(wide), S.PANEL_COLUMNS)
