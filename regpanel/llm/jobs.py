@@ -66,7 +66,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores documents for junk and then for toxicity, the categories that reviewers label."""
+    """Scores documents for junk and then for toxicity, the categories in the labels table."""
     junk = (1 - F.col("quality")).alias("junk")
     return classify_toxicity(documents, labels.select("doc_id", junk, "toxic"), ["junk", "toxic"])
 
