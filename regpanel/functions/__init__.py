@@ -9,6 +9,7 @@ from regpanel.functions.bands import (
 )
 from regpanel.functions.numbers import (
     DECIMAL_PATTERN,
+    bare_cell,
     lenient_double,
     lenient_integral,
     month_count,
@@ -21,6 +22,7 @@ from regpanel.functions.dates import lenient_timestamp_ntz
 __all__ = [
     "DECIMAL_PATTERN",
     "WHITE_SPACE",
+    "bare_cell",
     "concentration_band",
     "growth_direction",
     "hhi_band",

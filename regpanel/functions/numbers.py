@@ -48,10 +48,14 @@ def lenient_integral(col: Column | str) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def bare_cell(col: Column | str) -> Column:
+    """A monthly count cell without commas, spaces and quotes."""
+    return F.translate(_col(col).cast("string"), COUNT_NOISE, "")
+
+
 def month_count(col: Column | str) -> Column:
-    """A monthly count cell: delete commas, spaces and quotes, parse, and use 0 on failure."""
-    cleaned = F.translate(_col(col).cast("string"), COUNT_NOISE, "")
-    return F.coalesce(lenient_double(cleaned), F.lit(0.0))
+    """The number in a monthly count cell, 0 when it holds none."""
+    return F.coalesce(lenient_double(bare_cell(col)), F.lit(0.0))
 
 
 def round_half_even(col: Column | str, digits: int) -> Column:

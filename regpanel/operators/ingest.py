@@ -88,6 +88,11 @@ def period_label(year: Column | str, quarter: Column | str) -> Column:
     return F.concat(y.cast("string"), F.lit("-Q"), q.cast("string"))
 
 
+def growth_pct(value: Column, last: Column) -> Column:
+    """Growth of ``value`` over ``last`` in percent, null unless ``last`` is positive."""
+    return F.when(last > 0, (value - last) / last * F.lit(100.0))
+
+
 def with_qoq_growth(panel: DataFrame) -> DataFrame:
     """Adds the previous row's registrations of the same series and the growth over it.
 
@@ -97,13 +102,8 @@ def with_qoq_growth(panel: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(S.MAKER, S.VEHICLE_TYPE).orderBy(S.YEAR, S.QUARTER)
     last = F.lag(S.REGISTRATIONS).over(w)
-    return panel.withColumn(S.LAST_QUARTER, last).withColumn(
-        S.GROWTH,
-        F.when(
-            F.col(S.LAST_QUARTER) > 0,
-            (F.col(S.REGISTRATIONS) - F.col(S.LAST_QUARTER)) / F.col(S.LAST_QUARTER) * F.lit(100.0),
-        ),
-    )
+    panel = panel.withColumn(S.LAST_QUARTER, last)
+    return panel.withColumn(S.GROWTH, growth_pct(F.col(S.REGISTRATIONS), F.col(S.LAST_QUARTER)))
 
 
 def rebuild_series(totals: DataFrame) -> DataFrame:

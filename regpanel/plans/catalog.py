@@ -20,6 +20,7 @@ _MODULES = (
     "profiles",
     "incremental",
     "domain",
+    "quality",
 )
 
 

@@ -1,4 +1,4 @@
-"""Further analyses of the registration data: seasonality, regional volume and monthly growth."""
+"""Further analyses of the registration data: seasonality, regions, monthly growth, share shifts and outliers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from regpanel.operators.filters import Selection
 from regpanel.operators.monthly import monthly_growth_profile as monthly_profile
 from regpanel.operators.regions import region_category_volume as regions
 from regpanel.operators.seasonality import category_seasonality as seasonality
-from regpanel.plans.inputs import FILTERED_CTE, MONTHLY, PANEL_CTE, WIDE, filtered, sql_trim
+from regpanel.operators.shifts import growth_outliers as outliers
+from regpanel.operators.shifts import market_share_shift as share_shift
+from regpanel.plans.inputs import FILTERED_CTE, MONTHLY, PANEL_CTE, WIDE, filtered, panel, sql_trim
 from regpanel.sources.tables import read_table
 
 
@@ -59,3 +61,42 @@ SELECT CAST(row_number() OVER (ORDER BY volatility NULLS LAST, vehicle_type) AS
        CASE WHEN volatility < 10 THEN 'green' WHEN volatility < 25 THEN 'yellow' ELSE 'red' END AS band
 FROM s
 """
+
+
+def market_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every maker's share and rank per category and year, and the change from the year before."""
+    return share_shift(panel(spark, tables_dir).where("registrations >= 0"))
+
+
+MARKET_SHARE_SHIFT_SQL = "WITH " + PANEL_CTE + """,
+v AS (SELECT vehicle_type, year, maker, sum(registrations) AS v FROM p WHERE registrations >= 0 GROUP BY ALL),
+t AS (SELECT vehicle_type, year, sum(v) AS t FROM v GROUP BY ALL),
+k AS (SELECT vehicle_type, year, maker FROM v UNION SELECT vehicle_type, year + 1, maker FROM v),
+s AS (
+  SELECT k.*, coalesce(a.v, 0) AS volume, coalesce(a.v, 0) / nullif(t.t, 0) * 100 AS share_pct,
+         coalesce(b.v, 0) / nullif(u.t, 0) * 100 AS previous_share_pct, a.v IS NOT NULL AS present
+  FROM k JOIN t USING (vehicle_type, year)
+       LEFT JOIN t u ON u.vehicle_type = k.vehicle_type AND u.year = k.year - 1
+       LEFT JOIN v a ON a.vehicle_type = k.vehicle_type AND a.year = k.year AND a.maker = k.maker
+       LEFT JOIN v b ON b.vehicle_type = k.vehicle_type AND b.year = k.year - 1 AND b.maker = k.maker
+)
+SELECT vehicle_type, year, maker, volume, share_pct, previous_share_pct,
+       share_pct - previous_share_pct AS share_change,
+       CASE WHEN present THEN CAST(row_number() OVER (
+         PARTITION BY vehicle_type, year, present ORDER BY volume DESC, maker) AS INTEGER) END AS position
+FROM s
+"""
+
+
+def growth_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quarterly growth value, marked where it is out of line with its maker and category."""
+    return outliers(panel(spark, tables_dir))
+
+
+GROWTH_OUTLIERS_SQL = "WITH " + PANEL_CTE + """,
+g AS (SELECT maker, vehicle_type, year, quarter, registrations, qoq_growth_pct,
+             median(qoq_growth_pct) OVER s AS usual, 1.4826 * mad(qoq_growth_pct) OVER s AS spread, count(*) OVER s AS n
+      FROM p WHERE qoq_growth_pct IS NOT NULL WINDOW s AS (PARTITION BY maker, vehicle_type)),
+z AS (SELECT *, CASE WHEN n >= 8 AND spread > 0 THEN (qoq_growth_pct - usual) / spread END AS score FROM g)
+SELECT * EXCLUDE (n), coalesce(abs(score) > 3.5, false) AS outlier FROM z
+"""

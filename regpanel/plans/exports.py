@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.operators.filters import Selection, apply_selection
-from regpanel.plans.inputs import panel
+from regpanel.plans.inputs import VIEWS, panel
 from regpanel.plans.panel import FILTERED_PANEL_SQL
 from regpanel.sinks import export as X
+from regpanel.sources.tables import read_table
 from regpanel.storage import fresh_location
 
 def _inputs(spark: SparkSession, tables_dir: str, selection: Selection):
@@ -78,3 +79,11 @@ def export_summary(
     """Metric/value summary of an export of F."""
     p, f = _inputs(spark, tables_dir, selection)
     return X.export_summary(f, p, selection, as_of or datetime.now())
+
+
+def export_saved_views(
+    spark: SparkSession, tables_dir: str, path: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """JSON export of the panel under every saved view; returns one manifest row per view."""
+    path = path or fresh_location(spark, "export-views")
+    return X.export_views_json(panel(spark, tables_dir), read_table(spark, tables_dir, VIEWS), path, as_of or datetime.now())

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regpanel import schema as S
-from regpanel.operators.filters import Selection
+from regpanel.operators.filters import CUSTOM_MAKERS_DEFAULT, TOP_MAKERS_DEFAULT, Selection
+from regpanel.operators.views import VIEW_ID, view_selected_rows
 
 # Export column order and names.
 EXPORT_COLUMNS = (S.MAKER, S.VEHICLE_TYPE, S.YEAR, S.QUARTER, S.REGISTRATIONS, S.YEAR_QUARTER, S.LAST_QUARTER, S.GROWTH)
@@ -232,3 +233,57 @@ def export_summary(df: DataFrame, panel: DataFrame, selection: Selection, as_of:
     ]
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in pairs])
     return spark.range(1).select(F.inline(rows))
+
+
+def view_manifests(selected: DataFrame, panel: DataFrame, views: DataFrame, as_of: datetime) -> DataFrame:
+    """One manifest per saved view: export date, record count, integer volume and the view's selection.
+
+    ``selected`` are the views' panel rows with ``view_id``. Where a view leaves categories or
+    years open, those of the panel count; a view that selects nothing has counts of 0.
+    """
+    totals = selected.groupBy(VIEW_ID).agg(F.count("*").alias("records"), F.sum(S.REGISTRATIONS).alias("volume"))
+    facts = panel.agg(
+        F.array_sort(F.collect_set(S.VEHICLE_TYPE)).alias("categories"),
+        F.array_sort(F.collect_set(S.YEAR)).alias("years"),
+        F.count_distinct(S.MAKER).alias("makers"),
+    )
+    whole = F.col("whole")
+    low, high, mode = F.col("year_from"), F.col("year_to"), F.col("maker_mode")
+    years = F.filter(
+        whole["years"], lambda year: (low.isNull() | (year >= low)) & (high.isNull() | (year <= high))
+    )
+    makers = (
+        F.when(mode == "all", whole["makers"])
+        .when(mode == "top15", F.least(F.lit(TOP_MAKERS_DEFAULT), whole["makers"]))
+        .when(F.size("makers") > 0, F.size(F.array_distinct(F.array_compact("makers"))))
+        .otherwise(F.least(F.lit(CUSTOM_MAKERS_DEFAULT), whole["makers"]))
+    )
+    return views.join(totals, VIEW_ID, "left").withColumn("whole", _struct_of(facts)).select(
+        VIEW_ID,
+        F.lit(as_of.replace(tzinfo=None).isoformat()).alias("export_date"),
+        F.coalesce("records", F.lit(0)).alias("total_records"),
+        F.coalesce("volume", F.lit(0.0)).cast("bigint").alias("total_registrations"),
+        F.struct(
+            F.coalesce("vehicle_types", whole["categories"]).alias("vehicle_types"),
+            years.alias("years"),
+            makers.cast("int").alias("manufacturers_count"),
+        ).alias("filters"),
+    )
+
+
+def export_views_json(panel: DataFrame, views: DataFrame, path: str, as_of: datetime) -> DataFrame:
+    """JSON Lines export of every saved view with its manifest; returns the manifests read back.
+
+    A view's rows are in ``data/view_id=<id>`` (no folder when it selects nothing) and its
+    manifest is in ``manifests/view_id=<id>``. All views are written by one range-sorted
+    job, so a view with many rows spreads over several files.
+    """
+    selected = view_selected_rows(panel, views)
+    ordered = selected.orderBy(VIEW_ID, S.YEAR_QUARTER, S.VEHICLE_TYPE, S.MAKER)
+    rows = ordered.select(VIEW_ID, *[F.col(c).alias(S.EXPORT_NAMES[c]) for c in EXPORT_COLUMNS])
+    rows.write.mode("errorifexists").partitionBy(VIEW_ID).option("ignoreNullFields", False).json(f"{path}/data")
+    side = f"{path}/manifests"
+    manifests = view_manifests(selected, panel, views, as_of).repartition(VIEW_ID)
+    manifests.write.mode("errorifexists").partitionBy(VIEW_ID).json(side)
+    back = panel.sparkSession.read.schema(f"{MANIFEST_DDL}, {VIEW_ID} bigint").json(side)
+    return back.select(VIEW_ID, *manifests.columns[1:])

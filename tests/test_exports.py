@@ -118,3 +118,26 @@ def test_plain_number(spark):
     table = spark.createDataFrame([(v,) for v in values], "v double")
     texts = [r[0] for r in table.select(X.plain_number(F.col("v"))).collect()]
     assert texts == ["12345678.5", "10000000.0", "-2500000000.0", "0.00012", "12.25", None, "1.0E300"]
+
+
+def test_saved_views_are_exported_with_their_own_selection(spark, tmp_path):
+    rows = [("A", "2W", 2020, 1, 10.9, None), ("B", "4W", 2021, 1, 5, None), ("B", "2W", 2021, 2, 1, None)]
+    schema = "view_id long, vehicle_types array<string>, year_from int, year_to int, maker_mode string, " \
+        "makers array<string>, min_registrations double, growth_lo double, growth_hi double"
+    views = [
+        (1, None, None, None, "all", None, 0.0, None, None),
+        (2, ["4W", "3W"], 2021, None, "top15", None, 0.0, None, None),
+        (3, None, None, 2020, "custom", ["B", "B", "Z"], 0.0, None, None),
+    ]
+    path = str(tmp_path / "views")
+    panel = panel_frame(spark, rows)
+    result = X.export_views_json(panel, spark.createDataFrame(views, schema), path, datetime(2024, 5, 6, 7, 8, 9))
+    assert {r.view_id: (r.total_records, r.total_registrations, *r.filters) for r in result.collect()} == {
+        1: (3, 16, ["2W", "4W"], [2020, 2021], 2),
+        2: (1, 5, ["4W", "3W"], [2021], 2),
+        3: (0, 0, ["2W", "4W"], [2020], 2),
+    }
+    assert {r.export_date for r in result.collect()} == {"2024-05-06T07:08:09"}
+    kept = [r.Maker for r in spark.read.json(f"{path}/data/view_id=1").collect()]
+    assert kept == ["A", "B", "B"]
+    assert [r.maker for r in X.read_json_export(spark, f"{path}/data/view_id=2").collect()] == ["B"]

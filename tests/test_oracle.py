@@ -10,8 +10,8 @@ import duckdb
 import pandas as pd
 import pytest
 
-MODULES = ["panel", "growth", "market", "rankings", "compare", "reports", "views", "exports", "incremental", "domain"]
-TABLES = ("registrations_wide", "growth_quarterly", "growth_monthly", "filter_views")
+MODULES = ["panel", "growth", "market", "rankings", "compare", "reports", "views", "exports", "incremental", "domain", "quality"]
+TABLES = ("registrations_wide", "growth_quarterly", "growth_monthly", "filter_views", "office_register")
 
 
 def _pairs():
