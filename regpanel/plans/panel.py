@@ -22,19 +22,16 @@ from regpanel.sinks.tables import write_panel_table
 from regpanel.sources.monthly import load_monthly_metrics as parse_monthly
 from regpanel.sources.panel import load_panel as load_preferred_panel
 from regpanel.sources.tables import read_table, table_path
-from regpanel.storage import fresh_location
 
 
 def wide_to_quarterly_panel(spark: SparkSession, tables_dir: str, table_location: str | None = None) -> DataFrame:
-    """Builds the panel from the wide export, stores it as a table partitioned by year
-    and returns the stored rows.
+    """The panel of the wide export, stored as a table.
 
-    The panel is built once per version of the export (the same stored panel every
-    analysis reads); the year-partitioned table goes to ``table_location``, by default a
-    new folder under the session's checkpoint directory.
+    It is built once per version of the export and is the table that every analysis reads.
+    With ``table_location`` the panel is also written there, partitioned by year.
     """
-    location = table_location or fresh_location(spark, "panel")
-    return write_panel_table(panel(spark, tables_dir), location)
+    stored = panel(spark, tables_dir)
+    return write_panel_table(stored, table_location) if table_location else stored
 
 
 WIDE_TO_QUARTERLY_PANEL_SQL = "WITH " + PANEL_CTE + " SELECT * FROM p"

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regpanel import schema as S
 from regpanel.operators.ingest import wide_to_quarterly
@@ -30,26 +32,14 @@ STORE_SETTING = "regpanel.panel.store"
 
 def input_fingerprint(spark: SparkSession, path: str, definition: str = PANEL_DEFINITION) -> str:
     """A digest of the data files under ``path`` (names, sizes and modification times)
-    and of ``definition``; a missing path digests as missing."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    if fs.exists(root):
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            status = files.next()
-            name = status.getPath().getName()
-            if name.startswith("_") or name.startswith("."):
-                continue
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    else:
-        entries.append(f"missing|{path}")
-    digest = hashlib.sha256()
-    digest.update(definition.encode("utf-8"))
-    for line in sorted(entries):
-        digest.update(line.encode("utf-8"))
-    return digest.hexdigest()[:32]
+    and of ``definition``; a missing path digests as missing. File contents are not read."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        state = F.xxhash64("path", "length", "modificationTime")
+        found = files.agg(F.count("*"), F.sum(state.cast("decimal(20,0)")), F.bit_xor(state)).first()
+    except AnalysisException:
+        found = ("missing",)
+    return hashlib.sha256(repr((definition, path, *found)).encode("utf-8")).hexdigest()[:32]
 
 
 def stored_result(spark: SparkSession, name: str, inputs: list[str], build, definition: str) -> DataFrame:

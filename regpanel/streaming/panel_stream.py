@@ -80,15 +80,17 @@ def start_panel_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    keep_versions: int = 20,
 ) -> StreamingQuery:
     """Keeps the quarterly panel at ``panel_location`` current as wide export files land in ``source``.
 
     ``available_now`` processes every file present and stops (a scheduled catch-up run);
-    otherwise the query keeps running with a 30 second trigger.
+    otherwise the query keeps running with a 30 second trigger. Every batch writes a new
+    version of the panel; the last ``keep_versions`` of this run stay.
     """
     lines = _file_stream(spark, source, schema, fmt, max_files_per_trigger)
     totals = line_quarters(lines).groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
-    table = VersionedTable(spark, panel_location)
+    table = VersionedTable(spark, panel_location, keep=keep_versions)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _apply_once(batch, batch_id, lambda b: merge_panel_totals(table, b, batch_id))
@@ -127,12 +129,16 @@ def start_category_trend_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    keep_versions: int = 20,
 ) -> StreamingQuery:
-    """Keeps volume per quarter label and category current as wide export files land."""
+    """Keeps volume per quarter label and category current as wide export files land.
+
+    Versions are kept as by :func:`start_panel_stream`.
+    """
     lines = _file_stream(spark, source, schema, fmt, max_files_per_trigger)
     quarters = line_quarters(lines).withColumn(S.YEAR_QUARTER, period_label(S.YEAR, S.QUARTER))
     totals = quarters.groupBy(S.YEAR_QUARTER, S.VEHICLE_TYPE).agg(F.sum(S.REGISTRATIONS).alias("volume"))
-    table = VersionedTable(spark, trend_location)
+    table = VersionedTable(spark, trend_location, keep=keep_versions)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _apply_once(batch, batch_id, lambda b: merge_category_totals(table, b, batch_id))

@@ -4,8 +4,9 @@ Each version is a folder ``v=<number>-<token>`` holding one Parquet sub-folder p
 part. A version counts once its ``_COMMITTED`` marker exists; the marker is created
 only after every part's write job has committed, so a run stopped part-way leaves an
 uncommitted folder that readers ignore and the next run simply writes a new one.
-Nothing is ever overwritten or deleted, which keeps every step safe to repeat after a
-failure.
+Nothing is overwritten, which keeps every step safe to repeat after a failure. A job that
+writes many versions can have its own older ones removed (``keep``); versions of other
+runs always stay.
 """
 
 from __future__ import annotations
@@ -27,12 +28,18 @@ class Version:
 
 
 class VersionedTable:
-    """Numbered versions of a table made of named Parquet parts."""
+    """Numbered versions of a table made of named Parquet parts.
 
-    def __init__(self, spark: SparkSession, location: str, parts: tuple[str, ...] = ("data",)):
+    With ``keep``, only the last so many of the versions written through this object stay;
+    it has to leave readers of an older version the time to finish.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, parts: tuple[str, ...] = ("data",), keep: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.parts = parts
+        self.keep = keep
+        self._written: list[Version] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -74,4 +81,8 @@ class VersionedTable:
             frames[part].write.mode("errorifexists").parquet(f"{folder}/{part}")
         jvm, fs = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMIT_MARKER}"), False).close()
-        return Version(number, folder)
+        version = Version(number, folder)
+        self._written.append(version)
+        while self.keep and len(self._written) > self.keep:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0).path), True)
+        return version

@@ -23,6 +23,16 @@ def test_only_committed_versions_count(spark, tmp_path):
     assert table.latest().number == 3 and os.path.exists(os.path.join(v3.path, COMMIT_MARKER))
 
 
+def test_old_versions_of_the_same_run_expire(spark, tmp_path):
+    location = str(tmp_path / "t")
+    VersionedTable(spark, location).write(1, {"data": spark.range(1)})
+    table = VersionedTable(spark, location, keep=2)
+    for number in (2, 3, 4):
+        table.write(number, {"data": spark.range(number)})
+    assert [version.number for version in table.committed()] == [1, 3, 4]
+    assert table.read(table.latest()).count() == 4
+
+
 def test_write_needs_every_part(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), parts=("a", "b"))
     with pytest.raises(ValueError):
