@@ -13,8 +13,8 @@ from regpanel.llm.arrow import map_rows, utf8_texts
 
 #: Lower-cases A to Z and turns every ASCII character that is no letter or digit into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
-#: Benchmark characters searched for in one pass; the tables of a pass stay far below a worker's memory.
-PASS_CHARACTERS = 8_000_000
+#: Benchmark characters searched for in one pass; their tables take about 100 bytes each in every worker.
+PASS_CHARACTERS = 2_000_000
 
 
 def words_of(text: bytes) -> tuple[bytes, ...]:

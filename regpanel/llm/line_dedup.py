@@ -75,7 +75,7 @@ def _pairs(hashes: bytes) -> np.ndarray:
 
 
 def drop_repeated_lines(
-    documents: DataFrame, least_characters: int = 10, most_frequent: int = 10_000, lines_per_shard: int = 200_000
+    documents: DataFrame, least_characters: int = 10, most_frequent: int = 1_000_000, lines_per_shard: int = 200_000
 ) -> DataFrame:
     """Keeps a line that several documents share only in the one with the smallest doc_id.
 
@@ -88,9 +88,10 @@ def drop_repeated_lines(
 
     Only 16-byte hashes of lines are shuffled. Hashes in several documents are sharded; each
     shard indexes its fingerprints, counts and first documents by a minimal perfect hash,
-    and documents probe it with their own hashes. Of T hashes in all, those in more than
-    T / ``most_frequent`` documents number fewer than ``most_frequent``; they are broadcast
-    instead, so no shard is probed by a large part of the corpus for one line.
+    and documents probe it with their own hashes. A line that would bring its shard more
+    probes than a whole shard should get is broadcast instead, if it is also in more than
+    T / ``most_frequent`` documents, where T counts all hashes. Fewer than ``most_frequent``
+    lines can be, so both the broadcast and the probes that one line brings stay bounded.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
 
@@ -111,7 +112,7 @@ def drop_repeated_lines(
     repeated = materialize(counts.filter("documents > 1"), "line-index")
 
     total = (held.agg(F.sum(F.length("hashes"))).first()[0] or 0) // HASH_BYTES
-    often = F.col("documents") > total / most_frequent
+    often = F.col("documents") > max(total / most_frequent, lines_per_shard)
     frequent = documents.sparkSession.sparkContext.broadcast(
         {bytes(row.hash): row.first_id for row in repeated.filter(often).select("hash", "first_id").collect()}
     )

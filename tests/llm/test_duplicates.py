@@ -87,12 +87,12 @@ def slow_kept(texts: dict) -> dict:
     return {i: [line for line in (text or "").split("\n") if not drop(i, line)] for i, text in texts.items()}
 
 
-@pytest.mark.parametrize("most_frequent", [10_000, 1])
-def test_line_dedup_equals_brute_force(spark, most_frequent):
+@pytest.mark.parametrize("lines_per_shard", [50, 2])  # with 2, some lines are broadcast
+def test_line_dedup_equals_brute_force(spark, lines_per_shard):
     lines = [f"{'Shared line ' * (n % 3)}{'é' * (n % 12)}{n % 7}" for n in range(60)]
     source = random.Random(1)
     texts = [*ODD_TEXTS, *("\n".join(source.choice(["", " ", "\t\xa0"]) + source.choice(lines) for _ in range(12)) for _ in range(60))]
-    rows = drop_repeated_lines(documents(spark, texts), most_frequent=most_frequent, lines_per_shard=50).collect()
+    rows = drop_repeated_lines(documents(spark, texts), lines_per_shard=lines_per_shard).collect()
     expected = slow_kept(dict(enumerate(texts, 1)))
     assert {r.doc_id: r.text for r in rows} == {i: "\n".join(kept) for i, kept in expected.items()}
     for row in rows:
