@@ -99,14 +99,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     of all its words; an item without words never occurs. One row per document: ``doc_id``,
     ``n_words``, ``spans`` (covered word positions as disjoint ``start``/``end`` pairs, end
     exclusive) and ``item_ids`` (sorted, nulls left out). A null text has no words. Repeated
-    rows are searched separately; other columns are ignored.
+    document rows are searched separately, repeated items once; other columns are ignored.
 
     The benchmark is read in passes of bounded size, each holding the search tables of its
     own items only, so a large benchmark adds passes over the documents, not memory.
     """
     context = documents.sparkSession.sparkContext
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text")).distinct()
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = characters // PASS_CHARACTERS + 1
     schema = "doc_id long, text string, n_words long, spans array<struct<start: long, end: long>>, item_ids array<long>"

@@ -20,6 +20,8 @@ CUE = re.compile(r"licen[sc]e|copyright|rights reserved|redistribut|permission|w
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 #: A line next to a cue belongs to the notice if this share of its words occurs in notices.
 KNOWN_SHARE = 0.7
+#: Where a block that fits no notice as a whole is cut, coarsest first: into lines, then into sentences.
+CUTS = (re.compile(r"\n"), re.compile(r"(?<=[.!?])\s+"))
 #: Templates whose wording is compared, best compression first.
 COMPARED = 3
 SCHEMA = "license: string, start: long, end: long, reduction: double, different_words: long"
@@ -68,7 +70,10 @@ def identify(block: tuple[str, ...], least_share: float) -> tuple[str, float, in
     The block is compressed once alone and once with each template as a dictionary. The
     templates that save most are compared word by word: words of the block that the template
     does not have in the same order differ. The fewest differences win, then the larger saving.
+    A block too long to agree with even the longest template is not compressed at all.
     """
+    if least_share * len(block) > max(len(words) for words, _ in _templates()[0].values()):
+        return None
     text = " ".join(block).encode()
     alone = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(text))
     savings = sorted(((1 - len(c.compress(text)) / alone, name) for name, (_, c) in _templates()[0].items()), reverse=True)
@@ -86,18 +91,26 @@ def identify(block: tuple[str, ...], least_share: float) -> tuple[str, float, in
 
 
 def notices(text: str, least_share: float) -> Iterator[dict]:
-    """The license notices of a text. A block that fits none as a whole is tried line by line."""
+    """The license notices of a text. A block that fits none as a whole is tried line by line, then by sentence."""
     for start, end in candidate_blocks(text):
-        parts = [(start, end)]
-        if identify(tuple(words_of(text[start:end])), least_share) is None:
-            parts, at = [], start
-            for line in text[start:end].split("\n"):
-                parts.append((at, at + len(line)))
-                at += len(line) + 1
-        for first, last in parts:
-            words = tuple(words_of(text[first:last]))
-            if words and CUE.search(text, first, last) and (found := identify(words, least_share)):
-                yield {"license": found[0], "start": first, "end": last, "reduction": found[1], "different_words": found[2]}
+        yield from _notices_within(text, start, end, least_share, CUTS)
+
+
+def _notices_within(text: str, start: int, end: int, least_share: float, cuts: tuple) -> Iterator[dict]:
+    words = tuple(words_of(text[start:end]))
+    if not words or not CUE.search(text, start, end):
+        return
+    if found := identify(words, least_share):
+        license_name, reduction, different = found
+        yield {
+            "license": license_name, "start": start, "end": end, "reduction": reduction, "different_words": different
+        }
+    elif cuts:
+        at = start
+        for cut in cuts[0].finditer(text, start, end):
+            yield from _notices_within(text, at, cut.start(), least_share, cuts[1:])
+            at = cut.end()
+        yield from _notices_within(text, at, end, least_share, cuts[1:])
 
 
 def find_licenses(documents: DataFrame, least_share: float = 0.85) -> DataFrame:

@@ -61,12 +61,34 @@ TEMPLATES = {
         " was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
     "CC-BY-4.0": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License. To view a copy of this"
-        " license, visit http://creativecommons.org/licenses/by/4.0/."
+        "This work is licensed under a Creative Commons Attribution 4.0 International License."
+        " To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/."
+        " Licensed under CC BY 4.0."
     ),
     "CC-BY-SA-4.0": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view a"
-        " copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/."
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+        " To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/."
+        " Licensed under CC BY-SA 4.0."
+    ),
+    "CC-BY-ND-4.0": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."
+        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nd/4.0/."
+        " Licensed under CC BY-ND 4.0."
+    ),
+    "CC-BY-NC-4.0": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/."
+        " Licensed under CC BY-NC 4.0."
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."
+        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nc-sa/4.0/."
+        " Licensed under CC BY-NC-SA 4.0."
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."
+        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nc-nd/4.0/."
+        " Licensed under CC BY-NC-ND 4.0."
     ),
     "Unlicense": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,"

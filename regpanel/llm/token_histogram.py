@@ -29,7 +29,7 @@ def length_histogram(documents: DataFrame, rank_file: bytes) -> DataFrame:
         encoder = byte_level_encoder(ranks.value)
         for batch in batches:
             for text in batch.column(0):
-                yield (len(encoder.encode_ordinary(text.as_py() or "")),)
+                yield (len(encoder.encode(text.as_py() or "")),)
 
     lengths = map_rows(documents.select(F.col("text").cast("string")), counts, "tokens long")
     return materialize(lengths.groupBy("tokens").agg(F.count("*").alias("documents")), "length-histogram")

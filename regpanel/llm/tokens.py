@@ -17,6 +17,10 @@ WORD_END = "\x01"
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
 #: The split pattern that belongs to byte-level rank files.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space from this length on is split off by hand; the pattern's look-ahead would overflow its stack.
+LONG_BLANK = 100_000
+#: White space as the split pattern knows it, which leaves out four control characters that Python counts.
+BLANKS = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
 
 
 class WordEncoder(dict):
@@ -80,8 +84,25 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+class ByteLevelEncoder:
+    """Encodes texts of any length with the ranks of a byte-level vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.texts = tiktoken.Encoding("texts", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The text's token ids; strings of special tokens are ordinary text."""
+        ids, at = [], 0
+        for blank in BLANKS.finditer(text) if len(text) >= LONG_BLANK else ():
+            end = blank.end() - (blank.end() < len(text))  # the last blank belongs to the word after it
+            ids += self.texts.encode_ordinary(text[at : blank.start()])
+            ids += self.blanks.encode_ordinary(text[blank.start() : end])
+            at = end
+        return ids + self.texts.encode_ordinary(text[at:])
+
+
 @lru_cache(maxsize=2)
-def byte_level_encoder(rank_file: bytes) -> tiktoken.Encoding:
+def byte_level_encoder(rank_file: bytes) -> ByteLevelEncoder:
     """The byte-level encoder of a rank file (lines of a base64 token and its rank)."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return ByteLevelEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})

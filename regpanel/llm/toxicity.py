@@ -111,7 +111,8 @@ def classify_toxicity(
     in that order, each with the probabilities of the ones before it. The result has
     ``doc_id`` and for each category ``<name>_probability`` and ``<name>`` (true from
     ``threshold`` on). Null and empty texts are scored like any text without words. Labels
-    with a null are not used; without usable labels of both kinds every document gets the
+    with a null are not used; of several labels for one document the largest counts, and of several
+    texts under one doc_id the training takes one. Without usable labels of both kinds every document gets the
     share of positive labels. Other columns are ignored.
 
     The chain is trained in one task on at most ``training_rows`` labelled documents, chosen
@@ -119,16 +120,17 @@ def classify_toxicity(
     documents are then scored where they are read, without a shuffle.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna().dropDuplicates(["doc_id"])
+    known = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna()
+    known = known.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in categories))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     names = [f"c{i}" for i in range(len(categories))]
     labelled = texts.join(F.broadcast(sample.toDF("doc_id", *names)), "doc_id")
-    labelled = labelled.select("text", F.array(*names).alias("targets"))
+    labelled = labelled.select("text", F.struct("doc_id", F.array(*names).alias("targets")).alias("label"))
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for text, targets in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield features(text or "").tobytes(), targets
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                yield label["doc_id"], features(text or "").tobytes(), label["targets"]
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows, targets = [], []
@@ -140,7 +142,9 @@ def classify_toxicity(
         for model in train_chain([rows[i] for i in order], values):
             yield model.kept.tolist(), model.weights.tolist(), [*model.earlier.tolist(), model.bias]
 
-    examples = map_rows(labelled, prepared, "features binary, targets array<int>").repartition(1)
+    examples = map_rows(labelled, prepared, "doc_id long, features binary, targets array<int>")
+    examples = examples.groupBy("doc_id").agg(F.min(F.struct("features", "targets")).alias("example"))
+    examples = examples.select("example.*").repartition(1)
     model_schema = "kept array<long>, weights array<double>, others array<double>"
     chain = []
     for row in map_rows(examples, trained, model_schema).collect():

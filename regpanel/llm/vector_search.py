@@ -93,7 +93,8 @@ def nearest_vectors(
     has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
     vec_id, and a row never matches a query of its own vec_id. Vectors that are null or hold
     null or non-finite components take no part, neither do rows without a vec_id; missing
-    trailing components count as 0. Other columns are ignored.
+    trailing components count as 0. A repeated query row is asked once, while repeated data rows
+    are matches of their own. Other columns are ignored.
 
     Pivots are a sample of the data (``pivots`` rows). Every data row and query belongs to
     its nearest pivot. A summary of each cell (its k + 1 distances closest to the pivot)
@@ -103,7 +104,8 @@ def nearest_vectors(
     """
     context = embeddings.sparkSession.sparkContext
     data = materialize(scaled_vectors(embeddings, scale).filter("vec_id IS NOT NULL"), "vectors")
-    asked = materialize(scaled_vectors(queries, scale).filter("vec_id IS NOT NULL"), "vector-queries")
+    asked = scaled_vectors(queries, scale).filter("vec_id IS NOT NULL").distinct()
+    asked = materialize(asked, "vector-queries")
     width = max((x.agg(F.max(F.length("vector"))).first()[0] or 0) // 8 for x in (data, asked))
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -63,8 +63,8 @@ def test_packing_an_empty_table(spark, words_json):
 
 def test_context_limits_equal_direct_sums(spark):
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
-    texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(30))]
-    lengths = [len(byte_level_encoder(ranks).encode_ordinary(text or "")) for text in texts]
+    texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(30)), " " * 1_200_000 + "x"]
+    lengths = [len(byte_level_encoder(ranks).encode(text or "")) for text in texts]
     rows = {r.context_limit: r for r in context_limits(length_histogram(documents(spark, texts), ranks)).collect()}
     assert rows.keys() == set(lengths)
     for limit, row in rows.items():
@@ -74,3 +74,11 @@ def test_context_limits_equal_direct_sums(spark):
         assert row.tokens_kept + row.tokens_cut == sum(lengths)
         assert row["quantile"] == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
     assert context_limits(length_histogram(documents(spark, []), ranks)).count() == 0
+
+
+def test_long_white_space_is_split_like_the_pattern_does():
+    encoder = byte_level_encoder(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
+    run = " \n\t " * 30_000
+    for text in [run, run + "x", f"a{run} b{run}\x1c{run}c  ", f"\x1d{run}\x1f1"]:
+        assert encoder.encode(text) == encoder.texts.encode_ordinary(text)
+    assert len(encoder.encode("a" + "\n" * 2_000_000 + "b")) > 2
