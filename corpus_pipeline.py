@@ -25,14 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that an earlier document holds; those left without text go."""
-    kept = drop_repeated_lines(docs).filter("n_dropped = 0 OR trim(text) <> ''")
+    kept = drop_repeated_lines(docs).filter(r"n_dropped = 0 OR text RLIKE r'\S'")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every near-duplicate group."""
+    """The first document of every near-duplicate group, and documents without an id, which no group can name."""
     first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.filter("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
