@@ -97,9 +97,9 @@ def nearest_vectors(
     are matches of their own. Other columns are ignored.
 
     Pivots are a sample of the data (``pivots`` rows). Every data row and query belongs to
-    its nearest pivot. A summary of each cell (its k + 1 distances closest to the pivot)
-    bounds how far a query's k-th match can be, and a data row is sent only to the groups of
-    queries that it could reach within their bounds. Groups and data chunks have a bounded
+    its nearest pivot. A summary of each cell (the k + 1 vec_ids closest to the pivot) bounds
+    how far a query's k-th match can be, its own vec_id left out, and a data row is sent only
+    to the groups of queries that it could reach within their bounds. Groups and data chunks have a bounded
     size, so a cell with many rows, or many copies of one vector, spreads over many tasks.
     """
     context = embeddings.sparkSession.sparkContext
@@ -121,25 +121,34 @@ def nearest_vectors(
     cells = len(sample)
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        near = [np.array([])] * cells
+        near = [(np.array([]), np.array([], int))] * cells
         for batch in batches:
-            distances = space.value.distances(batch.column(0).to_pylist(), data=True)
+            ids = batch.column(0).to_numpy()
+            distances = space.value.distances(batch.column(1).to_pylist(), data=True)
             own = distances.argmin(axis=1)
             for cell in np.unique(own):
-                near[cell] = np.sort(np.concatenate([near[cell], distances[own == cell, cell]]))[: k + 1]
-        yield from ((cell, float(d)) for cell, part in enumerate(near) for d in part)
-
-    # k + 1 rows per cell and task; the window keeps the k + 1 smallest of each cell
-    order = Window.partitionBy("cell").orderBy("distance")
-    summary = map_rows(data.select("vector"), summaries, "cell int, distance double")
+                here = np.concatenate([near[cell][0], distances[own == cell, cell]])
+                here_ids = np.concatenate([near[cell][1], ids[own == cell]])
+                order = np.argsort(here, kind="stable")
+                first = np.sort(np.unique(here_ids[order], return_index=True)[1])[: k + 1]
+                near[cell] = here[order[first]], here_ids[order[first]]
+        yield from ((cell, int(i), float(d)) for cell, part in enumerate(near) for d, i in zip(*part))
+
+    # k + 1 vec_ids per cell and task; the window keeps the k + 1 closest of each cell
+    order = Window.partitionBy("cell").orderBy("distance", "vec_id")
+    summary = map_rows(data, summaries, "cell int, vec_id long, distance double")
+    summary = summary.groupBy("cell", "vec_id").agg(F.min("distance").alias("distance"))
     near = summary.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1).collect()
     near_cell, near_distance = np.array([r.cell for r in near], int), np.array([r.distance for r in near])
+    near_id = np.array([r.vec_id for r in near], int)
 
-    def bounds(vectors: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def bounds(ids: np.ndarray, vectors: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Distances to the pivots, and how far each query's k-th match can be at most."""
         distances = space.value.distances(vectors, data=False)
-        reach = np.sort(distances[:, near_cell] + near_distance, axis=1)
-        return distances, reach[:, k] * (1 + 1e-9) + 1e-3 if reach.shape[1] > k else np.full(len(vectors), np.inf)
+        if len(near) < k:
+            return distances, np.full(len(vectors), np.inf)
+        reach = np.where(near_id == ids[:, None], np.inf, distances[:, near_cell] + near_distance)
+        return distances, np.partition(reach, k - 1, axis=1)[:, k - 1] * (1 + 1e-9) + 1e-3
 
     def cell_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -158,7 +167,7 @@ def nearest_vectors(
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             vectors = batch.column(1).to_pylist()
-            distances, reach = bounds(vectors)
+            distances, reach = bounds(batch.column(0).to_numpy(), vectors)
             for vec_id, vector, d, r in zip(batch.column(0).to_pylist(), vectors, distances, reach):
                 cell = int(d.argmin())
                 # a match in another cell lies beyond the plane between the two pivots
