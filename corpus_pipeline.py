@@ -17,10 +17,16 @@ from regpanel.llm.simhash import near_duplicates
 from regpanel.storage import materialize
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, stored so that every read sees the same keys."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the classifier chain does not call toxic."""
-    scores = toxicity_scores(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.join(scores.filter("toxic").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that the classifier chain does not call toxic, each row judged by its own text."""
+    rows = numbered(docs)
+    scores = toxicity_scores(rows, spark.read.parquet(f"{tables_dir}/labels.parquet"), key="row_key")
+    return rows.join(scores.filter("toxic").select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,9 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.filter("size(spans) > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that repeat no passage of a benchmark item, each row judged by its own text."""
+    rows = numbered(docs)
+    texts = rows.select(F.col("row_key").alias("doc_id"), "text")
+    found = find_contamination(texts, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    hits = found.filter("size(spans) > 0").select(F.col("doc_id").alias("row_key"))
+    return rows.join(hits, "row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

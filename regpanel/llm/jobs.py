@@ -65,10 +65,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores documents for junk and then for toxicity, the categories in the labels table."""
+def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Scores documents, named by ``key``, for junk and then for toxicity, the categories in the labels table."""
     junk = (1 - F.col("quality")).alias("junk")
-    return classify_toxicity(documents, labels.select("doc_id", junk, "toxic"), ["junk", "toxic"])
+    return classify_toxicity(documents, labels.select("doc_id", junk, "toxic"), ["junk", "toxic"], key=key)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

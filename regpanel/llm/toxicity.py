@@ -103,7 +103,12 @@ def train_chain(rows: list[np.ndarray], targets: np.ndarray) -> list[LinearModel
 
 
 def classify_toxicity(
-    documents: DataFrame, labels: DataFrame, categories: list[str], training_rows: int = 12_000, threshold: float = 0.5
+    documents: DataFrame,
+    labels: DataFrame,
+    categories: list[str],
+    training_rows: int = 12_000,
+    threshold: float = 0.5,
+    key: str = "doc_id",
 ) -> DataFrame:
     """Probability and decision per category for every document.
 
@@ -113,7 +118,8 @@ def classify_toxicity(
     ``threshold`` on). Null and empty texts are scored like any text without words. Labels
     with a null are not used; of several labels for one document the largest counts, and of several
     texts under one doc_id the training takes one. Without usable labels of both kinds every document gets the
-    share of positive labels. Other columns are ignored.
+    share of positive labels. Other columns are ignored. The result names documents by the column
+    ``key`` instead of ``doc_id`` if given, so rows without an id or with a repeated one can be told apart.
 
     The chain is trained in one task on at most ``training_rows`` labelled documents, chosen
     by a hash of their id; only word features leave the executors that read the texts. All
@@ -154,6 +160,7 @@ def classify_toxicity(
         chain.append(model)
     if not chain:  # no labelled document
         chain = [LinearModel([], np.zeros((0, i)), np.zeros(0)) for i in range(len(categories))]
+    scanned = documents.select(F.col(key).cast("long"), F.col("text").cast("string"))
     models = documents.sparkSession.sparkContext.broadcast(chain)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -165,4 +172,4 @@ def classify_toxicity(
                 yield doc_id, *(value for chance in chances for value in (chance, chance >= threshold))
 
     columns = ", ".join(f"`{name}_probability` double, `{name}` boolean" for name in categories)
-    return map_rows(texts, scored, f"doc_id long, {columns}")
+    return map_rows(scanned, scored, f"`{key}` long, {columns}")
