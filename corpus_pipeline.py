@@ -16,6 +16,10 @@ from regpanel.llm.packing import pack_documents
 from regpanel.llm.simhash import near_duplicates
 from regpanel.storage import materialize
 
+#: A passage of so many words counts as copied; benchmark items with fewer may be everyday phrases.
+PASSAGE_WORDS = 10
+WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
+
 
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a unique ``row_key``, stored so that every read sees the same keys."""
@@ -42,10 +46,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item, each row judged by its own text."""
+    """Documents that repeat no passage of a benchmark item, each row judged by its own text.
+
+    Items shorter than a passage reject no document, as clean texts hold short phrases too.
+    """
     rows = numbered(docs)
     texts = rows.select(F.col("row_key").alias("doc_id"), "text")
-    found = find_contamination(texts, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    passages = benchmark.filter(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))) >= PASSAGE_WORDS)
+    found = find_contamination(texts, passages, PASSAGE_WORDS)
     hits = found.filter("size(spans) > 0").select(F.col("doc_id").alias("row_key"))
     return rows.join(hits, "row_key", "left_anti").select(*docs.columns)
 

@@ -21,8 +21,9 @@ def test_filters_judge_rows_without_or_with_repeated_ids(spark, tmp_path):
     assert not [r for r in kept if "grobian" in r.text]
     assert sorted(r.doc_id or 0 for r in kept if r.text.startswith("clean")) == [0, 900]
 
-    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    odd = [(None, f"x {PASSAGE}"), (None, "clean"), (7, f"{PASSAGE} y"), (7, "clean")]
+    items = [(1, PASSAGE), (2, "clean"), (3, "Clean, x!")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    odd = [(None, f"x {PASSAGE}"), (None, "clean x"), (7, f"{PASSAGE} y"), (7, "clean")]
     docs = spark.createDataFrame(odd, "doc_id long, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "clean"), (7, "clean")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "clean x"), (7, "clean")]
