@@ -22,8 +22,6 @@ WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 KNOWN_SHARE = 0.7
 #: Where a block that fits no notice as a whole is cut, coarsest first: into lines, then into sentences.
 CUTS = (re.compile(r"\n"), re.compile(r"(?<=[.!?])\s+"))
-#: Templates whose wording is compared, best compression first.
-COMPARED = 3
 SCHEMA = "license: string, start: long, end: long, reduction: double, different_words: long"
 
 
@@ -68,7 +66,7 @@ def identify(block: tuple[str, ...], least_share: float) -> tuple[str, float, in
     """License, size reduction and differing words of a block of words; None if no notice fits.
 
     The block is compressed once alone and once with each template as a dictionary. The
-    templates that save most are compared word by word: words of the block that the template
+    templates that save anything are compared word by word: words of the block that the template
     does not have in the same order differ. The fewest differences win, then the larger saving.
     A block too long to agree with even the longest template is not compressed at all.
     """
@@ -78,11 +76,13 @@ def identify(block: tuple[str, ...], least_share: float) -> tuple[str, float, in
     alone = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(text))
     savings = sorted(((1 - len(c.compress(text)) / alone, name) for name, (_, c) in _templates()[0].items()), reverse=True)
     fits = []
-    for saving, name in savings[:COMPARED]:
+    for saving, name in savings:
+        if saving <= 0:
+            break
         template = _templates()[0][name][0]
         blocks = SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks()
         different = len(block) - sum(b.size for b in blocks if b.size >= min(3, len(block)))
-        if saving > 0 and different <= (1 - least_share) * len(block):
+        if different <= (1 - least_share) * len(block):
             fits.append((different, -saving, name))
     if not fits:
         return None
