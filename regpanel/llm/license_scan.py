@@ -13,31 +13,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regpanel.llm.arrow import map_rows
-from regpanel.llm.license_templates import TEMPLATES
+from regpanel.llm.license_templates import KNOWN_BY_WORDING, NAMES, TELLING, TEMPLATES, WITHOUT_VERSION
 
 #: Words that only lines of a license notice are expected to hold.
 CUE = re.compile(r"licen[sc]e|copyright|rights reserved|redistribut|permission|warrant|public domain|merchantab", re.I)
-WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+#: A word, or a version number that may follow a short name directly, as in GPLv3.
+WORD = re.compile(r"(?<![a-z0-9])(?:l|a)?gpl(?=v?[0-9])|v?[0-9](?:\.[0-9])?(?![a-z0-9]|\.[0-9])|[a-z0-9]+(?:\.[0-9]+)*", re.I | re.A)
+VERSION = re.compile(r"v?([0-9])(\.[0-9])?")
 #: A line next to a cue belongs to the notice if this share of its words occurs in notices.
 KNOWN_SHARE = 0.7
-#: Where a block that fits no notice as a whole is cut, coarsest first: into lines, then into sentences.
-CUTS = (re.compile(r"\n"), re.compile(r"(?<=[.!?])\s+"))
+#: So many agreeing words show a license by its wording alone.
+TELLING_WORDS = 8
+#: Words that may stand between the name of a license and its version.
+BEFORE_VERSION = {"license", "licence", "version", "v"}
 SCHEMA = "license: string, start: long, end: long, reduction: double, different_words: long"
 
 
+def word_of(match: re.Match) -> str:
+    """The word in lower case; every version number is the same word, #."""
+    return "#" if VERSION.fullmatch(match[0].lower()) else match[0].lower()
+
+
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [word_of(match) for match in WORD.finditer(text)]
 
 
 @lru_cache(maxsize=1)
-def _templates() -> tuple[dict[str, tuple], frozenset[str]]:
-    """Per license its words and a compressor primed with its text; and the words of all notices."""
-    known = {}
+def _templates() -> tuple[dict[str, tuple], frozenset[str], frozenset[tuple]]:
+    """Per license its words, a compressor primed with them and its name; all words; and all telling word groups.
+
+    These groups are three words in a row of any notice, or two that name a license.
+    """
+    known, groups = {}, set()
     for name, text in TEMPLATES.items():
-        words = words_of(text)
+        words, named = words_of(text), re.compile(rf"\b(?:{NAMES[name]})(?!\w)")
         primed = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known[name] = words, zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False)
-    return known, frozenset(word for words, _ in known.values() for word in words)
+        known[name] = words, zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False), named
+        groups |= set(zip(words, words[1:], words[2:]))
+        groups |= {pair for pair in zip(words, words[1:]) if named.search(" ".join(pair))}
+    return known, frozenset(word for words, _, _ in known.values() for word in words), frozenset(groups)
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
@@ -47,8 +61,11 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
     notice_words, at, lines = _templates()[1], 0, []
     for line in text.split("\n"):
         words = words_of(line)
+        if not words:  # an empty line does not end a notice
+            at += len(line) + 1
+            continue
         cue = bool(CUE.search(line))
-        belongs = cue or bool(words) and sum(w in notice_words for w in words) >= KNOWN_SHARE * len(words)
+        belongs = cue or sum(w in notice_words for w in words) >= KNOWN_SHARE * len(words)
         lines.append((at, at + len(line), cue, belongs))
         at += len(line) + 1
     run: list[tuple] = []
@@ -61,56 +78,104 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
         run = []
 
 
+def _size(words: tuple[str, ...], compressor: zstandard.ZstdCompressor | None = None) -> int:
+    compressor = compressor or zstandard.ZstdCompressor(level=19, write_content_size=False)
+    return len(compressor.compress(" ".join(words).encode()))
+
+
+def _stretch(name: str, block: tuple[str, ...], least_share: float) -> tuple[int, int, int, int] | None:
+    """The part of the block that agrees best with a license: agreeing less differing words, start, end, differing.
+
+    It reaches from the first to the last run of agreeing words, differs in no telling word,
+    and names the license or has enough of its wording.
+    """
+    template, _, named = _templates()[0][name]
+    runs = []
+    for _, start, size in SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks():
+        if size >= 3 or size and named.search(" ".join(block[start : start + size])):
+            runs.append((start, start + size))
+    best = None
+    for first, (start, _) in enumerate(runs):
+        agreeing, before = 0, start
+        for run_start, end in runs[first:]:
+            if not TELLING.isdisjoint(block[before:run_start]):
+                break
+            agreeing, before = agreeing + end - run_start, end
+            different = end - start - agreeing
+            if different > (1 - least_share) * (end - start) or best and agreeing - different <= best[0]:
+                continue
+            by_wording = name in KNOWN_BY_WORDING and agreeing >= TELLING_WORDS
+            if by_wording or named.search(" ".join(block[start:end])):
+                best = agreeing - different, start, end, different
+    return best
+
+
 @lru_cache(maxsize=4_096)
-def identify(block: tuple[str, ...], least_share: float) -> tuple[str, float, int] | None:
-    """License, size reduction and differing words of a block of words; None if no notice fits.
+def identify(block: tuple[str, ...], least_share: float) -> tuple[str, int, int, float, int] | None:
+    """License, start and end in the block, size reduction and differing words of its clearest notice, if any.
 
     The block is compressed once alone and once with each template as a dictionary. The
     templates that save anything are compared word by word: words of the block that the template
-    does not have in the same order differ. The fewest differences win, then the larger saving.
-    A block too long to agree with even the longest template is not compressed at all.
+    does not have in the same order differ. The longest agreement wins, then the larger saving.
     """
-    if least_share * len(block) > max(len(words) for words, _ in _templates()[0].values()):
-        return None
-    text = " ".join(block).encode()
-    alone = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(text))
-    savings = sorted(((1 - len(c.compress(text)) / alone, name) for name, (_, c) in _templates()[0].items()), reverse=True)
-    fits = []
-    for saving, name in savings:
-        if saving <= 0:
-            break
-        template = _templates()[0][name][0]
-        blocks = SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks()
-        different = len(block) - sum(b.size for b in blocks if b.size >= min(3, len(block)))
-        if different <= (1 - least_share) * len(block):
-            fits.append((different, -saving, name))
+    alone, fits = _size(block), []
+    for name, (_, compressor, _) in _templates()[0].items():
+        saving = 1 - _size(block, compressor) / alone
+        if saving > 0 and (found := _stretch(name, block, least_share)):
+            fits.append((-found[0], -saving, name, *found[1:]))
     if not fits:
         return None
-    different, saving, name = min(fits)
-    return name, -saving, different
+    _, _, name, start, end, different = min(fits)
+    notice = block[start:end]
+    return name, start, end, 1 - _size(notice, _templates()[0][name][1]) / _size(notice), different
 
 
 def notices(text: str, least_share: float) -> Iterator[dict]:
-    """The license notices of a text. A block that fits none as a whole is tried line by line, then by sentence."""
-    for start, end in candidate_blocks(text):
-        yield from _notices_within(text, start, end, least_share, CUTS)
-
-
-def _notices_within(text: str, start: int, end: int, least_share: float, cuts: tuple) -> Iterator[dict]:
-    words = tuple(words_of(text[start:end]))
-    if not words or not CUE.search(text, start, end):
+    """The license notices of a text, wherever they stand in a line or sentence."""
+    longest = int(max(len(words) for words, _, _ in _templates()[0].values()) / least_share) + 1
+    groups = _templates()[2]
+    for block_start, block_end in candidate_blocks(text):
+        places = list(WORD.finditer(text, block_start, block_end))
+        words = [word_of(match) for match in places]
+        start = end = 0
+        for at in range(len(words) + 1):
+            size = 3 if tuple(words[at : at + 3]) in groups else 2 if tuple(words[at : at + 2]) in groups else 0
+            # words too far apart for one notice, or more words than two notices have, are looked at separately
+            if end and (at == len(words) or size and (at - end > (1 - least_share) * longest or at - start > 2 * longest)):
+                yield from _notices_within(text, places, words, start, end, least_share)
+                end = 0
+            if size:
+                start, end = start if end else at, max(end, at + size)
+
+
+def _notices_within(
+    text: str, places: list[re.Match], words: list[str], start: int, end: int, least_share: float
+) -> Iterator[dict]:
+    """The notices among the words from ``start`` to ``end``: the clearest one, and those before and after it."""
+    found = identify(tuple(words[start:end]), least_share) if start < end else None
+    if not found:
         return
-    if found := identify(words, least_share):
-        license_name, reduction, different = found
-        yield {
-            "license": license_name, "start": start, "end": end, "reduction": reduction, "different_words": different
-        }
-    elif cuts:
-        at = start
-        for cut in cuts[0].finditer(text, start, end):
-            yield from _notices_within(text, at, cut.start(), least_share, cuts[1:])
-            at = cut.end()
-        yield from _notices_within(text, at, end, least_share, cuts[1:])
+    name, first, last, reduction, different = found
+    first, last = start + first, start + last
+    yield from _notices_within(text, places, words, start, first, least_share)
+    after = last
+    if name not in WITHOUT_VERSION:
+        number = next((i for i in range(first, last) if words[i] == "#"), None)
+        if number is None:
+            while after < len(words) and words[after] in BEFORE_VERSION:
+                after += 1
+            if after < len(words) and words[after] == "#":
+                number, different, last = after, different + after + 1 - last, after + 1
+        if number is not None:
+            version = VERSION.fullmatch(places[number][0].lower())
+            name = f"{name}-{version[1]}{version[2] or '.0'}"
+    stop = places[last - 1].end()
+    while stop < len(text) and text[stop] in ".!)\"'/":
+        stop += 1
+    yield {
+        "license": name, "start": places[first].start(), "end": stop, "reduction": reduction, "different_words": different
+    }
+    yield from _notices_within(text, places, words, last, end, least_share)
 
 
 def find_licenses(documents: DataFrame, least_share: float = 0.85) -> DataFrame:
@@ -118,8 +183,9 @@ def find_licenses(documents: DataFrame, least_share: float = 0.85) -> DataFrame:
 
     ``notices`` lists ``license``, ``start`` and ``end`` in characters (end exclusive), the
     ``reduction`` in compressed size that the license's known notice brings, and
-    ``different_words``, the words not worded as there. At least ``least_share`` of the words
-    must agree. Null and empty texts have no notices; repeated rows are scanned separately;
+    ``different_words``, the words not worded as there. A notice reaches from its first to its
+    last agreeing words, whatever stands around it; at least ``least_share`` of its words must
+    agree. ``license`` ends in the version if the notice states one. Null and empty texts have no notices; repeated rows are scanned separately;
     other columns are ignored. Texts are scanned where they are read, without a shuffle.
     """
 

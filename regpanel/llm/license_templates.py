@@ -1,7 +1,10 @@
-"""Notices of common licenses as their publishers word them."""
+"""Notices of common licenses as their publishers word them, and the words that name each license.
+
+A version number in a notice stands for any version.
+"""
 
 TEMPLATES = {
-    "Apache-2.0": (
+    "Apache": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
         " compliance with the License. You may obtain a copy of the License at"
         " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,"
@@ -31,65 +34,30 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
-    "GPL-2.0": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
-        " option) any later version. This work is licensed under the GNU General Public License, version 2."
-    ),
-    "GPL-3.0": (
+    "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY"
         " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See"
         " the GNU General Public License for more details. This work is licensed under the GNU General Public"
-        " License, version 3."
+        " License, version 3. Licensed under the GPL v3. Licensed under the GNU GPL v3."
     ),
-    "LGPL-3.0": (
+    "LGPL": (
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser"
         " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
         " (at your option) any later version. This work is licensed under the GNU Lesser General Public License,"
-        " version 3."
+        " version 3. Licensed under the LGPL v3. Licensed under the GNU LGPL v3."
     ),
-    "AGPL-3.0": (
+    "AGPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
         " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
         " (at your option) any later version. This work is licensed under the GNU Affero General Public License,"
-        " version 3."
+        " version 3. Licensed under the AGPL v3. Licensed under the GNU AGPL v3."
     ),
-    "MPL-2.0": (
+    "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
         " was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
-    "CC-BY-4.0": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."
-        " To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/."
-        " Licensed under CC BY 4.0."
-    ),
-    "CC-BY-SA-4.0": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
-        " To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/."
-        " Licensed under CC BY-SA 4.0."
-    ),
-    "CC-BY-ND-4.0": (
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."
-        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nd/4.0/."
-        " Licensed under CC BY-ND 4.0."
-    ),
-    "CC-BY-NC-4.0": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
-        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/."
-        " Licensed under CC BY-NC 4.0."
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."
-        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nc-sa/4.0/."
-        " Licensed under CC BY-NC-SA 4.0."
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."
-        " To view a copy of this license, visit http://creativecommons.org/licenses/by-nc-nd/4.0/."
-        " Licensed under CC BY-NC-ND 4.0."
-    ),
     "Unlicense": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,"
         " publish, use, compile, sell, or distribute this software, either in source code form or as a compiled"
@@ -97,3 +65,43 @@ TEMPLATES = {
     ),
     "All-rights-reserved": "Copyright. All rights reserved. No part of this work may be reproduced without permission.",
 }
+
+#: Terms of the Creative Commons licenses: the short form, then the spellings in long notices.
+_TERMS = {
+    "BY": ("Attribution",) * 3,
+    "NC": ("NonCommercial", "Non-Commercial", "Noncommercial"),
+    "SA": ("ShareAlike", "Share Alike", "ShareAlike"),
+    "ND": ("NoDerivatives", "No Derivative Works", "NoDerivs"),
+}
+for _short in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+    _long = ["-".join(spelled) for spelled in zip(*(_TERMS[term] for term in _short.split("-")))]
+    TEMPLATES[f"CC-{_short}"] = (
+        f"This work is licensed under a Creative Commons {_long[0]} 4.0 International License."
+        f" To view a copy of this license, visit http://creativecommons.org/licenses/{_short.lower()}/4.0/."
+        f" Licensed under CC {_short} 4.0."
+        f" Licensed under the Creative Commons {_long[1]} 3.0 Unported License."
+        f" Licensed under the Creative Commons {_long[2]} License."
+    )
+
+#: How the lower-case words of a notice name its license.
+NAMES = {
+    "Apache": r"apache license|apache #",
+    "MIT": r"mit license|mit licence",
+    "BSD": r"bsd license|bsd licence|bsd # clause",
+    "ISC": r"isc license",
+    "GPL": r"gnu general public|gnu gpl|gpl #|the gpl|under gpl",
+    "LGPL": r"lesser general public|library general public|lgpl",
+    "AGPL": r"affero general public|agpl",
+    "MPL": r"mozilla public|mpl #",
+    "Unlicense": r"the unlicense|unencumbered software",
+    "All-rights-reserved": r"all rights reserved",
+} | {name: r"creative commons attribution|cc by|org licenses by" for name in TEMPLATES if name.startswith("CC-BY")}
+#: Licenses whose wording tells them apart even where the name is missing.
+KNOWN_BY_WORDING = {"Apache", "MIT", "BSD", "ISC", "Unlicense", "All-rights-reserved"}
+#: Licenses of which there is one version only, or whose versions are not told apart.
+WITHOUT_VERSION = {"MIT", "BSD", "ISC", "Unlicense", "All-rights-reserved"}
+#: Words that tell one license from another; a notice never differs in one of them.
+TELLING = frozenset(
+    "apache mit bsd isc lesser library affero mozilla eclipse zlib boost documentation cc0 zero gpl lgpl agpl mpl epl"
+    " sa nc nd sharealike alike noncommercial commercial noderivatives noderivs derivative".split()
+)
