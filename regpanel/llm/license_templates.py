@@ -58,6 +58,40 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
         " was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
+    "EPL": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html."
+        " Licensed under the Eclipse Public License, version 2.0. Licensed under the EPL 2.0."
+    ),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be"
+        " held liable for any damages arising from the use of this software. Permission is granted to anyone to use"
+        " this software for any purpose, including commercial applications, and to alter it and redistribute it"
+        " freely, subject to the following restrictions: The origin of this software must not be misrepresented; you"
+        " must not claim that you wrote the original software. Altered source versions must be plainly marked as such,"
+        " and must not be misrepresented as being the original software. This notice may not be removed or altered"
+        " from any source distribution. Licensed under the zlib License."
+    ),
+    "CC0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
+        " this work. This work is licensed under CC0 1.0 Universal. Licensed under the Creative Commons Zero 1.0"
+        " license. Released into the public domain under CC0. Licensed under a Creative Commons CC0 license."
+    ),
+    "Boost": (
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at"
+        " http://www.boost.org/LICENSE_1_0.txt)"
+    ),
+    "GFDL": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+        " Documentation License, Version 1.3 or any later version published by the Free Software Foundation; with no"
+        " Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. Licensed under the GFDL."
+    ),
+    "OFL": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "ODbL": (
+        "This database is made available under the Open Database License: http://opendatacommons.org/licenses/odbl/1.0/."
+        " Licensed under the Open Database License (ODbL) v1.0."
+    ),
+    "Artistic": "This is free software, licensed under the Artistic License 2.0.",
     "Unlicense": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,"
         " publish, use, compile, sell, or distribute this software, either in source code form or as a compiled"
@@ -93,13 +127,21 @@ NAMES = {
     "LGPL": r"lesser general public|library general public|lgpl",
     "AGPL": r"affero general public|agpl",
     "MPL": r"mozilla public|mpl #",
+    "EPL": r"eclipse public|epl #",
+    "zlib": r"zlib license",
+    "CC0": r"cc0|creative commons zero|waived all copyright",
+    "Boost": r"boost software",
+    "GFDL": r"free documentation|gfdl",
+    "OFL": r"open font",
+    "ODbL": r"open database|odbl",
+    "Artistic": r"artistic license",
     "Unlicense": r"the unlicense|unencumbered software",
     "All-rights-reserved": r"all rights reserved",
 } | {name: r"creative commons attribution|cc by|org licenses by" for name in TEMPLATES if name.startswith("CC-BY")}
 #: Licenses whose wording tells them apart even where the name is missing.
-KNOWN_BY_WORDING = {"Apache", "MIT", "BSD", "ISC", "Unlicense", "All-rights-reserved"}
+KNOWN_BY_WORDING = {"Apache", "MIT", "BSD", "ISC", "zlib", "Unlicense", "All-rights-reserved"}
 #: Licenses of which there is one version only, or whose versions are not told apart.
-WITHOUT_VERSION = {"MIT", "BSD", "ISC", "Unlicense", "All-rights-reserved"}
+WITHOUT_VERSION = {"MIT", "BSD", "ISC", "zlib", "Unlicense", "All-rights-reserved"}
 #: Words that tell one license from another; a notice never differs in one of them.
 TELLING = frozenset(
     "apache mit bsd isc lesser library affero mozilla eclipse zlib boost documentation cc0 zero gpl lgpl agpl mpl epl"
