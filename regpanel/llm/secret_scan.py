@@ -47,8 +47,8 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def randomness(string: str) -> tuple[int, int, float]:
-    """Inferred encoding, pairs of equal characters, and fit to a uniform random source.
+def randomness(string: str) -> tuple[int, float]:
+    """Inferred encoding, and fit to a uniform random source.
 
     Three tests ask whether the characters could be drawn evenly and independently from
     the encoding's alphabet: chi-squared of the character counts, the number of runs in the
@@ -74,22 +74,36 @@ def randomness(string: str) -> tuple[int, int, float]:
         centred = codes - codes.mean()
         serial = float((centred[1:] * centred[:-1]).sum() / (centred**2).sum())
         clustered = erfc(abs(serial) * sqrt(length / 2))
-    return encoding, int((counts * (counts - 1)).sum() // 2), min(1.0, 3 * min(uneven, runs, clustered))
+    return encoding, min(1.0, 3 * min(uneven, runs, clustered))
 
 
-def ordinary_chance(length: int, pairs: int, shares: np.ndarray) -> float:
-    """The chance that ``length`` characters of ordinary text have as few equal pairs as this.
+def pair_counts(text: str) -> np.ndarray:
+    """How often each pair of neighbouring ASCII characters occurs, as first * 128 + second; others count as NUL."""
+    codes = np.frombuffer(text.encode(), np.uint8).astype(np.int64)
+    codes[codes > 127] = 0
+    return np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
 
-    ``shares`` are the frequencies of the encoding's characters in ordinary text. Text
-    repeats its common letters, so a long string with few repeats is unlikely to be text,
-    while a short one never gets a small value.
+
+def ordinary_bits(pairs: np.ndarray) -> np.ndarray:
+    """Bits that ordinary text needs for each character after each other one, from its pair counts.
+
+    Pairs that are rare or missing there fall back on the frequency of the second character.
+    """
+    pairs = pairs.reshape(128, 128)
+    single = pairs.sum(axis=0) / max(pairs.sum(), 1)
+    after = pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
+    return -np.log2(0.9 * after + 0.09 * single + 0.01 / 128)
+
+
+def surprise(string: str, encoding: int, bits: np.ndarray) -> float:
+    """Bits by which a uniform random source explains the string better than ordinary text does.
+
+    Ordinary text has a string of surprise s or more with a chance of at most 2**-s; the
+    choice among the encodings is paid for.
     """
-    if not len(shares):
-        return 1.0
-    twice, thrice = float((shares**2).sum()), float((shares**3).sum())
-    all_pairs = length * (length - 1) / 2
-    variance = all_pairs * twice * (1 - twice) + length * (length - 1) * (length - 2) * (thrice - twice**2)
-    return erfc((all_pairs * twice - pairs) / sqrt(2 * max(variance, 1e-9))) / 2
+    codes = np.frombuffer(string.encode(), np.uint8)
+    uniform = (len(codes) - 1) * log2(len(ALPHABETS[encoding])) + log2(len(ALPHABETS))
+    return float(bits[codes[:-1], codes[1:]].sum()) - uniform
 
 
 def discovery_limits(histogram: list[tuple[int, int, int]], rate: float) -> dict[int, int]:
@@ -119,31 +133,30 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
 
     A string is reported as random if it passes the tests of :func:`randomness` and if, among
     all strings of its length band in the corpus, the expected share of ordinary text stays
-    under ``false_discovery_rate``. Ordinary character frequencies are counted over all texts.
+    under ``false_discovery_rate``. How ordinary a string is follows from its pairs of neighbouring
+    characters, counted over all texts without the strings that pass the tests.
     """
     scanned = materialize(
         map_rows(
             documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
             _scan,
             "doc_id long, known array<struct<kind: string, start: long, end: long>>,"
-            " candidates array<struct<start: long, end: long, encoding: int, length: int, pairs: long, fit: double>>,"
-            " characters array<long>",
+            " candidates array<struct<string: string, start: long, end: long, encoding: int, fit: double>>,"
+            " pairs array<long>",
         ),
         "secret-candidates",
     )
-    counted = scanned.filter("characters IS NOT NULL").select(F.posexplode("characters").alias("code", "n"))
-    totals = np.zeros(128)
+    counted = scanned.filter("pairs IS NOT NULL").select(F.posexplode("pairs").alias("code", "n")).filter("n != 0")
+    totals = np.zeros(128 * 128)
     for row in counted.groupBy("code").agg(F.sum("n").alias("n")).collect():
         totals[row.code] = row.n
-    shares = []
-    for alphabet in ALPHABETS:
-        own = totals[[ord(c) for c in alphabet]]
-        shares.append(own / own.sum() if own.sum() else own[:0])
+    bits = ordinary_bits(totals)
 
     def evidence(candidate: dict) -> tuple[int, int]:
-        band = sum(candidate["length"] >= least for least in LENGTH_BANDS)
-        chance = ordinary_chance(candidate["length"], candidate["pairs"], shares[candidate["encoding"]])
-        return band, floor(-4 * log2(max(chance, 1e-60))) if candidate["fit"] >= LEAST_FIT else 0
+        band = sum(len(candidate["string"]) >= least for least in LENGTH_BANDS)
+        if candidate["fit"] < LEAST_FIT:
+            return band, 0
+        return band, floor(4 * min(max(surprise(candidate["string"], candidate["encoding"], bits), 0), 200))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -170,20 +183,20 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Known forms and tested strings of each text; a batch's first row also counts its ASCII characters."""
+    """Known forms and tested strings of each text; a batch's last row also counts its ordinary character pairs."""
     for batch in batches:
         texts = [text or "" for text in batch.column(1).to_pylist()]
-        characters = np.zeros(256, np.int64)
-        for text in texts:
-            characters += np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
-        counts = characters[:128].tolist()
-        for doc_id, text in zip(batch.column(0).to_pylist(), texts):
+        pairs = pair_counts("\n".join(texts))
+        for left, doc_id, text in zip(range(len(texts) - 1, -1, -1), batch.column(0).to_pylist(), texts):
             known = [{"kind": kind, "start": start, "end": end} for kind, start, end in known_forms(text)]
             candidates = []
             for match in CANDIDATE.finditer(text):
                 string = match[0].rstrip("=")
-                encoding, pairs, fit = randomness(string)
-                place = {"start": match.start(), "end": match.end(), "length": len(string)}
-                candidates.append(place | {"encoding": encoding, "pairs": pairs, "fit": fit})
-            yield doc_id, known, candidates, counts
-            counts = None
+                encoding, fit = randomness(string)
+                if fit >= LEAST_FIT:
+                    codes = np.frombuffer(string.encode(), np.uint8).astype(np.int64)
+                    np.subtract.at(pairs, codes[:-1] * 128 + codes[1:], 1)
+                place = {"string": string if fit >= LEAST_FIT else string[:LENGTH_BANDS[-1]]}
+                place |= {"start": match.start(), "end": match.end()}
+                candidates.append(place | {"encoding": encoding, "fit": fit})
+            yield doc_id, known, candidates, None if left else pairs.tolist()
