@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regpanel.llm.byte_pairs import decode_ids, encode_texts
 from regpanel.llm.decontamination import find_contamination
 from regpanel.llm.license_scan import find_licenses
 from regpanel.llm.line_dedup import drop_repeated_lines
@@ -110,3 +111,12 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that each context limit keeps, over all documents."""
     return context_limits(length_histogram(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document by a byte-level vocabulary, and the text that they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    encoded = encoded.withColumns({"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)})
+    decoded = decode_ids(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
