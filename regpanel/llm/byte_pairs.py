@@ -6,7 +6,7 @@ import base64
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -40,7 +40,7 @@ class BytePairEncoder(dict):
     compatible neighbours are emptied when they hold ``limit`` entries.
     """
 
-    def __init__(self, rank_file: bytes, limit: int = 500_000):
+    def __init__(self, rank_file: bytes, limit: int = 250_000):
         super().__init__()
         lines = map(bytes.split, rank_file.splitlines())
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
@@ -50,10 +50,15 @@ class BytePairEncoder(dict):
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[str, int], list | None] = {}
         self.prefixes: dict[int, int] = {}
-        self.matcher = ahocorasick.Automaton()
+
+    @cached_property
+    def matcher(self) -> ahocorasick.Automaton:
+        """Finds the reversed tokens; workers that only decode never build it."""
+        matcher = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.matcher.add_word(token[::-1], rank)
-        self.matcher.make_automaton()
+            matcher.add_word(token[::-1], rank)
+        matcher.make_automaton()
+        return matcher
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.piece_ids(piece.encode().decode("latin-1"))
