@@ -39,13 +39,17 @@ def lenient_integral(col: Column | str) -> Column:
 
     The decimal cast accepts exactly plain decimal notation (sign, digits, fraction,
     exponent) and rejects ``inf``, ``nan`` and type suffixes; digits of other scripts are
-    replaced first, as it would accept them. With 28 decimals no written fraction is rounded
-    away. Referencing the text once keeps the generated code small enough for the JIT on
-    this per-line hot path.
+    replaced first, as it would accept them. It rounds away what comes after 28 decimals, as in
+    ``1e-30``. A text that is long enough or has a negative exponent must therefore have the same
+    digits as its value, outer zeros aside.
     """
-    ascii_only = F.regexp_replace(_col(col).cast("string"), "[^ -~]", "?")
-    d = ascii_only.try_cast("decimal(38,28)")
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    text = F.regexp_replace(_col(col).cast("string"), "[^ -~]", "?")
+    d = text.try_cast("decimal(38,28)")
+    whole = d.try_cast("int")
+    written = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    exact = (F.length(text) <= 28) & ~F.contains(text, F.lit("-"))
+    exact |= written == F.btrim(F.abs(whole.cast("long")).cast("string"), F.lit("0"))
+    return F.when((d == F.floor(d)) & exact, whole)
 
 
 def bare_cell(col: Column | str) -> Column:

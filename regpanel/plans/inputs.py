@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regpanel.functions import DECIMAL_PATTERN, WHITE_SPACE
 from regpanel.operators.filters import Selection, apply_selection
-from regpanel.sources.panel_store import stored_panel
-from regpanel.sources.tables import table_path
+from regpanel.operators.arrivals import line_totals
+from regpanel.sources.panel_store import stored_panel, stored_result
+from regpanel.sources.tables import read_table, table_path
 
 WIDE = "registrations_wide"
 QUARTERLY = "growth_quarterly"
@@ -20,6 +21,12 @@ def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_panel(spark, table_path(tables_dir, WIDE))
 
 
+def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed lines of the wide export (see ``line_totals``), stored once per version of the export."""
+    build = lambda: line_totals(read_table(spark, tables_dir, WIDE))
+    return stored_result(spark, "lines", [table_path(tables_dir, WIDE)], build, "line-totals-1")
+
+
 def filtered(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """F: the panel under a selection (default: the 15 largest makers, no negative rows)."""
     return apply_selection(panel(spark, tables_dir), selection)
@@ -46,7 +53,10 @@ def sql_number(expr: str) -> str:
 def sql_integral(expr: str) -> str:
     """DuckDB: an integral plain decimal number ('2023', '2023.0', '2.023e3') as INTEGER, else NULL."""
     d = f"TRY_CAST({expr} AS DECIMAL(38,28))"
-    return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END"
+    # the cast rounds after 28 decimals, so the written digits must be those of the value, outer zeros aside
+    written = f"trim(regexp_replace({expr}, '[eE].*|[^0-9]', '', 'g'), '0')"
+    same = f"{written} = trim(CAST(abs(TRY_CAST({d} AS BIGINT)) AS VARCHAR), '0')"
+    return f"CASE WHEN {d} = floor({d}) AND {same} THEN TRY_CAST({d} AS INTEGER) END"
 
 
 def _sql_cell(col: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regpanel import schema as S
 from regpanel.operators.ingest import clean_quarterly, wide_to_quarterly
 from regpanel.sources.tables import read_export
+from regpanel.storage import materialize
 
 # Columns of the loaded panel: the panel plus the precomputed export's line id and region.
 LOADED_PANEL_TYPES = (
@@ -43,6 +44,16 @@ def _try_read(spark: SparkSession, path: str, fmt: str) -> tuple[DataFrame | Non
         return None, err
 
 
+def _store_readable(cleaned: DataFrame) -> tuple[DataFrame | None, Exception | None]:
+    """The rows of ``cleaned`` stored, or the error that reading some of their files gave."""
+    try:
+        return materialize(cleaned, "precomputed-panel"), None
+    except (PySparkException, Py4JJavaError) as err:
+        if "FAILED_READ_FILE" not in str(err):
+            raise
+        return None, err
+
+
 def load_panel(
     spark: SparkSession,
     quarterly_path: str,
@@ -51,8 +62,9 @@ def load_panel(
 ) -> DataFrame:
     """The quarterly panel, preferring the precomputed export at ``quarterly_path``.
 
-    When that export can be read, the result is its cleaned form and the wide export is
-    not touched. Otherwise the panel is built from the wide export at ``wide_path``, with
+    When every file of that export can be read, the result is its cleaned form, stored under the
+    checkpoint directory, and the wide export is not touched. Otherwise, also when only one file
+    of several is corrupt, the panel is built from the wide export at ``wide_path``, with
     ``line_no`` and ``region`` null. Fails with :class:`PanelUnavailableError` naming
     both inputs when neither can be read.
     """
@@ -60,14 +72,16 @@ def load_panel(
     if quarterly is not None:
         try:
             cleaned = clean_quarterly(quarterly)
-            return cleaned.select(
-                *[
-                    (F.col(name) if name in cleaned.columns else F.lit(None)).cast(kind).alias(name)
-                    for name, kind in LOADED_PANEL_TYPES
-                ]
-            )
         except READ_ERRORS as err:
             q_err = err
+        else:
+            columns = [
+                (F.col(name) if name in cleaned.columns else F.lit(None)).cast(kind).alias(name)
+                for name, kind in LOADED_PANEL_TYPES
+            ]
+            stored, q_err = _store_readable(cleaned.select(*columns))
+            if stored is not None:
+                return stored
     wide, w_err = _try_read(spark, wide_path, fmt)
     if wide is None:
         raise PanelUnavailableError(
@@ -80,4 +94,3 @@ def load_panel(
         *S.PANEL_COLUMNS,
         F.lit(None).cast("string").alias("region"),
     )
-

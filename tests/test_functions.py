@@ -82,5 +82,8 @@ def test_parsing_takes_the_whole_text(spark):
     assert _eval(spark, ["45\n", "45"], month_count) == [0, 45]
     years = ["2023", "2023.0", "2.023e3", "2023.0000000001", "２０２３", "-5", "99999999999", "", None]
     assert _eval(spark, years, lenient_integral) == [2023, 2023, 2023, None, None, -5, None, None, None]
+    # decimals too small to be kept by the cast still count
+    tiny = ["1e-30", "2023." + "0" * 30 + "1", "2023." + "0" * 30, "-0.0", "20230e-1", "0e5", "2e3", "-20.0e1"]
+    assert _eval(spark, tiny, lenient_integral) == [None, None, 2023, 0, 2023, 0, 2000, -200]
     times = ["2023-01-02 10:20:59", "2023-01-02 10:20:60", "2023-01-02"]
     assert _eval(spark, times, lenient_timestamp_ntz) == [dt.datetime(2023, 1, 2, 10, 20, 59), None, dt.datetime(2023, 1, 2)]

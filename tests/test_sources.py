@@ -83,3 +83,20 @@ def test_corrupt_inputs_fall_back_or_are_named(spark, small_dir, tmp_path):
     with pytest.raises(PanelUnavailableError) as failure:
         load_panel(spark, str(broken), str(other))
     assert "broken.parquet" in str(failure.value) and "other.parquet" in str(failure.value)
+
+
+def test_one_corrupt_file_among_several_falls_back(spark, small_dir, tmp_path):
+    from regpanel.sources.panel_store import stored_loaded_panel
+
+    folder, wide = tmp_path / "quarterly.parquet", f"{small_dir}/registrations_wide.parquet"
+    spark.read.parquet(f"{small_dir}/growth_quarterly.parquet").repartition(4).write.parquet(str(folder))
+    assert load_panel(spark, str(folder), wide).where("line_no IS NULL").count() == 0
+    part = sorted(folder.glob("part-*"))[2]
+    content = bytearray(part.read_bytes())
+    content[4 : len(content) // 2] = bytes(len(content) // 2 - 4)  # deliberately corrupt pages; the footer stays
+    part.write_bytes(content)
+    (folder / f".{part.name}.crc").unlink()
+    expected = sorted(map(str, wide_to_quarterly(spark.read.parquet(wide)).select("maker", "year_quarter").collect()))
+    for panel in (load_panel(spark, str(folder), wide), stored_loaded_panel(spark, str(folder), wide)):
+        assert panel.where("line_no IS NOT NULL").count() == 0
+        assert sorted(map(str, panel.select("maker", "year_quarter").collect())) == expected
