@@ -21,6 +21,7 @@ _MODULES = (
     "incremental",
     "domain",
     "quality",
+    "arrivals",
 )
 
 

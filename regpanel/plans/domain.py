@@ -1,16 +1,17 @@
-"""Further analyses of the registration data: seasonality, regions, monthly growth, share shifts and outliers."""
+"""Further analyses of the registration data: seasonality, regions, monthly growth, shifts, outliers and what drives growth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regpanel.operators import arrivals, levels
 from regpanel.operators.filters import Selection
 from regpanel.operators.monthly import monthly_growth_profile as monthly_profile
 from regpanel.operators.regions import region_category_volume as regions
 from regpanel.operators.seasonality import category_seasonality as seasonality
 from regpanel.operators.shifts import growth_outliers as outliers
 from regpanel.operators.shifts import market_share_shift as share_shift
-from regpanel.plans.inputs import FILTERED_CTE, MONTHLY, PANEL_CTE, WIDE, filtered, panel, sql_trim
+from regpanel.plans.inputs import FILTERED_CTE, MONTHLY, PANEL_CTE, WIDE, filtered, lines, panel, sql_number, sql_trim
 from regpanel.sources.tables import read_table
 
 
@@ -100,3 +101,52 @@ g AS (SELECT maker, vehicle_type, year, quarter, registrations, qoq_growth_pct,
 z AS (SELECT *, CASE WHEN n >= 8 AND spread > 0 THEN (qoq_growth_pct - usual) / spread END AS score FROM g)
 SELECT * EXCLUDE (n), coalesce(abs(score) > 3.5, false) AS outlier FROM z
 """
+
+
+def growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each quarter's change over the year before, split by maker, category and region."""
+    return arrivals.growth_drivers(lines(spark, tables_dir))
+
+
+_BARE = "translate({}, ', ''\"', '')"
+GROWTH_DRIVERS_SQL = "WITH " + PANEL_CTE.replace(
+    f"SELECT {sql_trim('maker')} AS maker",
+    f"SELECT CASE WHEN {sql_trim('state')} <> '' THEN {sql_trim('state')} END AS state, "
+    + ", ".join(
+        "greatest(" + ", ".join(sql_number(_BARE.format(m)) for m in months) + f") >= 0 AS r{q}"
+        for q, months in enumerate((("jan", "feb", "mar"), ("apr", "may", "jun"), ("jul", "aug", "sep"), ("oct", "nov", "dec")), 1)
+    )
+    + f", {sql_trim('maker')} AS maker",
+    1,
+) + """,
+cells AS (
+  SELECT maker, vehicle_type, state, year, u.quarter, u.v, u.r
+  FROM (SELECT *, unnest([{'quarter': 1, 'v': jan + feb + mar, 'r': r1}, {'quarter': 2, 'v': apr + may + jun, 'r': r2},
+                          {'quarter': 3, 'v': jul + aug + sep, 'r': r3}, {'quarter': 4, 'v': oct + nov + dec, 'r': r4}]) AS u
+        FROM wide_kept)
+),
+named AS (
+  SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS name, year, quarter, v FROM cells
+  UNION ALL SELECT 'maker', maker, year, quarter, v FROM cells
+  UNION ALL SELECT 'vehicle_type', vehicle_type, year, quarter, v FROM cells
+  UNION ALL SELECT 'state', state, year, quarter, v FROM cells
+),
+reported AS (SELECT DISTINCT year, quarter FROM cells WHERE r),
+compared AS (SELECT a.* FROM reported a JOIN reported b ON b.year = a.year - 1 AND b.quarter = a.quarter),
+sums AS (
+  SELECT c.year, c.quarter, dimension, name, coalesce(sum(v) FILTER (n.year = c.year), 0) AS volume,
+         coalesce(sum(v) FILTER (n.year < c.year), 0) AS previous_volume
+  FROM compared c JOIN named n ON n.quarter = c.quarter AND n.year IN (c.year, c.year - 1) GROUP BY ALL
+)
+SELECT s.*, s.volume - s.previous_volume AS change,
+       CASE WHEN t.previous_volume > 0 THEN (s.volume - s.previous_volume) / t.previous_volume * 100 END AS contribution_pct
+FROM sums s JOIN sums t ON t.dimension = 'total' AND t.year = s.year AND t.quarter = s.quarter
+"""
+
+
+def growth_change_points(
+    spark: SparkSession, tables_dir: str, min_quarters: int = 4, penalty: float = 1.0
+) -> DataFrame:
+    """The quarters in which a maker's registrations in a category moved to a lasting new level."""
+    reported = arrivals.reported_quarters(lines(spark, tables_dir))
+    return levels.growth_change_points(panel(spark, tables_dir), reported, min_quarters, penalty)

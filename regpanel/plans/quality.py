@@ -9,6 +9,7 @@ from regpanel.operators import quality as Q
 from regpanel.operators.ingest import clean_quarterly
 from regpanel.operators.late import late_export_report as late_report
 from regpanel.operators.late import late_growth_changes
+from regpanel.operators.names import maker_name_matches as name_matches
 from regpanel.operators.offices import office_coverage as coverage
 from regpanel.plans.inputs import PANEL_CTE, QUARTERLY, WIDE, panel, sql_integral, sql_number, sql_trim
 from regpanel.plans.panel import CLEAN_QUARTERLY_PANEL_SQL
@@ -67,6 +68,11 @@ FROM v
 """
 
 
+def maker_name_matches(spark: SparkSession, tables_dir: str, max_edit_pct: int = 10) -> DataFrame:
+    """Maker names that are probably misspellings of another maker's."""
+    return name_matches(maker_spellings(spark, tables_dir), max_edit_pct)
+
+
 def panel_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The precomputed panel against the one built from the wide export, key by key."""
     return Q.panel_reconciliation(clean_quarterly(read_table(spark, tables_dir, QUARTERLY)), panel(spark, tables_dir))

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-MODULES = ["panel", "growth", "market", "rankings", "compare", "reports", "views", "exports", "incremental", "domain", "quality"]
+MODULES = ["panel", "growth", "market", "rankings", "compare", "reports", "views", "exports", "incremental", "domain", "quality", "arrivals"]
 TABLES = ("registrations_wide", "growth_quarterly", "growth_monthly", "filter_views", "office_register")
 
 
