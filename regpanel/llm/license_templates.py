@@ -1,6 +1,6 @@
 """Notices of common licenses as their publishers word them, and the words that name each license.
 
-A version number in a notice stands for any version.
+A version number in a notice stands for any version. Line feeds separate the wordings of a license.
 """
 
 TEMPLATES = {
@@ -19,7 +19,7 @@ TEMPLATES = {
         " copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the"
         " following conditions: The above copyright notice and this permission notice shall be included in all"
         " copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF"
-        " ANY KIND, EXPRESS OR IMPLIED. Licensed under the MIT License. Released under the MIT License."
+        " ANY KIND, EXPRESS OR IMPLIED.\nLicensed under the MIT License.\nReleased under the MIT License."
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
@@ -39,20 +39,20 @@ TEMPLATES = {
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY"
         " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See"
-        " the GNU General Public License for more details. This work is licensed under the GNU General Public"
-        " License, version 3. Licensed under the GPL v3. Licensed under the GNU GPL v3."
+        " the GNU General Public License for more details.\nThis work is licensed under the GNU General Public"
+        " License, version 3.\nLicensed under the GPL v3.\nLicensed under the GNU GPL v3."
     ),
     "LGPL": (
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser"
         " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
-        " (at your option) any later version. This work is licensed under the GNU Lesser General Public License,"
-        " version 3. Licensed under the LGPL v3. Licensed under the GNU LGPL v3."
+        " (at your option) any later version.\nThis work is licensed under the GNU Lesser General Public License,"
+        " version 3.\nLicensed under the LGPL v3.\nLicensed under the GNU LGPL v3."
     ),
     "AGPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
         " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
-        " (at your option) any later version. This work is licensed under the GNU Affero General Public License,"
-        " version 3. Licensed under the AGPL v3. Licensed under the GNU AGPL v3."
+        " (at your option) any later version.\nThis work is licensed under the GNU Affero General Public License,"
+        " version 3.\nLicensed under the AGPL v3.\nLicensed under the GNU AGPL v3."
     ),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
@@ -61,7 +61,7 @@ TEMPLATES = {
     "EPL": (
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
         " v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html."
-        " Licensed under the Eclipse Public License, version 2.0. Licensed under the EPL 2.0."
+        "\nLicensed under the Eclipse Public License, version 2.0.\nLicensed under the EPL 2.0."
     ),
     "zlib": (
         "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be"
@@ -70,12 +70,12 @@ TEMPLATES = {
         " freely, subject to the following restrictions: The origin of this software must not be misrepresented; you"
         " must not claim that you wrote the original software. Altered source versions must be plainly marked as such,"
         " and must not be misrepresented as being the original software. This notice may not be removed or altered"
-        " from any source distribution. Licensed under the zlib License."
+        " from any source distribution.\nLicensed under the zlib License."
     ),
     "CC0": (
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
-        " this work. This work is licensed under CC0 1.0 Universal. Licensed under the Creative Commons Zero 1.0"
-        " license. Released into the public domain under CC0. Licensed under a Creative Commons CC0 license."
+        " this work.\nThis work is licensed under CC0 1.0 Universal.\nLicensed under the Creative Commons Zero 1.0"
+        " license.\nReleased into the public domain under CC0.\nLicensed under a Creative Commons CC0 license."
     ),
     "Boost": (
         "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at"
@@ -84,12 +84,12 @@ TEMPLATES = {
     "GFDL": (
         "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
         " Documentation License, Version 1.3 or any later version published by the Free Software Foundation; with no"
-        " Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. Licensed under the GFDL."
+        " Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.\nLicensed under the GFDL."
     ),
     "OFL": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
     "ODbL": (
         "This database is made available under the Open Database License: http://opendatacommons.org/licenses/odbl/1.0/."
-        " Licensed under the Open Database License (ODbL) v1.0."
+        "\nLicensed under the Open Database License (ODbL) v1.0."
     ),
     "Artistic": "This is free software, licensed under the Artistic License 2.0.",
     "Unlicense": (
@@ -112,11 +112,20 @@ for _short in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
     TEMPLATES[f"CC-{_short}"] = (
         f"This work is licensed under a Creative Commons {_long[0]} 4.0 International License."
         f" To view a copy of this license, visit http://creativecommons.org/licenses/{_short.lower()}/4.0/."
-        f" Licensed under CC {_short} 4.0."
-        f" Licensed under the Creative Commons {_long[1]} 3.0 Unported License."
-        f" Licensed under the Creative Commons {_long[2]} License."
+        f"\nLicensed under CC {_short} 4.0.\nContent is available under CC {_short} 4.0."
+        f"\nLicensed under the Creative Commons {_long[1]} 3.0 Unported License."
+        f"\nLicensed under the Creative Commons {_long[2]} License."
     )
 
+#: The identifiers that source files state in one line.
+SPDX = {
+    "Apache": "Apache-2.0", "MIT": "MIT", "BSD": "BSD-3-Clause", "ISC": "ISC", "GPL": "GPL-3.0", "LGPL": "LGPL-3.0",
+    "AGPL": "AGPL-3.0", "MPL": "MPL-2.0", "EPL": "EPL-2.0", "zlib": "Zlib", "CC0": "CC0-1.0", "Boost": "BSL-1.0",
+    "GFDL": "GFDL-1.3", "OFL": "OFL-1.1", "ODbL": "ODbL-1.0", "Artistic": "Artistic-2.0", "Unlicense": "Unlicense",
+} | {name: f"{name}-4.0" for name in TEMPLATES if name.startswith("CC-BY")}
+for _name, _identifier in SPDX.items():
+    TEMPLATES[_name] += f"\nSPDX-License-Identifier: {_identifier}"
+
 #: How the lower-case words of a notice name its license.
 NAMES = {
     "Apache": r"apache license|apache #",
@@ -138,6 +147,9 @@ NAMES = {
     "Unlicense": r"the unlicense|unencumbered software",
     "All-rights-reserved": r"all rights reserved",
 } | {name: r"creative commons attribution|cc by|org licenses by" for name in TEMPLATES if name.startswith("CC-BY")}
+for _name in ("MIT", "BSD", "ISC", "zlib", "Artistic", "Unlicense", "OFL"):
+    NAMES[_name] += f"|identifier {_name.lower()}"
+NAMES["Boost"] += "|identifier bsl"
 #: Licenses whose wording tells them apart even where the name is missing.
 KNOWN_BY_WORDING = {"Apache", "MIT", "BSD", "ISC", "zlib", "Unlicense", "All-rights-reserved"}
 #: Licenses of which there is one version only, or whose versions are not told apart.
@@ -147,3 +159,9 @@ TELLING = frozenset(
     "apache mit bsd isc lesser library affero mozilla eclipse zlib boost documentation cc0 zero gpl lgpl agpl mpl epl"
     " sa nc nd sharealike alike noncommercial commercial noderivatives noderivs derivative".split()
 )
+#: Words that make another license of the name before or after them.
+MODIFIERS = frozenset(
+    "lesser library affero zero sa nc nd sharealike alike noncommercial noderivatives noderivs derivative".split()
+)
+#: A notice that differs in one of these words says that a license does not apply.
+NEGATIONS = frozenset("not never nor isn aren wasn weren longer".split())
