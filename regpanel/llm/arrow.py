@@ -15,6 +15,14 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def unused_name(columns: Iterable[str], name: str) -> str:
+    """``name``, with underscores added until no column has it in any case."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def map_rows(rows: DataFrame, make_rows: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str) -> DataFrame:
     """Applies ``make_rows`` to each partition's batches and collects the tuples it yields into rows.
 

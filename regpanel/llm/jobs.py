@@ -23,6 +23,9 @@ from regpanel.llm.token_histogram import context_limits, length_histogram
 from regpanel.llm.toxicity import classify_toxicity
 from regpanel.llm.vector_search import nearest_vectors
 
+#: Context lengths that models are commonly trained with.
+USUAL_LIMITS = tuple(1 << power for power in range(9, 21))
+
 
 def tokenizer_file(name: str) -> bytes:
     """A tokenizer file of the folder that TOKENIZER_DIR names, read once by the driver."""
@@ -109,8 +112,9 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens that each context limit keeps, over all documents."""
-    return context_limits(length_histogram(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")))
+    """Documents and tokens that each context limit keeps, over all documents, usual limits included."""
+    histogram = length_histogram(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return context_limits(histogram, USUAL_LIMITS)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,10 @@ ID_BYTES = 4
 
 
 class _Windows:
-    """The open windows of one task. A piece is (doc_id, start, doc_tokens, ids)."""
+    """The open windows of one task. A piece is (doc_id, start, doc_tokens, ids).
+
+    ``ids`` is a view of the document's packed ids, so cutting a piece copies nothing.
+    """
 
     def __init__(self, size: int, slots: int, max_gap: int, first_id: int):
         self.size, self.slots, self.max_gap, self.next_id = size, slots, max_gap, first_id
@@ -65,7 +68,7 @@ class _Windows:
         """The rows of pieces in windows still open; they have no sequence yet."""
         for _, pieces in self.open:
             for doc_id, start, doc_tokens, ids in pieces:
-                yield doc_id, start, len(ids) // ID_BYTES, doc_tokens, ids, None, None
+                yield doc_id, start, len(ids) // ID_BYTES, doc_tokens, bytes(ids), None, None
 
     def close(self) -> Iterator[tuple]:
         """Joins the pieces of all open windows end to end and yields their sequences."""
@@ -86,7 +89,7 @@ class _Windows:
         offset = 0
         for doc_id, start, doc_tokens, ids in pieces:
             length = len(ids) // ID_BYTES
-            yield doc_id, start, length, doc_tokens, ids, self.next_id, offset
+            yield doc_id, start, length, doc_tokens, bytes(ids), self.next_id, offset
             offset += length
         self.next_id += 1
 
@@ -126,11 +129,12 @@ def pack_documents(
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
-                yield doc_id, 0, len(ids) // ID_BYTES, ids
+                yield doc_id, 0, len(ids) // ID_BYTES, memoryview(ids)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
+            *columns, ids = (column.to_pylist() for column in batch.columns)
+            yield from zip(*columns, map(memoryview, ids))
 
     def packing(read, turn: int, last: bool):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:

@@ -35,6 +35,8 @@ ALPHABETS = (
 )
 #: Lower ends of the length bands that have a false-discovery limit each.
 LENGTH_BANDS = (20, 24, 32, 48, 64, 96)
+#: Bytes whose neighbours are counted at once.
+SLICE = 1_000_000
 #: Strings that fit a uniform source worse than this fail the battery.
 LEAST_FIT = 0.001
 
@@ -79,9 +81,12 @@ def randomness(string: str) -> tuple[int, float]:
 
 def pair_counts(text: str) -> np.ndarray:
     """How often each pair of neighbouring ASCII characters occurs, as first * 128 + second; others count as NUL."""
-    codes = np.frombuffer(text.encode(), np.uint8).astype(np.int64)
-    codes[codes > 127] = 0
-    return np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
+    codes, pairs = np.frombuffer(text.encode(), np.uint8), np.zeros(128 * 128, np.int64)
+    for at in range(0, len(codes) - 1, SLICE):  # wide integers only for a slice at a time
+        part = codes[at : at + SLICE + 1].astype(np.int64)
+        part[part > 127] = 0
+        pairs += np.bincount(part[:-1] * 128 + part[1:], minlength=128 * 128)
+    return pairs
 
 
 def ordinary_bits(pairs: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,18 +35,23 @@ def length_histogram(documents: DataFrame, rank_file: bytes) -> DataFrame:
     return materialize(lengths.groupBy("tokens").agg(F.count("*").alias("documents")), "length-histogram")
 
 
-def context_limits(histogram: DataFrame) -> DataFrame:
-    """What each context limit keeps and cuts, for every length that occurs as the limit.
+def context_limits(histogram: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
+    """What each context limit keeps and cuts, for every length that occurs and all given ``limits``.
 
     Columns: ``context_limit``; ``documents`` of exactly that length; ``documents_longer``;
     ``quantile``, the share of documents that fit whole; ``tokens_kept`` when each document
-    is cut at the limit; ``tokens_cut``. Between two rows every value but the quantile
-    changes linearly with the limit, so the rows answer any limit. An empty histogram gives
-    no rows.
+    is cut at the limit; ``tokens_cut``. Between two rows ``documents_longer`` and ``quantile``
+    stay as they are at the lower one, and the token sums change evenly with the limit. An empty
+    histogram gives no rows.
 
     Sums over greater lengths run inside bands of lengths, and a band's own sum over the
     bands above it is added, so no task has to sort all lengths.
     """
+    if limits:
+        spark = histogram.sparkSession
+        asked = spark.createDataFrame([(int(limit), 0) for limit in set(limits)], "tokens long, documents long")
+        asked = asked.join(histogram.limit(1).select(F.lit(1).alias("any")), F.col("any").isNotNull()).drop("any")
+        histogram = histogram.select("tokens", "documents").union(asked).groupBy("tokens").agg(F.sum("documents").alias("documents"))
     banded = histogram.select(
         "tokens",
         "documents",

@@ -21,6 +21,8 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 LONG_BLANK = 100_000
 #: White space as the split pattern knows it, which leaves out four control characters that Python counts.
 BLANKS = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
+#: Characters after which a long text is cut at the next space, so that its words are not all held at once.
+SLICE = 1_000_000
 
 
 class WordEncoder(dict):
@@ -32,16 +34,19 @@ class WordEncoder(dict):
     ``limit`` words. Plain words go through a merge table built from the same vocabulary:
     every vocabulary entry has exactly one merge rule, which makes "join the pair whose
     result ranks first" and "apply the first merge rule" the same. All other words go
-    through the tokenizer itself.
+    through the tokenizer itself. Strings of special tokens become those tokens, as in the
+    tokenizer's own settings.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 400_000):
         super().__init__()
-        model = json.loads(tokenizer_json)["model"]
+        settings = json.loads(tokenizer_json)
+        model = settings["model"]
         if model.get("end_of_word_suffix") != "</w>":
             raise ValueError("the tokenizer must mark word ends with </w>")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = {token["content"]: struct.pack("<I", token["id"]) for token in settings["added_tokens"]}
+        self.special_names = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.limit = limit
         self.merges = _merge_table(model["vocab"])
 
@@ -61,7 +66,19 @@ class WordEncoder(dict):
         """The text's token ids, packed as little-endian unsigned 32-bit integers."""
         if len(self) > self.limit:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if any(name in text for name in self.special):
+            parts = self.special_names.split(text)
+            return b"".join(self.special[part] if n % 2 else self._words(part) for n, part in enumerate(parts))
+        return self._words(text)
+
+    def _words(self, text: str) -> bytes:
+        packed, at = [], 0
+        while at <= len(text):
+            end = text.find(" ", at + SLICE) if len(text) - at > SLICE else -1
+            end = len(text) if end < 0 else end
+            packed.append(b"".join(map(self.__getitem__, text[at:end].replace("\n", " ").split(" "))))
+            at = end + 1
+        return b"".join(packed)
 
 
 def _merge_table(vocabulary: dict[str, int]) -> tiktoken.Encoding:

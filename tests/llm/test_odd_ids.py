@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from regpanel.llm import jobs
 from regpanel.llm.decontamination import find_contamination
 from regpanel.llm.line_dedup import drop_repeated_lines
@@ -19,6 +21,11 @@ def test_null_and_repeated_ids(spark):
     table = spark.createDataFrame(ROWS, "doc_id long, text string")
     kept = sorted(((r.doc_id or 0, r.text) for r in drop_repeated_lines(table).collect()))
     assert kept == sorted([(0, ""), (0, ""), (5, ""), (5, ""), (3, LINE + "\nown words"), (9, prose(3, 60))])
+    without_ids = [(None, LINE + f"\n{n % 3} other words here", "x") for n in range(9)]
+    clashing = spark.createDataFrame(without_ids, "doc_id long, text string, owner string").withColumn("OWN", F.lit(1))
+    kept = drop_repeated_lines(clashing).collect()
+    assert {r.owner for r in kept} == {"x"} and {r.OWN for r in kept} == {1}
+    assert len({r.text for r in kept if LINE in r.text}) == 1 and len({r.text for r in kept}) == 3
     groups = near_duplicates(table).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 5), (3, 3), (5, 5), (5, 5), (9, 9)]
     benchmark = spark.createDataFrame([(None, LINE), (1, None)], "item_id long, text string")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from regpanel.llm import jobs
+from regpanel.llm import jobs, packing, tokens
 from regpanel.llm.packing import pack_documents
 from regpanel.llm.token_histogram import context_limits, length_histogram
 from regpanel.llm.tokens import WordEncoder, byte_level_encoder
@@ -27,7 +28,6 @@ def words_json() -> str:
 
 def test_word_encoder_equals_the_tokenizer(words_json, data_root, spark):
     tokenizer = Tokenizer.from_str(words_json)
-    tokenizer.encode_special_tokens = True
     encoder = WordEncoder(words_json, limit=500)
     stored = [row.text for row in spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).collect()]
     for text in [*filter(None, ODD_TEXTS), *TRICKY, *filter(None, stored)]:
@@ -57,6 +57,28 @@ def test_packing_keeps_every_token_once(spark, words_json, slots):
     assert sum(length < 60 for length in lengths) <= 1
 
 
+def test_special_strings_are_packed_as_the_tokenizer_gives_them(spark, words_json):
+    text = "A <|endoftext|> b<|startoftext|>"
+    (row,) = pack_documents(documents(spark, [text]), words_json).collect()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [*Tokenizer.from_str(words_json).encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_words_of_a_long_text_are_encoded_in_slices(words_json, monkeypatch):
+    encoder, text = WordEncoder(words_json), prose(3, 500)
+    whole = encoder.encode(text)
+    monkeypatch.setattr(tokens, "SLICE", 20)
+    assert encoder.encode(text) == whole
+
+
+def test_a_very_long_document_is_cut_without_copies():
+    windows, ids = packing._Windows(2048, 4, 32, 0), bytes(80_000_000)
+    begun = time.perf_counter()
+    pieces = list(windows.add((1, 0, len(ids) // 4, memoryview(ids))))
+    assert time.perf_counter() - begun < 10
+    pieces += windows.close()
+    assert sum(piece[2] for piece in pieces) == len(ids) // 4 and {piece[2] for piece in pieces[:-1]} == {2048}
+
+
 def test_packing_an_empty_table(spark, words_json):
     assert pack_documents(documents(spark, []), words_json).count() == 0
 
@@ -73,7 +95,13 @@ def test_context_limits_equal_direct_sums(spark):
         assert row.tokens_kept == sum(min(n, limit) for n in lengths)
         assert row.tokens_kept + row.tokens_cut == sum(lengths)
         assert row["quantile"] == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
-    assert context_limits(length_histogram(documents(spark, []), ranks)).count() == 0
+    histogram = length_histogram(documents(spark, texts), ranks)
+    asked = {r.context_limit: r for r in context_limits(histogram, [1, 50, 2048, lengths[4]]).collect()}
+    assert asked.keys() == {*lengths, 1, 50, 2048}
+    for limit, row in asked.items():
+        assert (row.documents, row.documents_longer) == (lengths.count(limit), sum(n > limit for n in lengths))
+        assert row.tokens_kept == sum(min(n, limit) for n in lengths)
+    assert context_limits(length_histogram(documents(spark, []), ranks), [2048]).count() == 0
 
 
 def test_long_white_space_is_split_like_the_pattern_does():
