@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regpanel.llm.arrow import unused_name
 from regpanel.llm.decontamination import find_contamination
 from regpanel.llm.jobs import tokenizer_file, toxicity_scores
 from regpanel.llm.line_dedup import drop_repeated_lines
@@ -21,16 +22,22 @@ PASSAGE_WORDS = 10
 WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``row_key``, stored so that every read sees the same keys."""
-    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a unique key, stored so that every read sees the same keys, and the key's column."""
+    key = unused_name(docs.columns, "row_key")
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id()), "corpus-numbered"), key
+
+
+def by_key(rows: DataFrame, key: str) -> DataFrame:
+    """The texts named by their row's key, for operators that name documents by ``doc_id``."""
+    return rows.select(F.col(key).alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier chain does not call toxic, each row judged by its own text."""
-    rows = numbered(docs)
-    scores = toxicity_scores(rows, spark.read.parquet(f"{tables_dir}/labels.parquet"), key="row_key")
-    return rows.join(scores.filter("toxic").select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    rows, key = numbered(docs)
+    scores = toxicity_scores(rows, spark.read.parquet(f"{tables_dir}/labels.parquet"), key=key)
+    return rows.join(scores.filter("toxic").select(key), key, "left_anti").select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +47,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every near-duplicate group, and documents without an id, which no group can name."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).union(docs.filter("doc_id IS NULL"))
+    """One row of every near-duplicate group, whatever the ids of its rows."""
+    rows, key = numbered(docs)
+    first = near_duplicates(by_key(rows, key)).filter("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return rows.join(first, key, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,13 +58,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Items shorter than a passage reject no document, as clean texts hold short phrases too.
     """
-    rows = numbered(docs)
-    texts = rows.select(F.col("row_key").alias("doc_id"), "text")
+    rows, key = numbered(docs)
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     passages = benchmark.filter(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))) >= PASSAGE_WORDS)
-    found = find_contamination(texts, passages, PASSAGE_WORDS)
-    hits = found.filter("size(spans) > 0").select(F.col("doc_id").alias("row_key"))
-    return rows.join(hits, "row_key", "left_anti").select(*docs.columns)
+    found = find_contamination(by_key(rows, key), passages, PASSAGE_WORDS)
+    hits = found.filter("size(spans) > 0").select(F.col("doc_id").alias(key))
+    return rows.join(hits, key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
