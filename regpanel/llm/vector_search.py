@@ -13,7 +13,9 @@ from regpanel.llm.arrow import map_rows
 from regpanel.storage import materialize
 
 #: Queries of a group and data rows of a chunk that one task compares.
-GROUP_QUERIES, CHUNK_ROWS = 4_096, 20_000
+GROUP_QUERIES, CHUNK_ROWS = 4_096, 100_000
+#: Packed components: as they are computed, and as whole numbers that fit two bytes are sent.
+EXACT, NARROW = "<f8", "<i2"
 VECTOR_SCHEMA = "vec_id long, vector binary"
 
 
@@ -33,11 +35,11 @@ def scaled_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
     return map_rows(rows, pack, VECTOR_SCHEMA)
 
 
-def _matrix(vectors: list[bytes], width: int) -> np.ndarray:
+def _matrix(vectors: list[bytes], width: int, kind: str = EXACT) -> np.ndarray:
     """The vectors as rows; shorter ones are filled up with zeros."""
-    if all(len(v) == 8 * width for v in vectors):
-        return np.frombuffer(b"".join(vectors), "<f8").reshape(len(vectors), width)
-    return np.frombuffer(b"".join(v.ljust(8 * width, b"\0") for v in vectors), "<f8").reshape(len(vectors), width)
+    size = np.dtype(kind).itemsize * width
+    packed = b"".join(v if len(v) == size else v.ljust(size, b"\0") for v in vectors)
+    return np.frombuffer(packed, kind).reshape(len(vectors), width).astype(EXACT, copy=False)
 
 
 class Pivots:
@@ -65,11 +67,11 @@ class Pivots:
         return self._distances(self.lifted(_matrix(vectors, self.width), data))
 
 
-def best_matches(queries: pa.Table, rows: pa.Table, width: int, k: int) -> Iterator[tuple[int, int, int]]:
+def best_matches(queries: pa.Table, rows: pa.Table, width: int, k: int, kind: str) -> Iterator[tuple[int, int, int]]:
     """(query id, vec_id, score) of the k best rows per query, ties to the smaller vec_id."""
     rows = rows.sort_by("vec_id")
-    ids, data = rows["vec_id"].to_numpy(), _matrix(rows["vector"].to_pylist(), width)
-    asked, points = queries["vec_id"].to_numpy(), _matrix(queries["vector"].to_pylist(), width)
+    ids, data = rows["vec_id"].to_numpy(), _matrix(rows["vector"].to_pylist(), width, kind)
+    asked, points = queries["vec_id"].to_numpy(), _matrix(queries["vector"].to_pylist(), width, kind)
     for at in range(0, len(asked), 256):
         scores = points[at : at + 256] @ data.T
         for query, score in zip(asked[at : at + 256].tolist(), scores):
@@ -99,8 +101,9 @@ def nearest_vectors(
     Pivots are a sample of the data (``pivots`` rows). Every data row and query belongs to
     its nearest pivot. A summary of each cell (the k + 1 vec_ids closest to the pivot) bounds
     how far a query's k-th match can be, its own vec_id left out, and a data row is sent only
-    to the groups of queries that it could reach within their bounds. Groups and data chunks have a bounded
-    size, so a cell with many rows, or many copies of one vector, spreads over many tasks.
+    to the groups of queries that it could reach within their bounds. Groups have a bounded size, and so
+    have the chunks that the rows of a group are dealt into; a cell with many rows, or many copies of one
+    vector, spreads over many tasks. Queries go only to the chunks of their own group.
     """
     context = embeddings.sparkSession.sparkContext
     data = materialize(scaled_vectors(embeddings, scale).filter("vec_id IS NOT NULL"), "vectors")
@@ -110,10 +113,13 @@ def nearest_vectors(
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield (float((_matrix(batch.column(0).to_pylist(), width) ** 2).sum(axis=1).max(initial=0)),)
+            matrix = _matrix(batch.column(0).to_pylist(), width)
+            yield float((matrix**2).sum(axis=1).max(initial=0)), float(np.abs(matrix).max(initial=0))
 
-    rows = data.count()
-    longest = map_rows(data.select("vector"), lengths, "square double").agg(F.max("square")).first()[0]
+    measured = map_rows(data.union(asked).select("vector"), lengths, "square double, component double")
+    longest, largest = measured.agg(F.max("square"), F.max("component")).first()
+    kind = NARROW if (largest or 0) < 1 << 15 else EXACT
+    sent = lambda vector: np.frombuffer(vector, EXACT).astype(kind).tobytes()
     sample = data.orderBy(F.xxhash64("vector"), "vec_id").limit(pivots).select("vector").distinct().collect()
     if not sample:
         return asked.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score").limit(0)
@@ -174,32 +180,33 @@ def nearest_vectors(
                 apart = np.maximum(space.value.apart[cell], 1e-9)
                 reachable = (d**2 - d[cell] ** 2) / (2 * apart) <= r
                 low, high = np.where(reachable, d - r, np.inf), np.where(reachable, d + r, -np.inf)
-                yield first_group[cell] + vec_id % parts[cell], vec_id, vector, low.tolist(), high.tolist()
+                yield first_group[cell] + vec_id % parts[cell], vec_id, sent(vector), low.tolist(), high.tolist()
 
     grouped_schema = "group int, vec_id long, vector binary, low array<double>, high array<double>"
     members = materialize(map_rows(asked, grouped, grouped_schema), "vector-query-groups")
     by_cell = F.posexplode(F.arrays_zip("low", "high")).alias("cell", "r")
     ranges = members.select(F.col("group").alias("reached"), by_cell).groupBy("reached", "cell")
     ranges = ranges.agg(F.min("r.low").alias("low"), F.max("r.high").alias("high")).filter("low <= high")
-    chunks = rows // CHUNK_ROWS + 1
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             vectors = batch.column(1).to_pylist()
             distances = space.value.distances(vectors, data=True)
             for vec_id, vector, d in zip(batch.column(0).to_pylist(), vectors, distances):
-                yield int(d.argmin()), float(d.min()), vec_id, vector
+                yield int(d.argmin()), float(d.min()), vec_id, sent(vector)
 
-    placed = map_rows(data, homes, "cell int, distance double, vec_id long, vector binary")
+    placed = materialize(map_rows(data, homes, "cell int, distance double, vec_id long, vector binary"), "vector-cells")
     within = F.col("distance").between(F.col("low"), F.col("high"))
     reached = placed.join(ranges, "cell").filter(within)
-    chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).alias("chunk")
-    reached = reached.select(F.col("reached").alias("group"), chunk, "vec_id", "vector")
-    every_chunk = F.expr(f"explode(sequence(0L, {chunks - 1}L))").alias("chunk")
-    spread = members.select("group", every_chunk, "vec_id", "vector")
+    chunks = reached.groupBy(F.col("reached").alias("group")).agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))
+    chunks = materialize(chunks, "vector-chunks")
+    chunk = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).alias("chunk")
+    reached = reached.withColumnRenamed("reached", "group").join(chunks, "group").select("group", chunk, "vec_id", "vector")
+    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")
+    spread = members.join(chunks, "group").select("group", every_chunk, "vec_id", "vector")
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = list(best_matches(queries, rows, width, k)) if queries.num_rows and rows.num_rows else []
+        found = list(best_matches(queries, rows, width, k, kind)) if queries.num_rows and rows.num_rows else []
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 
