@@ -32,9 +32,10 @@ def late_growth_changes(wide: DataFrame, closing_months: int = 3) -> DataFrame:
     growth over all lines of earlier files, the new one that after adding only this file's
     late lines. Rows that the earlier files lack do not count as changed.
 
-    Lines are summed per file and quarter first. For every file with late lines in a series,
-    running sums over the files give the series' quarters before and after it, so no panel
-    is ever built per file.
+    Lines are summed per file and quarter first. Late lines for a year can change the growth of
+    its own quarters and of the next one that exists. So only that year and its neighbours among
+    the years reported before are looked at, where running sums over the files give the quarters
+    before and after the file. No panel is ever built per file.
     """
     lines, months = clean_wide_lines(wide, keep=("source_file", "exported_at"))
     by_quarter: dict[int, list[Column]] = {}
@@ -52,14 +53,22 @@ def late_growth_changes(wide: DataFrame, closing_months: int = 3) -> DataFrame:
     parts = parts.select("source_file", *S.SERIES_KEYS, S.YEAR, F.inline(F.array(*quarters)))
 
     series = list(S.SERIES_KEYS)
-    changing = parts.where("late IS NOT NULL").select("source_file", *series).distinct()
-    asked = changing.join(parts.select(*S.PANEL_KEYS).distinct(), series)
+    arrivals = export_files(wide).select("source_file", "arrived")
+    file = F.struct("arrived", "source_file").alias("file")
+    years = parts.join(arrivals, "source_file").groupBy(*series, S.YEAR).agg(F.min(file).alias("first"))
+    years = years.groupBy(*series).agg(F.collect_list(F.struct(S.YEAR, "first")).alias("years"))
+    changing = parts.where("late IS NOT NULL").select("source_file", *series, S.YEAR).distinct()
+    changing = changing.join(arrivals, "source_file").withColumn("file", file).join(years, series)
+    known = "transform(filter(years, y -> y.first < file AND y.year {} year), y -> y.year)"
+    near = F.array(F.col(S.YEAR), F.array_max(F.expr(known.format("<"))), F.array_min(F.expr(known.format(">"))))
+    changing = changing.select("source_file", *series, F.explode(F.array_compact(near)).alias(S.YEAR)).distinct()
+    asked = changing.join(parts.select(*S.PANEL_KEYS).distinct(), [*series, S.YEAR])
     asked = asked.withColumns({"added": F.lit(None).cast("double"), "late": F.lit(None).cast("double"), "asked": F.lit(True)})
     states = parts.withColumn("asked", F.lit(False)).unionByName(asked)
     states = states.groupBy("source_file", *S.PANEL_KEYS).agg(
         F.sum("added").alias("added"), F.sum("late").alias("late"), F.max("asked").alias("asked")
     )
-    states = states.join(export_files(wide).select("source_file", "arrived"), "source_file")
+    states = states.join(arrivals, "source_file")
 
     earlier = Window.partitionBy(*S.PANEL_KEYS).orderBy("arrived", "source_file")
     states = states.withColumn("old", F.sum("added").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
