@@ -16,7 +16,7 @@ def incremental_panel_merge(spark: SparkSession, tables_dir: str, store_location
     The store defaults to one folder per input under the checkpoint directory, so
     repeated runs continue where the previous one stopped.
     """
-    store = store_location or stable_location(spark, "incremental-panel", tables_dir)
+    store = store_location or stable_location(spark, "incremental-panel-buckets", tables_dir)
     return merge_new_exports(read_table(spark, tables_dir, WIDE), store)
 
 

@@ -4,8 +4,8 @@ Each run reads the stored panel and the list of export files already merged (bot
 parts of one committed version), finds the files not merged yet from two narrow columns,
 reads only the lines exported in their period, folds those of the new files
 into quarter totals, adds those to the stored totals, and recomputes growth in one
-shuffle by series; series without new lines come out unchanged. The
-new panel and the extended file list are committed together as the next version, so a
+shuffle by series. Only the buckets of series with new lines are read and written. The
+changed buckets and the extended file list are committed together as the next version, so a
 run stopped part-way leaves no trace and the rerun neither skips nor repeats a file.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regpanel import schema as S
-from regpanel.operators.ingest import quarterly_sums, rebuild_series
+from regpanel.operators.ingest import quarterly_sums
 from regpanel.storage import materialize
-from regpanel.streaming.versioned import VersionedTable
+from regpanel.streaming.buckets import BucketedPanel
 
 SERIES = list(S.SERIES_KEYS)
 KEYS = list(S.PANEL_KEYS)
@@ -48,23 +48,20 @@ def merge_new_exports(wide: DataFrame, store_location: str, file_column: str = F
     """Merges lines of export files not merged before into the panel stored at
     ``store_location`` and returns the stored panel after the run."""
     spark = wide.sparkSession
-    table = VersionedTable(spark, store_location, parts=("panel", "files"))
-    latest = table.latest()
-    if latest is None:
-        current = spark.createDataFrame([], S.PANEL_DDL)
-        merged = spark.createDataFrame([], f"`{file_column}` string")
-    else:
-        current = table.read(latest, "panel")
-        merged = table.read(latest, "files")
+    panel = BucketedPanel(spark, store_location, also=("files",))
+    latest = panel.latest()
+    merged = panel.table.read(latest, "files") if latest else spark.createDataFrame([], f"`{file_column}` string")
     new_files = materialize(unmerged_files(wide, merged, file_column), "unmerged-files")
     if new_files.isEmpty():
-        return current if latest is None else table.read(latest, "panel")
+        return panel.read()
     new_lines = wide if latest is None else lines_of_files(wide, new_files, file_column)
-    delta = quarterly_sums(new_lines)
-    combined = current.select(*KEYS, S.REGISTRATIONS).unionByName(delta)
-    # One shuffle by series: per-key sums and the growth window share the partitioning.
-    totals = combined.repartition(*SERIES).groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
-    panel = rebuild_series(totals)
-    number = (latest.number if latest else 0) + 1
-    version = table.write(number, {"panel": panel, "files": merged.unionByName(new_files.select(file_column))})
-    return table.read(version, "panel")
+    added = materialize(quarterly_sums(new_lines), "added-quarters")
+    files = merged.unionByName(new_files.select(file_column))
+    panel.merge((latest.number if latest else 0) + 1, added, _summed, files=files)
+    return panel.read()
+
+
+def _summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Stored and added totals summed per panel key, partitioned by series."""
+    both = stored.unionByName(added).repartition(*SERIES)
+    return both.groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))

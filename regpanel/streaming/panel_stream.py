@@ -3,7 +3,7 @@
 Lines are folded into quarter sums and aggregated by Spark's state store in update
 mode, so each micro-batch yields only the keys whose totals changed. No watermark is
 set: lines for quarters years back still count. Each batch then upserts the changed
-totals into a versioned table; a batch whose number is already committed there is
+totals into a versioned table, of which it rewrites only the buckets with changed series; a batch whose number is already committed there is
 skipped, so a batch replayed after a failure is not counted twice. Together with the
 stream checkpoint this gives exactly-once results across stops and restarts.
 """
@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from regpanel import schema as S
-from regpanel.operators.ingest import line_quarters, period_label, rebuild_series, require_month_columns
+from regpanel.operators.ingest import line_quarters, period_label, require_month_columns
+from regpanel.streaming.buckets import PLACES, BucketedPanel
 from regpanel.streaming.versioned import VersionedTable
 
 SERIES = list(S.SERIES_KEYS)
@@ -50,25 +51,22 @@ def _apply_once(batch: DataFrame, batch_id: int, merge) -> None:
         batch.unpersist()
 
 
-def merge_panel_totals(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
+def _newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """One total per panel key, the changed one if there is one, partitioned by series."""
+    both = stored.withColumn("_src", F.lit(0)).unionByName(changed.withColumn("_src", F.lit(1)))
+    return both.repartition(*SERIES).groupBy(*KEYS).agg(F.max_by(S.REGISTRATIONS, "_src").alias(S.REGISTRATIONS))
+
+
+def merge_panel_totals(panel: BucketedPanel, changed: DataFrame, batch_id: int) -> None:
     """Upserts changed quarter totals into the stored panel and recomputes growth.
 
-    Stored and changed totals are unioned, partitioned by series once, and reduced per
-    key preferring the changed total; the growth window runs on that same partitioning.
-    Series without changes come out identical to before.
+    Only the buckets with changed series are read and written. Their stored and changed totals
+    are partitioned by series once, and the growth window runs on that same partitioning.
     """
-    latest = table.latest()
+    latest = panel.latest()
     if latest is not None and latest.number >= batch_id:
         return
-    fresh = changed.select(*KEYS, F.col(S.REGISTRATIONS).cast("double").alias(S.REGISTRATIONS), F.lit(1).alias("_src"))
-    if latest is None:
-        combined = fresh
-    else:
-        stored = table.read(latest).select(*KEYS, S.REGISTRATIONS, F.lit(0).alias("_src"))
-        combined = stored.unionByName(fresh)
-    by_series = combined.repartition(*SERIES)
-    totals = by_series.groupBy(*KEYS).agg(F.max_by(S.REGISTRATIONS, "_src").alias(S.REGISTRATIONS))
-    table.write(batch_id, {"data": rebuild_series(totals)})
+    panel.merge(batch_id, changed.select(*KEYS, F.col(S.REGISTRATIONS).cast("double").alias(S.REGISTRATIONS)), _newest)
 
 
 def start_panel_stream(
@@ -86,14 +84,14 @@ def start_panel_stream(
 
     ``available_now`` processes every file present and stops (a scheduled catch-up run);
     otherwise the query keeps running with a 30 second trigger. Every batch writes a new
-    version of the panel; the last ``keep_versions`` of this run stay.
+    version of the buckets that it changes; the last ``keep_versions`` of this run stay, and all that they need.
     """
     lines = _file_stream(spark, source, schema, fmt, max_files_per_trigger)
     totals = line_quarters(lines).groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
-    table = VersionedTable(spark, panel_location, keep=keep_versions)
+    panel = BucketedPanel(spark, panel_location, keep=keep_versions)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _apply_once(batch, batch_id, lambda b: merge_panel_totals(table, b, batch_id))
+        _apply_once(batch, batch_id, lambda b: merge_panel_totals(panel, b, batch_id))
 
     return _start(totals, sink, checkpoint, available_now)
 
@@ -102,6 +100,8 @@ def read_stream_result(spark: SparkSession, location: str) -> DataFrame | None:
     """The latest committed result written by a stream job, or None before the first batch."""
     table = VersionedTable(spark, location)
     latest = table.latest()
+    if latest and table.has(latest, PLACES):
+        return BucketedPanel(spark, location).read()
     return table.read(latest) if latest else None
 
 

@@ -84,5 +84,17 @@ class VersionedTable:
         version = Version(number, folder)
         self._written.append(version)
         while self.keep and len(self._written) > self.keep:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0).path), True)
+            self.remove(self._written[0])
         return version
+
+    def remove(self, version: Version) -> None:
+        """Deletes a version that was written through this object; others stay."""
+        if version in self._written:
+            self._written.remove(version)
+            jvm, fs = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(version.path), True)
+
+    def has(self, version: Version, part: str) -> bool:
+        """Whether a committed version holds the part."""
+        jvm, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{version.path}/{part}"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from regpanel import schema as S
 from regpanel.operators.ingest import wide_to_quarterly
 from regpanel.streaming.incremental import lines_of_files, merge_new_exports, unmerged_files
-from regpanel.streaming.panel_stream import read_stream_result, start_category_trend_stream, start_panel_stream
+from regpanel.streaming.buckets import BucketedPanel
+from regpanel.streaming.panel_stream import merge_panel_totals, read_stream_result, start_category_trend_stream, start_panel_stream
 from regpanel.streaming.versioned import VersionedTable
 
 WIDE_DDL = "record_id long, source_file string, maker string, vehicle_type string, year string, jan string, feb string, mar string, apr string"
@@ -87,7 +88,7 @@ def test_incremental_merge_over_runs(spark, tmp_path):
     assert _rows(result, S.PANEL_COLUMNS) == _rows(wide_to_quarterly(everything), S.PANEL_COLUMNS)
     again = merge_new_exports(everything, store)
     assert _rows(again, S.PANEL_COLUMNS) == _rows(wide_to_quarterly(everything), S.PANEL_COLUMNS)
-    assert len(VersionedTable(spark, store, ("panel", "files")).committed()) == 3
+    assert len(VersionedTable(spark, store, ("panel", "places", "files")).committed()) == 3
 
 
 def test_stream_without_month_columns_is_an_error(spark, tmp_path):
@@ -115,3 +116,19 @@ def test_merging_a_late_file_reads_only_its_export_period(spark, tmp_path):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(exported_at," in pushed and "LessThanOrEqual(exported_at," in pushed
     assert _rows(merge_new_exports(wide, store), S.PANEL_COLUMNS) == _rows(wide_to_quarterly(wide), S.PANEL_COLUMNS)
+
+
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, tmp_path):
+    panel = BucketedPanel(spark, str(tmp_path / "panel"), buckets=16, keep=2)
+    rows = {f"M{n}": (f"M{n}", "2W", 2020, 1, float(n)) for n in range(40)}
+    frame = lambda chosen: spark.createDataFrame(chosen, "maker string, vehicle_type string, year int, quarter int, registrations double")
+    merge_panel_totals(panel, frame(list(rows.values())), 0)
+    for batch, maker in enumerate(["M3", "M5", "M3", "M7", "M3"], 1):
+        rows[maker] = (*rows[maker][:4], 100.0 * batch)
+        merge_panel_totals(panel, frame([rows[maker]]), batch)
+        written = panel.table.read(panel.latest(), "panel")
+        assert written.select("bucket").distinct().count() == 1 and written.count() < 40
+        merge_panel_totals(panel, frame([(*rows[maker][:4], -1.0)]), batch)  # a repeated batch changes nothing
+        assert {tuple(r) for r in panel.read().select("maker", "vehicle_type", "year", "quarter", "registrations").collect()} == set(rows.values())
+    numbers = [version.number for version in panel.table.committed()]
+    assert numbers[0] == 0 and numbers[-2:] == [4, 5] and 1 not in numbers
