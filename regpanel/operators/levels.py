@@ -18,9 +18,10 @@ def growth_change_points(panel: DataFrame, reported: DataFrame, min_quarters: in
     of equally cheap ones that with fewer cuts, then with earlier ones. One row per cut: the
     quarter after it, and the mean registrations of the runs on both sides.
 
-    The best split of every start of a series is built from those of shorter starts, with sums
-    that make the cost of any run a single step. A series has four rows a year at most, so it is
-    one array value, and series spread over all tasks.
+    The best split of every end of a series is built from those of shorter ends, with sums that
+    make the cost of any run a single step. A series has four rows a year at most, so it is one
+    array value, and series spread over all tasks. Every array that a later step reads many times
+    is bound to a lambda's name, as Spark would otherwise compute it again for each reading.
     """
     if min_quarters < 1:
         raise ValueError("min_quarters must be at least 1")
@@ -28,24 +29,27 @@ def growth_change_points(panel: DataFrame, reported: DataFrame, min_quarters: in
     row = F.struct(S.YEAR, S.QUARTER, F.col(S.REGISTRATIONS).alias("v"))
     series = rows.groupBy(*S.SERIES_KEYS).agg(F.array_sort(F.collect_list(row)).alias("rows"))
     series = series.where(F.size("rows") >= 2 * min_quarters)
-    series = series.withColumn("y", F.expr("transform(rows, r -> ln(1 + greatest(r.v, 0D)))"))
-    # sums of y and of its squares over the first k rows, for k from 0
-    running = "aggregate({}, array(0D), (sums, y) -> concat(sums, array(element_at(sums, -1) + y)))"
-    series = series.withColumns({
-        "s": F.expr(running.format("y")),
-        "ss": F.expr(running.format("transform(y, x -> x * x)")),
-    })
-    # best split of the first k rows: cost without rounding noise, number of cuts, cuts, cost
-    run = "ss[k] - ss[j] - (s[k] - s[j]) * (s[k] - s[j]) / (k - j)"
-    cost = f"best[j].cost + {run} + if(j > 0, {float(penalty)}D, 0D)"
-    split = f"""named_struct(
-        'rounded', round({cost}, 9), 'n', best[j].n + if(j > 0, 1, 0),
-        'cuts', if(j > 0, concat(best[j].cuts, array(j)), best[j].cuts), 'cost', {cost})"""
-    none = "named_struct('rounded', {0}, 'n', 0, 'cuts', cast(array() AS array<int>), 'cost', {0})"
-    infinite = none.format("double('infinity')")
-    best = f"""aggregate(sequence(1, size(rows)), array({none.format('0D')}), (best, k) -> concat(best, array(
-        if(k < {min_quarters}, {infinite}, array_min(transform(sequence(0, greatest(k - {min_quarters}, 0)), j -> {split}))))))"""
-    cut = series.withColumn("cuts", F.element_at(F.expr(best), -1)["cuts"]).where(F.size("cuts") > 0)
+    # sums of y = ln(1 + registrations) and of its squares over the first k rows, for k from 0
+    sums = """aggregate(rows, array(named_struct('s', 0D, 'ss', 0D)), (t, r) -> concat(t, transform(
+        array(ln(1 + greatest(r.v, 0D))), y -> named_struct('s', element_at(t, -1).s + y, 'ss', element_at(t, -1).ss + y * y))))"""
+    # best split of the rows from i on, for i from the last possible start down to 0: its cost and its cuts.
+    # The next cut is the one of least cost without rounding noise, then of fewest cuts, then the earliest.
+    run = "t[{1}].ss - t[{0}].ss - (t[{1}].s - t[{0}].s) * (t[{1}].s - t[{0}].s) / ({1} - {0})"
+    last = f"(size(t) - 1 - {min_quarters})"
+    cost = f"{run.format('i', 'j')} + {float(penalty)}D + best[{last} - j].cost"
+    whole = run.format("i", "(size(t) - 1)")
+    order = "named_struct('rounded', rint(({}) * 1e9D) + 0D, 'n', {}, 'at', {})"
+    split = order.format(cost, f"size(best[{last} - j].cuts) + 1", "j")
+    uncut = order.format(whole, "0", "-1")
+    later = f"if(i + {min_quarters} <= {last}, sequence(i + {min_quarters}, {last}), cast(array() AS array<int>))"
+    chosen = f"array_min(concat(array({uncut}), transform({later}, j -> {split}))).at"
+    step = f"""transform(array({chosen}), j -> if(j < 0,
+        named_struct('cost', {whole}, 'cuts', cast(array() AS array<int>)),
+        named_struct('cost', {cost}, 'cuts', concat(array(j), best[{last} - j].cuts))))"""
+    none = "cast(array() AS array<struct<cost: double, cuts: array<int>>>)"
+    best = f"transform(array({sums}), t -> element_at(aggregate(sequence({last}, 0, -1), {none}, (best, i) -> concat(best, {step})), -1).cuts)"
+    # exploding computes the cuts once, however often they are read below
+    cut = series.select(*S.SERIES_KEYS, "rows", F.explode(F.expr(best)).alias("cuts")).where(F.size("cuts") > 0)
     ends = "concat(array(0), cuts, array(size(rows)))"
     means = f"""transform(sequence(1, size(cuts) + 1), i -> aggregate(
         slice(rows, {ends}[i - 1] + 1, {ends}[i] - {ends}[i - 1]), 0D, (t, r) -> t + r.v) / ({ends}[i] - {ends}[i - 1]))"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timezone
 from itertools import combinations
@@ -124,6 +125,17 @@ def test_change_points_equal_exhaustive_search(spark, least, penalty):
             assert row.change_pct == (pytest.approx((after - before) / before * 100) if before > 0 else None)
 
 
+def test_change_points_of_many_long_series_take_seconds(spark):
+    # made-up makers, each with a single step after 4 to 36 of 40 quarters
+    rows = spark.range(1500).selectExpr("concat('m', id) AS maker", "'2W' AS vehicle_type", "cast(4 + id % 33 AS int) AS step", "explode(sequence(0, 39)) AS i")
+    panel = rows.selectExpr("*", "2010 + i div 4 AS year", "i % 4 + 1 AS quarter", "if(i < step, 10D, 1000D) AS registrations")
+    start = time.monotonic()
+    found = growth_change_points(panel.drop("step", "i"), panel.select("year", "quarter").distinct()).collect()
+    assert time.monotonic() - start < 60
+    assert len(found) == 1500
+    assert all((r.year - 2010) * 4 + r.quarter - 1 == 4 + int(r.maker[1:]) % 33 for r in found)
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
