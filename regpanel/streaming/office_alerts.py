@@ -92,8 +92,12 @@ def start_office_alerts(
         if latest is not None and latest.number >= batch_id:
             return
         before = table.read(latest, "offices") if latest else spark.createDataFrame([], STATE_SCHEMA)
-        alerts, after = office_alerts(batch, register, before, silent_days)
-        table.write(batch_id, {"alerts": alerts, "offices": after})
+        times = batch.distinct().persist()  # read many times below, and far fewer rows than lines
+        try:
+            alerts, after = office_alerts(times, register, before, silent_days)
+            table.write(batch_id, {"alerts": alerts, "offices": after})
+        finally:
+            times.unpersist()
 
     writer = files.select("office_code", "exported_at").writeStream.foreachBatch(raise_alerts).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
