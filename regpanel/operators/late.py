@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regpanel import schema as S
 from regpanel.operators.ingest import clean_wide_lines, growth_pct
 from regpanel.operators.quality import same_number
+from regpanel.storage import materialize
 
 
 def _is_late(closing_months: int) -> Column:
@@ -47,6 +48,7 @@ def late_growth_changes(wide: DataFrame, closing_months: int = 3) -> DataFrame:
         *[F.sum(total).alias(f"q{quarter}") for quarter, total in sums.items()],
         *[F.sum(F.when(late, total)).alias(f"late{quarter}") for quarter, total in sums.items()],
     )
+    parts = materialize(parts, "file-sums")  # read several times below; each would parse all lines again
     quarters = [
         F.struct(F.lit(q).alias(S.QUARTER), F.col(f"q{q}").alias("added"), F.col(f"late{q}").alias("late")) for q in sums
     ]

@@ -118,3 +118,10 @@ def test_growth_outliers_need_a_history(spark):
     assert [(r.maker, r.qoq_growth_pct) for r in result if r.outlier] == [("A", 500.0)]
     found = next(r for r in result if r.outlier)
     assert found.usual == 4.5 and found.score == pytest.approx((500 - 4.5) / (1.4826 * 2))
+
+
+def test_late_changes_parse_the_lines_once(spark):
+    lines = wide(spark, [(1, "a", "2021-01-05", "O", "M", "2W", "2020", "1", "2"), (2, "b", "2022-01-05", "O", "M", "2W", "2020", "3", "4")])
+    changes = late_growth_changes(lines)
+    assert "rlike" not in changes._jdf.queryExecution().optimizedPlan().toString().lower()  # the parsed sums are stored
+    assert [(r.source_file, r.quarter) for r in changes.orderBy("quarter").collect()] == [("b", 2)]  # 100 % became 50 %
