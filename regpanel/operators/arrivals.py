@@ -157,20 +157,22 @@ def panel_history(lines: DataFrame) -> DataFrame:
 
     Running sums over the export times of a series and year give its quarters at every moment.
     Only a first quarter depends on another year: on the latest earlier one that has arrived. An
-    arrival is therefore handed on to the next year that is known at that time, and to years in
-    between that arrive later, instead of building a panel per export time.
+    arrival is therefore handed on to the next year that is known at that time, and the last one before
+    a later year arrives to that year, instead of building a panel per export time.
     """
     quarters = quarters_of(lines)
     names = [f"q{q}" for q in quarters]
     key = [*SERIES, S.YEAR]
     arrivals = lines.groupBy(*key, ARRIVED).agg(*[F.sum(q).alias(q) for q in names])
     so_far = Window.partitionBy(*key).orderBy(ARRIVED).rowsBetween(Window.unboundedPreceding, 0)
-    arrivals = arrivals.select(*key, ARRIVED, *[F.sum(q).over(so_far).alias(q) for q in names])
+    until = F.lead(ARRIVED).over(Window.partitionBy(*key).orderBy(ARRIVED))
+    arrivals = arrivals.select(*key, ARRIVED, until.alias("until"), *[F.sum(q).over(so_far).alias(q) for q in names])
 
     years = arrivals.groupBy(*key).agg(F.min(ARRIVED).alias("first"))
     years = years.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct(S.YEAR, "first"))).alias("years"))
-    later = f"""filter(years, y -> y.year > year AND NOT exists(
-        years, z -> z.year > year AND z.year < y.year AND z.first <= {ARRIVED})).year"""
+    # of the arrivals before a later year's own first one, only the last matters to it
+    later = f"""filter(years, y -> y.year > year AND (until IS NULL OR until > y.first) AND NOT exists(
+        years, z -> z.year > year AND z.year < y.year AND z.first <= greatest({ARRIVED}, y.first))).year"""
     handed_on = arrivals.join(years, SERIES).select(
         *SERIES, F.explode(F.expr(later)).alias("next"), ARRIVED, F.struct(S.YEAR, ARRIVED, F.col(names[-1]).alias("v")).alias("before")
     )
