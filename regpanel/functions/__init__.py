@@ -13,6 +13,7 @@ from regpanel.functions.numbers import (
     lenient_double,
     lenient_integral,
     month_count,
+    month_counts,
     round_half_even,
     safe_pct,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "lenient_timestamp_ntz",
     "momentum_band",
     "month_count",
+    "month_counts",
     "round_half_even",
     "safe_pct",
     "trim_unicode",

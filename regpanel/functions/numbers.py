@@ -7,6 +7,8 @@ is first matched against a plain decimal pattern and only then cast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +64,17 @@ def month_count(col: Column | str) -> Column:
     return F.coalesce(lenient_double(bare_cell(col)), F.lit(0.0))
 
 
+def month_counts(cols: Sequence[Column]) -> Column:
+    """:func:`month_count` of several cells, as an array.
+
+    Each step runs once per cell. With one expression per cell, the code that Spark generates for
+    a line grows too large for the JVM to compile, and a line takes several times as long.
+    """
+    bare = F.transform(F.array(*cols), bare_cell)
+    numbers = F.transform(bare, lambda c: F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double")))
+    return F.transform(numbers, lambda n: F.when(F.abs(n) < F.lit(float("inf")), n).otherwise(F.lit(0.0)))
+
+
 def round_half_even(col: Column | str, digits: int) -> Column:
     """Rounds after scaling by 10**digits, halves to even (``12.25`` gives ``12.2``)."""
     scale = float(10**digits)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regpanel import schema as S
-from regpanel.functions import is_present, lenient_double, lenient_integral, month_count, trim_unicode
+from regpanel.functions import is_present, lenient_double, lenient_integral, month_counts, trim_unicode
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -75,10 +75,11 @@ def clean_wide_lines(wide: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataF
         trim_unicode(_ref(maker)).alias(S.MAKER),
         trim_unicode(_ref(vtype)).alias(S.VEHICLE_TYPE),
         lenient_integral(trim_unicode(_ref(year))).alias(S.YEAR),
-        *[month_count(_ref(c)).alias(S.MONTHS[m - 1]) for m, c in months],
+        month_counts([_ref(c) for _, c in months]).alias("_counts"),
     )
     lines = lines.where(is_present(S.MAKER) & is_present(S.VEHICLE_TYPE) & F.col(S.YEAR).isNotNull())
-    return lines, months
+    counts = [F.col("_counts")[i].alias(S.MONTHS[m - 1]) for i, (m, _) in enumerate(months)]
+    return lines.select(*keep, S.MAKER, S.VEHICLE_TYPE, S.YEAR, *counts), months
 
 
 def period_label(year: Column | str, quarter: Column | str) -> Column:

@@ -16,6 +16,7 @@ from regpanel.functions import (
     lenient_timestamp_ntz,
     momentum_band,
     month_count,
+    month_counts,
     round_half_even,
     trim_unicode,
     volatility_colour,
@@ -87,3 +88,10 @@ def test_parsing_takes_the_whole_text(spark):
     assert _eval(spark, tiny, lenient_integral) == [None, None, 2023, 0, 2023, 0, 2000, -200]
     times = ["2023-01-02 10:20:59", "2023-01-02 10:20:60", "2023-01-02"]
     assert _eval(spark, times, lenient_timestamp_ntz) == [dt.datetime(2023, 1, 2, 10, 20, 59), None, dt.datetime(2023, 1, 2)]
+
+
+def test_counts_of_several_cells_equal_the_count_of_each(spark):
+    cells = ["45", "1,234", "'7'", "1 80", "-3", "12.5", "1e3", "1e999", "1d", "inf", "NaN", "", "45\n", None]
+    frame = spark.createDataFrame([cells], ", ".join(f"c{i} string" for i in range(len(cells))))
+    columns = [F.col(name) for name in frame.columns]
+    assert frame.select(month_counts(columns)).first()[0] == list(frame.select(*map(month_count, columns)).first())
