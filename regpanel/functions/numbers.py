@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # fraction), and an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# Digits alone, few enough to be exact as a double. Nearly every cell is like this, so it is looked for first.
+PLAIN_COUNT = r"^[0-9]{1,15}\z"
+PLAIN_INT = r"^[0-9]{1,9}\z"
+
 # Characters deleted from a monthly count before parsing: comma, space and both quotes.
 COUNT_NOISE = ",' \""
 
@@ -43,15 +47,17 @@ def lenient_integral(col: Column | str) -> Column:
     exponent) and rejects ``inf``, ``nan`` and type suffixes; digits of other scripts are
     replaced first, as it would accept them. It rounds away what comes after 28 decimals, as in
     ``1e-30``. A text that is long enough or has a negative exponent must therefore have the same
-    digits as its value, outer zeros aside.
+    digits as its value, outer zeros aside. Up to nine digits alone are cast at once, as the checks
+    take far longer than the cast.
     """
-    text = F.regexp_replace(_col(col).cast("string"), "[^ -~]", "?")
+    given = _col(col).cast("string")
+    text = F.regexp_replace(given, "[^ -~]", "?")
     d = text.try_cast("decimal(38,28)")
     whole = d.try_cast("int")
     written = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
     exact = (F.length(text) <= 28) & ~F.contains(text, F.lit("-"))
     exact |= written == F.btrim(F.abs(whole.cast("long")).cast("string"), F.lit("0"))
-    return F.when((d == F.floor(d)) & exact, whole)
+    return F.when(given.rlike(PLAIN_INT), given.try_cast("int")).when((d == F.floor(d)) & exact, whole)
 
 
 def bare_cell(col: Column | str) -> Column:
@@ -67,12 +73,12 @@ def month_count(col: Column | str) -> Column:
 def month_counts(cols: Sequence[Column]) -> Column:
     """:func:`month_count` of several cells, as an array.
 
-    Each step runs once per cell. With one expression per cell, the code that Spark generates for
-    a line grows too large for the JVM to compile, and a line takes several times as long.
+    With one expression per cell, the code that Spark generates for a line grows too large for the
+    JVM to compile, and a line takes several times as long. Only cells that are not plain digits are
+    cleaned before they are parsed.
     """
-    bare = F.transform(F.array(*cols), bare_cell)
-    numbers = F.transform(bare, lambda c: F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double")))
-    return F.transform(numbers, lambda n: F.when(F.abs(n) < F.lit(float("inf")), n).otherwise(F.lit(0.0)))
+    plain = lambda c: F.when(c.rlike(PLAIN_COUNT), c.try_cast("double"))
+    return F.transform(F.array(*cols), lambda c: plain(c).when(c.isNull(), F.lit(0.0)).otherwise(month_count(c)))
 
 
 def round_half_even(col: Column | str, digits: int) -> Column:

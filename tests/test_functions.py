@@ -95,3 +95,16 @@ def test_counts_of_several_cells_equal_the_count_of_each(spark):
     frame = spark.createDataFrame([cells], ", ".join(f"c{i} string" for i in range(len(cells))))
     columns = [F.col(name) for name in frame.columns]
     assert frame.select(month_counts(columns)).first()[0] == list(frame.select(*map(month_count, columns)).first())
+
+
+def test_plain_numbers_are_parsed_before_any_cleaning(spark):
+    # made-up cells: plain, padded, signed, very long, words and digits of another script
+    cells = ["7", "007", "123456789012345", "1234567890123456", "9" * 400, "1,234", " 5", "-3", "12.5", "1e3", "", "NaN", "5\n", "\u0663", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    both = df.select(F.element_at(month_counts([F.col("c")]), 1).alias("many"), month_count("c").alias("one"))
+    assert all(row.many == row.one for row in both.collect())
+    years = df.select(lenient_integral("c")).collect()
+    assert [y[0] for y in years] == [7, 7, None, None, None, None, 5, -3, None, 1000, None, None, None, None, None]
+    for parsed, cleaning in ((month_counts([F.col("c")]), "translate("), (lenient_integral("c"), "regexp_replace(")):
+        plan = df.select(parsed)._jdf.queryExecution().analyzed().toString()
+        assert -1 < plan.find("^[0-9]{1,") < plan.find(cleaning)
