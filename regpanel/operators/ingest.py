@@ -151,8 +151,7 @@ def line_quarters(wide: DataFrame) -> DataFrame:
     """One row per kept wide line and quarter present: maker, vehicle_type, year, quarter,
     registrations (the line's parsed cells of that quarter), before any aggregation.
 
-    Streaming jobs aggregate these rows in their state store; works on batch and
-    streaming frames alike.
+    For sums by other keys than the panel's; works on batch and streaming frames alike.
     """
     lines, months = clean_wide_lines(wide)
     by_quarter: dict[int, list[str]] = {}

@@ -57,11 +57,11 @@ def merge_new_exports(wide: DataFrame, store_location: str, file_column: str = F
     new_lines = wide if latest is None else lines_of_files(wide, new_files, file_column)
     added = materialize(quarterly_sums(new_lines), "added-quarters")
     files = merged.unionByName(new_files.select(file_column))
-    panel.merge((latest.number if latest else 0) + 1, added, _summed, files=files)
+    panel.merge((latest.number if latest else 0) + 1, added, summed, files=files)
     return panel.read()
 
 
-def _summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Stored and added totals summed per panel key, partitioned by series."""
     both = stored.unionByName(added).repartition(*SERIES)
     return both.groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))

@@ -1,11 +1,11 @@
 """Structured Streaming jobs over arriving wide export files.
 
-Lines are folded into quarter sums and aggregated by Spark's state store in update
-mode, so each micro-batch yields only the keys whose totals changed. No watermark is
-set: lines for quarters years back still count. Each batch then upserts the changed
-totals into a versioned table, of which it rewrites only the buckets with changed series; a batch whose number is already committed there is
-skipped, so a batch replayed after a failure is not counted twice. Together with the
-stream checkpoint this gives exactly-once results across stops and restarts.
+Each micro-batch of files is summed by itself and added to the totals in a versioned table,
+so those totals are the only state and no second copy of them is kept by the stream. Lines for
+quarters years back still count. The panel's table rewrites only the buckets with changed series.
+A batch whose number is already committed is skipped, so a batch replayed after a failure is not
+counted twice. Together with the stream checkpoint, which gives a replayed batch the same files,
+this gives exactly-once results across stops and restarts.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from regpanel import schema as S
-from regpanel.operators.ingest import line_quarters, period_label, require_month_columns
+from regpanel.operators.ingest import line_quarters, period_label, quarterly_sums, require_month_columns
 from regpanel.streaming.buckets import PLACES, BucketedPanel
+from regpanel.streaming.incremental import summed
 from regpanel.streaming.versioned import VersionedTable
 
 SERIES = list(S.SERIES_KEYS)
@@ -34,39 +35,29 @@ def _file_stream(
     return reader.load(source)
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(lines: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _apply_once(batch: DataFrame, batch_id: int, merge) -> None:
-    """Materialises the micro-batch once (every partition, so the state store commits)
-    and hands it to ``merge``, which skips batches already committed downstream."""
-    batch.persist()
-    try:
-        batch.count()
-        merge(batch)
-    finally:
-        batch.unpersist()
-
-
 def _newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """One total per panel key, the changed one if there is one, partitioned by series."""
     both = stored.withColumn("_src", F.lit(0)).unionByName(changed.withColumn("_src", F.lit(1)))
     return both.repartition(*SERIES).groupBy(*KEYS).agg(F.max_by(S.REGISTRATIONS, "_src").alias(S.REGISTRATIONS))
 
 
-def merge_panel_totals(panel: BucketedPanel, changed: DataFrame, batch_id: int) -> None:
-    """Upserts changed quarter totals into the stored panel and recomputes growth.
+def merge_panel_totals(panel: BucketedPanel, changed: DataFrame, batch_id: int, combine=_newest) -> None:
+    """Merges quarter totals into the stored panel and recomputes growth.
 
+    By default they replace the stored totals of their keys; ``combine`` may add them instead.
     Only the buckets with changed series are read and written. Their stored and changed totals
     are partitioned by series once, and the growth window runs on that same partitioning.
     """
     latest = panel.latest()
     if latest is not None and latest.number >= batch_id:
         return
-    panel.merge(batch_id, changed.select(*KEYS, F.col(S.REGISTRATIONS).cast("double").alias(S.REGISTRATIONS)), _newest)
+    panel.merge(batch_id, changed.select(*KEYS, F.col(S.REGISTRATIONS).cast("double").alias(S.REGISTRATIONS)), combine)
 
 
 def start_panel_stream(
@@ -87,13 +78,16 @@ def start_panel_stream(
     version of the buckets that it changes; the last ``keep_versions`` of this run stay, and all that they need.
     """
     lines = _file_stream(spark, source, schema, fmt, max_files_per_trigger)
-    totals = line_quarters(lines).groupBy(*KEYS).agg(F.sum(S.REGISTRATIONS).alias(S.REGISTRATIONS))
     panel = BucketedPanel(spark, panel_location, keep=keep_versions)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _apply_once(batch, batch_id, lambda b: merge_panel_totals(panel, b, batch_id))
+        added = quarterly_sums(batch).persist()  # read for the changed buckets and for their new rows
+        try:
+            merge_panel_totals(panel, added, batch_id, summed)
+        finally:
+            added.unpersist()
 
-    return _start(totals, sink, checkpoint, available_now)
+    return _start(lines, sink, checkpoint, available_now)
 
 
 def read_stream_result(spark: SparkSession, location: str) -> DataFrame | None:
@@ -105,19 +99,17 @@ def read_stream_result(spark: SparkSession, location: str) -> DataFrame | None:
     return table.read(latest) if latest else None
 
 
-def merge_category_totals(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
-    """Upserts changed (year_quarter, vehicle_type) volumes into the stored trend table."""
+def add_category_volumes(table: VersionedTable, lines: DataFrame, batch_id: int) -> None:
+    """Adds the volumes of new wide lines to the stored trend table, in one shuffle of partial sums."""
     latest = table.latest()
     if latest is not None and latest.number >= batch_id:
         return
     keys = [S.YEAR_QUARTER, S.VEHICLE_TYPE]
-    changed = changed.select(*keys, F.col("volume").cast("double").alias("volume"))
-    if latest is None:
-        current = changed.sparkSession.createDataFrame([], "year_quarter string, vehicle_type string, volume double")
-    else:
-        current = table.read(latest)
-    out = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    table.write(batch_id, {"data": out})
+    quarters = line_quarters(lines).withColumn(S.YEAR_QUARTER, period_label(S.YEAR, S.QUARTER))
+    volumes = quarters.select(*keys, F.col(S.REGISTRATIONS).alias("volume"))
+    if latest is not None:
+        volumes = table.read(latest).unionByName(volumes)
+    table.write(batch_id, {"data": volumes.groupBy(*keys).agg(F.sum("volume").alias("volume"))})
 
 
 def start_category_trend_stream(
@@ -136,11 +128,5 @@ def start_category_trend_stream(
     Versions are kept as by :func:`start_panel_stream`.
     """
     lines = _file_stream(spark, source, schema, fmt, max_files_per_trigger)
-    quarters = line_quarters(lines).withColumn(S.YEAR_QUARTER, period_label(S.YEAR, S.QUARTER))
-    totals = quarters.groupBy(S.YEAR_QUARTER, S.VEHICLE_TYPE).agg(F.sum(S.REGISTRATIONS).alias("volume"))
     table = VersionedTable(spark, trend_location, keep=keep_versions)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _apply_once(batch, batch_id, lambda b: merge_category_totals(table, b, batch_id))
-
-    return _start(totals, sink, checkpoint, available_now)
+    return _start(lines, lambda batch, batch_id: add_category_volumes(table, batch, batch_id), checkpoint, available_now)

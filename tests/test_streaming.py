@@ -77,6 +77,29 @@ def test_category_stream_counts_late_and_repeated_lines(spark, tmp_path):
     assert _rows(read_stream_result(spark, out), cols) == _rows(expected, cols)
 
 
+def _forget_last_commit(ckpt, aside):
+    """Takes back the last committed batch, as if the job died after its sink ran."""
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.rename(os.path.join(commits, name), os.path.join(aside, f"forgotten-{name}"))
+
+
+def test_category_stream_keeps_its_totals_in_the_table_alone_and_resumes(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "trend"), str(tmp_path / "ckpt")
+    schema = _frame(spark, FILES[:1]).schema
+    _land(spark, FILES[:2], landing, str(tmp_path / "stage"))
+    start_category_trend_stream(spark, landing, schema, out, ckpt).awaitTermination()
+    _forget_last_commit(ckpt, str(tmp_path))
+    _land(spark, FILES[2:], landing, str(tmp_path / "stage"))
+    start_category_trend_stream(spark, landing, schema, out, ckpt).awaitTermination()
+    expected = wide_to_quarterly(_frame(spark, FILES)).groupBy(S.YEAR_QUARTER, S.VEHICLE_TYPE).agg(F.sum(S.REGISTRATIONS).alias("volume"))
+    cols = [S.YEAR_QUARTER, S.VEHICLE_TYPE, "volume"]
+    assert _rows(read_stream_result(spark, out), cols) == _rows(expected, cols)
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # else every batch writes a file for each shuffle partition
+
+
 def test_incremental_merge_over_runs(spark, tmp_path):
     store = str(tmp_path / "store")
     everything = _frame(spark, FILES)
