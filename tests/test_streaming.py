@@ -100,6 +100,14 @@ def test_category_stream_keeps_its_totals_in_the_table_alone_and_resumes(spark,
     assert not os.path.exists(os.path.join(ckpt, "state"))  # else every batch writes a file for each shuffle partition
 
 
+def test_panel_stream_keeps_its_totals_in_the_table_alone(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "panel"), str(tmp_path / "ckpt")
+    _land(spark, FILES, landing, str(tmp_path / "stage"))
+    start_panel_stream(spark, landing, _frame(spark, FILES[:1]).schema, out, ckpt, max_files_per_trigger=2).awaitTermination()
+    assert _rows(read_stream_result(spark, out), S.PANEL_COLUMNS) == _rows(wide_to_quarterly(_frame(spark, FILES)), S.PANEL_COLUMNS)
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_incremental_merge_over_runs(spark, tmp_path):
     store = str(tmp_path / "store")
     everything = _frame(spark, FILES)
