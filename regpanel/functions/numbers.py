@@ -77,7 +77,7 @@ def month_counts(cols: Sequence[Column]) -> Column:
     JVM to compile, and a line takes several times as long. Only cells that are not plain digits are
     cleaned before they are parsed.
     """
-    plain = lambda c: F.when(c.rlike(PLAIN_COUNT), c.try_cast("double"))
+    plain = lambda c: F.when(c.rlike(PLAIN_COUNT), c.try_cast("bigint").cast("double"))  # the faster way for digits alone
     return F.transform(F.array(*cols), lambda c: plain(c).when(c.isNull(), F.lit(0.0)).otherwise(month_count(c)))
 
 

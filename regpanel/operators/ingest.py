@@ -70,13 +70,14 @@ def clean_wide_lines(wide: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataF
     maker = find_column(wide, "maker")
     vtype = find_column(wide, "vehicle_type")
     year = find_column(wide, "year")
-    lines = wide.select(
-        *[_ref(find_column(wide, k)).alias(k) for k in keep],
+    parsed = F.struct(
         trim_unicode(_ref(maker)).alias(S.MAKER),
         trim_unicode(_ref(vtype)).alias(S.VEHICLE_TYPE),
         lenient_integral(trim_unicode(_ref(year))).alias(S.YEAR),
         month_counts([_ref(c) for _, c in months]).alias("_counts"),
     )
+    # As one generated row, so that each line is parsed once: a filter on plain columns would parse the keys again.
+    lines = wide.select(*[_ref(find_column(wide, k)).alias(k) for k in keep], F.inline(F.array(parsed)))
     lines = lines.where(is_present(S.MAKER) & is_present(S.VEHICLE_TYPE) & F.col(S.YEAR).isNotNull())
     counts = [F.col("_counts")[i].alias(S.MONTHS[m - 1]) for i, (m, _) in enumerate(months)]
     return lines.select(*keep, S.MAKER, S.VEHICLE_TYPE, S.YEAR, *counts), months

@@ -125,3 +125,10 @@ def test_ingest_job_stores_a_year_partitioned_table(spark, small_dir, tmp_path):
     assert any(name.startswith("year=") for name in os.listdir(location))
     built = wide_to_quarterly(spark.read.parquet(f"{small_dir}/registrations_wide.parquet"))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, built.collect()))
+
+
+def test_the_year_of_a_line_is_parsed_once(wide):
+    from regpanel.functions.numbers import PLAIN_INT
+
+    plan = quarterly_sums(wide)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(PLAIN_INT) == 1
